@@ -133,7 +133,7 @@ def day_month_text(year: Column | str, month: Column | str, day: Column | str) -
 def date_from_parts(year: Column | str, month: Column | str, day: Column | str) -> Column:
     """The date of integer parts, NULL when they form no valid date."""
     text = F.format_string("%04d-%02d-%02d", _col(year), _col(month), _col(day))
-    return F.try_to_date(text, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(text, "yyyy-MM-dd")
 
 
 def split_and_index(c: Column | str, sep: str, index: int) -> Column:
