@@ -80,15 +80,18 @@ def lookup_nested(
 
 
 def encode_foreign_key(
-    df: DataFrame, dim: DataFrame, cols: Sequence[str], id_col: str
+    df: DataFrame, dim: DataFrame, cols: Sequence[str], id_col: str, keep_values: bool = False
 ) -> DataFrame:
-    """Replace ``cols`` with the id of the matching ``dim`` row (NULL equals NULL).
+    """Add the id of the ``dim`` row matching ``cols`` (NULL equals NULL).
 
-    A value missing from ``dim`` gives a NULL id.
+    A value missing from ``dim`` gives a NULL id.  The value columns are
+    dropped unless ``keep_values``.  Small dimensions become broadcast joins
+    at run time; large ones (one row per customer) are shuffle joins.
     """
     d = dim.select(id_col, *[F.col(c).alias(f"_dim_{c}") for c in cols])
     cond = None
     for c in cols:
         part = df[c].eqNullSafe(d[f"_dim_{c}"])
         cond = part if cond is None else cond & part
-    return df.join(d, cond, "left").drop(*cols, *[f"_dim_{c}" for c in cols])
+    joined = df.join(d, cond, "left").drop(*[f"_dim_{c}" for c in cols])
+    return joined if keep_values else joined.drop(*cols)

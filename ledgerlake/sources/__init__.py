@@ -1,5 +1,46 @@
 """Readers, writers and catalog helpers."""
 
+from ledgerlake.sources.catalog import (
+    append_rows,
+    create_table,
+    create_table_as,
+    drop_tables,
+    list_tables,
+    run_sql,
+    truncate_reload,
+)
+from ledgerlake.sources.conform import conform_schema
+from ledgerlake.sources.files import (
+    bulk_load_csv,
+    export_report,
+    read_csv_inferred,
+    read_csv_typed,
+    read_documents,
+    report_name,
+)
+from ledgerlake.sources.jdbc import embedded_url, jdbc_transfer, read_jdbc, write_jdbc
 from ledgerlake.sources.tables import read_table, scan_table, table_path
 
-__all__ = ["read_table", "scan_table", "table_path"]
+__all__ = [
+    "append_rows",
+    "bulk_load_csv",
+    "conform_schema",
+    "create_table",
+    "create_table_as",
+    "drop_tables",
+    "embedded_url",
+    "export_report",
+    "jdbc_transfer",
+    "list_tables",
+    "read_csv_inferred",
+    "read_csv_typed",
+    "read_documents",
+    "read_jdbc",
+    "read_table",
+    "report_name",
+    "run_sql",
+    "scan_table",
+    "table_path",
+    "truncate_reload",
+    "write_jdbc",
+]
