@@ -1,0 +1,69 @@
+-- Manifest of the reload: one row per input check; report rows only when every check passes.
+WITH checks AS (
+SELECT 'shoppers:not_null' AS item, 'check' AS kind, CAST(COUNT(*) FILTER (WHERE "customer_id" IS NULL OR "first_name" IS NULL OR "gender" IS NULL OR "wealth_segment" IS NULL OR "deceased_indicator" IS NULL OR "owns_car" IS NULL OR "address" IS NULL OR "postcode" IS NULL OR "state" IS NULL OR "country" IS NULL OR "property_valuation" IS NULL) AS BIGINT) AS rows FROM shoppers
+UNION ALL
+SELECT 'shoppers:length', 'check', COUNT(*) FILTER (WHERE length("first_name") > 128 OR length("last_name") > 128 OR length("gender") > 128 OR length("job_title") > 128 OR length("job_industry_category") > 128 OR length("wealth_segment") > 128 OR length("deceased_indicator") > 128 OR length("owns_car") > 128 OR length("address") > 128 OR length("postcode") > 128 OR length("state") > 128 OR length("country") > 128) FROM shoppers
+UNION ALL
+SELECT 'shoppers:key', 'check', COALESCE(SUM(n), 0) FROM (SELECT COUNT(*) AS n FROM shoppers GROUP BY customer_id HAVING COUNT(*) > 1)
+UNION ALL
+SELECT 'order_headers:not_null' AS item, 'check' AS kind, CAST(COUNT(*) FILTER (WHERE "order_id" IS NULL OR "customer_id" IS NULL OR "order_date" IS NULL OR "order_status" IS NULL) AS BIGINT) AS rows FROM order_headers
+UNION ALL
+SELECT 'order_headers:length', 'check', COUNT(*) FILTER (WHERE length("order_status") > 128) FROM order_headers
+UNION ALL
+SELECT 'order_headers:key', 'check', COALESCE(SUM(n), 0) FROM (SELECT COUNT(*) AS n FROM order_headers GROUP BY order_id HAVING COUNT(*) > 1)
+UNION ALL
+SELECT 'order_lines:not_null' AS item, 'check' AS kind, CAST(COUNT(*) FILTER (WHERE "order_item_id" IS NULL OR "order_id" IS NULL OR "product_id" IS NULL OR "quantity" IS NULL OR "item_list_price_at_sale" IS NULL) AS BIGINT) AS rows FROM order_lines
+UNION ALL
+SELECT 'order_lines:length', 'check', COUNT(*) FILTER (WHERE false) FROM order_lines
+UNION ALL
+SELECT 'order_lines:key', 'check', COALESCE(SUM(n), 0) FROM (SELECT COUNT(*) AS n FROM order_lines GROUP BY order_item_id HAVING COUNT(*) > 1)
+UNION ALL
+SELECT 'product_catalog:not_null' AS item, 'check' AS kind, CAST(COUNT(*) FILTER (WHERE "product_id" IS NULL OR "list_price" IS NULL) AS BIGINT) AS rows FROM product_catalog
+UNION ALL
+SELECT 'product_catalog:length', 'check', COUNT(*) FILTER (WHERE length("brand") > 128 OR length("product_line") > 128 OR length("product_class") > 128 OR length("product_size") > 128) FROM product_catalog
+)
+SELECT item, kind, CAST(rows AS BIGINT) AS rows, rows = 0 AS ok FROM checks
+UNION ALL
+SELECT 'spend_extremes', 'report', CAST(n AS BIGINT), n > 0 FROM (SELECT COUNT(*) AS n FROM (
+WITH s AS (SELECT DISTINCT * FROM shoppers),
+o AS (SELECT DISTINCT * FROM order_headers),
+l AS (SELECT DISTINCT * FROM order_lines),
+spend AS (
+    SELECT o.customer_id,
+           SUM(CAST(l.quantity AS BIGINT) * CAST(l.item_list_price_at_sale AS DECIMAL(18,2))) AS amount
+    FROM o JOIN l ON o.order_id = l.order_id
+    GROUP BY o.customer_id
+),
+ranked AS (
+    SELECT customer_id, amount,
+           RANK() OVER (ORDER BY amount ASC) AS top3_min_amount,
+           RANK() OVER (ORDER BY amount DESC) AS top3_max_amount
+    FROM spend
+)
+SELECT s.first_name, COALESCE(s.last_name, 'n\a') AS last_name, CAST(r.amount AS DECIMAL(38,2)) AS amount,
+       CAST(r.top3_min_amount AS INTEGER) AS top3_min_amount,
+       CAST(r.top3_max_amount AS INTEGER) AS top3_max_amount
+FROM ranked r JOIN s ON s.customer_id = r.customer_id
+WHERE r.top3_min_amount <= 3 OR r.top3_max_amount <= 3
+)) WHERE (SELECT bool_and(rows = 0) FROM checks)
+UNION ALL
+SELECT 'top_customers_per_segment', 'report', CAST(n AS BIGINT), n > 0 FROM (SELECT COUNT(*) AS n FROM (
+WITH s AS (SELECT DISTINCT * FROM shoppers),
+o AS (SELECT DISTINCT * FROM order_headers),
+l AS (SELECT DISTINCT * FROM order_lines),
+spend AS (
+    SELECT o.customer_id,
+           SUM(CAST(l.quantity AS BIGINT) * CAST(l.item_list_price_at_sale AS DECIMAL(18,2))) AS amount
+    FROM o JOIN l ON o.order_id = l.order_id
+    GROUP BY o.customer_id
+),
+ranked AS (
+    SELECT s.first_name, COALESCE(s.last_name, 'n\a') AS last_name, s.wealth_segment,
+           CAST(spend.amount AS DECIMAL(38,2)) AS amount,
+           ROW_NUMBER() OVER (PARTITION BY s.wealth_segment ORDER BY spend.amount DESC, s.customer_id) AS rn
+    FROM s JOIN spend ON s.customer_id = spend.customer_id
+    WHERE spend.amount > 0
+)
+SELECT first_name, last_name, wealth_segment, amount, CAST(rn AS INTEGER) AS rn
+FROM ranked WHERE rn <= 5
+)) WHERE (SELECT bool_and(rows = 0) FROM checks)
