@@ -8,17 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_rows(df: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
+def distinct_rows(df: DataFrame) -> DataFrame:
     """Drop exact repeated rows.
 
-    With ``cluster_by``, the rows are first hash-partitioned on those
-    columns.  A hash partitioning on a subset of the columns already groups
-    identical rows together, so the dedupe runs without a second shuffle,
-    and a later join or aggregation on ``cluster_by`` reuses the same
-    partitioning instead of shuffling again.
+    Planned as a two-step aggregation on all columns: each map task first
+    collapses the copies it holds, so even a row repeated across a third of
+    the table ships one copy per task into the shuffle.
     """
-    if cluster_by:
-        df = df.repartition(*[F.col(c) for c in cluster_by])
     return df.dropDuplicates()
 
 

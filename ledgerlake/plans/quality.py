@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.schemas import RAW_SCHEMAS, REQUIRED_COLUMNS, TEXT_LIMIT
+from ledgerlake.schemas import REQUIRED_COLUMNS, TEXT_LIMIT
 from ledgerlake.sources import read_table
 
 # Primary keys checked in the raw tables.
@@ -206,8 +206,3 @@ def orphan_references_job(spark: SparkSession, base: str) -> DataFrame:
 def profile_tables_job(spark: SparkSession, base: str) -> DataFrame:
     return profile_tables(_read(spark, base, PROFILED_TABLES))
 
-
-__all__ = [
-    "RAW_SCHEMAS", "check_columns", "check_references", "check_unique", "column_violations",
-    "key_violations", "orphan_references", "profile_table", "profile_tables",
-]

@@ -40,7 +40,6 @@ from ledgerlake.plans.retail_inputs import (
     read_lines,
     read_orders,
     read_shoppers,
-    with_revenue,
 )
 
 DEFAULT_AS_OF = "2019-01-01"
@@ -328,9 +327,9 @@ def repeat_customer_order(shoppers: DataFrame, orders: DataFrame, n: int = 1) ->
     With ``n = 1`` this is a plain aggregate (the smallest order per
     customer), which combines on the map side however many orders one
     customer holds; for larger ``n`` a per-customer row limit is applied on
-    each map partition before the shuffle.
+    each map partition before the shuffle.  Unknown customers are dropped
+    after that, when each customer is down to one row.
     """
-    known = orders.join(shoppers.select("customer_id").distinct(), "customer_id", "left_semi")
     cols = ["order_id", "customer_id", "order_date", "online_order", "order_status"]
     tie_break = [
         F.col("order_date").asc(), F.col("order_id").asc(),
@@ -342,7 +341,7 @@ def repeat_customer_order(shoppers: DataFrame, orders: DataFrame, n: int = 1) ->
             F.col("online_order").isNull(), "online_order",
             F.col("order_status").isNull(), "order_status",
         )
-        first = known.groupBy("customer_id").agg(
+        first = orders.groupBy("customer_id").agg(
             F.count(F.lit(1)).alias("_n"),
             F.min_by(F.struct("order_id", "order_date", "online_order", "order_status"), ordering).alias("_o"),
         )
@@ -354,7 +353,9 @@ def repeat_customer_order(shoppers: DataFrame, orders: DataFrame, n: int = 1) ->
             F.col("_o.order_status").alias("order_status"),
         )
     else:
-        picked = nth_per_group(known, ["customer_id"], tie_break, n).select(*cols)
+        picked = nth_per_group(orders, ["customer_id"], tie_break, n).select(*cols)
+    known = shoppers.select("customer_id").distinct()
+    picked = picked.join(known, "customer_id", "left_semi")
     return picked.select(*cols).orderBy("order_id")
 
 
@@ -371,8 +372,8 @@ def _max_gap_per_customer(shoppers: DataFrame, orders: DataFrame) -> DataFrame:
     of days in the log, not by the number of its orders.  Two orders on one
     day give a gap of 0.
     """
-    known = orders.join(shoppers.select("customer_id").distinct(), "customer_id", "left_semi")
-    days = known.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("_n"))
+    days = orders.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("_n"))
+    days = days.join(shoppers.select("customer_id").distinct(), "customer_id", "left_semi")
     following = F.lead("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
     gaps = days.withColumn("_gap", F.datediff(following, F.col("order_date")))
     return (

@@ -9,12 +9,13 @@ Rules common to the retail queries:
   highest list price, ties going to the row smallest in (brand,
   product_line, product_class, product_size, standard_cost), nulls last.
 
-Orders and lines are both hash-partitioned on ``order_id`` while their
-repeats are removed, so the order-to-line join that nearly every query
-needs runs without another shuffle.  Lines are summed per order before they
-meet orders or customers: an order has a handful of lines, and a customer
-holding a large share of all orders then only adds order-level rows to the
-customer-level aggregation, which combines partially on the map side.
+Repeats are removed by an aggregation that first collapses copies on the
+map side, so a row copied many times never lands whole in one task.  Lines
+are then summed per order before they meet orders or customers: an order
+has a handful of lines, and a customer holding a large share of all orders
+only adds order-level rows to the customer-level aggregation, which also
+combines partially on the map side.  Customers are joined after that
+aggregation, one row per customer.
 """
 
 from __future__ import annotations
@@ -34,11 +35,11 @@ def read_shoppers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def read_orders(spark: SparkSession, base: str) -> DataFrame:
-    return distinct_rows(read_table(spark, base, "order_headers"), ["order_id"])
+    return distinct_rows(read_table(spark, base, "order_headers"))
 
 
 def read_lines(spark: SparkSession, base: str) -> DataFrame:
-    return distinct_rows(read_table(spark, base, "order_lines"), ["order_id"])
+    return distinct_rows(read_table(spark, base, "order_lines"))
 
 
 def read_catalog(spark: SparkSession, base: str) -> DataFrame:

@@ -10,6 +10,7 @@ from ledgerlake.streaming.running_totals import (
     stream_customer_spend,
     stream_daily_online_orders,
     table_stream,
+    write_result,
 )
 
 __all__ = [
@@ -22,4 +23,5 @@ __all__ = [
     "stream_customer_spend",
     "stream_daily_online_orders",
     "table_stream",
+    "write_result",
 ]

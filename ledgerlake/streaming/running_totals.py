@@ -11,7 +11,8 @@ every micro-batch writes the rows it changed to ``updates/batch_id=<n>``,
 overwriting that folder.  A batch replayed after a failure rewrites the same
 folder with the same rows, so nothing is lost or counted twice.  The current
 result is the latest row per key over all batch folders
-(:func:`read_result`), an aggregation that runs on the executors.
+(:func:`read_result`), an aggregation that runs on the executors;
+:func:`write_result` stores it as the result table.
 """
 
 from __future__ import annotations
@@ -135,6 +136,17 @@ def read_result(spark: SparkSession, out_dir: str, keys: Sequence[str], schema:
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def write_result(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """Compact the batch folders into the result table ``result`` and return it as stored.
+
+    The table is replaced whole from the batch folders, so compacting again
+    after a replayed or repeated run gives the same table.
+    """
+    path = f"{out_dir}/result"
+    read_result(spark, out_dir, keys, schema).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _run(spark: SparkSession, aggregated: DataFrame, out_dir: str) -> None:
     query = run_updates(aggregated, out_dir)
     query.awaitTermination()
@@ -149,7 +161,7 @@ def stream_daily_online_orders(spark: SparkSession, base: str, out_dir: str | No
     """Stream the order headers of ``base`` to completion and return the per-day counts."""
     out_dir = out_dir or scratch_dir(spark, "stream_daily_online_orders")
     _run(spark, daily_online_counts(table_stream(spark, base, "order_headers", ORDER_HEADERS)), out_dir)
-    return read_result(
+    return write_result(
         spark, out_dir, ["order_date"], "order_date date, orders_cnt bigint, uq_customers_cnt bigint"
     ).orderBy("order_date")
 
@@ -159,7 +171,7 @@ def stream_customer_spend(spark: SparkSession, base: str, out_dir: str | None =
     out_dir = out_dir or scratch_dir(spark, "stream_customer_spend")
     lines = table_stream(spark, base, "order_lines", ORDER_LINES)
     _run(spark, customer_spend_totals(lines, read_table(spark, base, "order_headers")), out_dir)
-    totals = read_result(spark, out_dir, ["customer_id"], "customer_id bigint, amount decimal(38,2)")
+    totals = write_result(spark, out_dir, ["customer_id"], "customer_id bigint, amount decimal(38,2)")
     return totals.select("customer_id", truncate_decimal("amount").alias("amount"))
 
 
@@ -167,4 +179,4 @@ def stream_comment_counts(spark: SparkSession, base: str, out_dir: str | None =
     """Stream the comments of ``base`` to completion and return per-movie counts."""
     out_dir = out_dir or scratch_dir(spark, "stream_comment_counts")
     _run(spark, comment_counts_per_movie(table_stream(spark, base, "film_comments", FILM_COMMENTS)), out_dir)
-    return read_result(spark, out_dir, ["movie_id"], "movie_id string, comments bigint")
+    return write_result(spark, out_dir, ["movie_id"], "movie_id string, comments bigint")
