@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.session import work_root
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows under ``order``.
@@ -67,7 +69,8 @@ def extremes_with_ranks(
     unbounded data into one task.
     """
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_ties"))
-    total = df.agg(F.count(F.lit(1))).scalar()
+    # N from the per-value counts, so every branch shares one aggregation of df
+    total = counts.agg(F.sum("_ties")).scalar()
 
     def ranked(side: DataFrame, ascending: bool) -> DataFrame:
         key = F.col(value).asc() if ascending else F.col(value).desc()
@@ -105,6 +108,7 @@ def assign_dense_ids(
     so the table may be of any size.  The tagged rows are checkpointed to
     the shared work folder so that both uses see the same partitioning.
     """
+    work_root(df.sparkSession)
     ranged = (
         df.repartitionByRange(num_partitions, *order)
         if num_partitions
