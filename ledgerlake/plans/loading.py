@@ -1,9 +1,10 @@
 """Loading jobs: typed retail tables, the product table, film documents, JDBC transfer.
 
-Each job writes Parquet tables under an output folder and returns a small
-summary read back from what it wrote, so the counts describe the stored
-tables rather than the plan that produced them.  The registered entry
-points write to a fresh folder under the session's shared work folder.
+Each job writes Parquet tables under an output folder, each write a new
+version of its table, and returns a small summary read back from what it
+wrote, so the counts describe the stored tables rather than the plan that
+produced them.  The registered entry points write to a fresh folder under
+the session's shared work folder.
 """
 
 from __future__ import annotations
@@ -21,16 +22,18 @@ from ledgerlake.schemas import (
     RETAIL_PRODUCT,
 )
 from ledgerlake.session import scratch_dir
-from ledgerlake.sources import conform_schema, embedded_url, jdbc_transfer, read_table
+from ledgerlake.sources import conform_schema, embedded_url, jdbc_transfer, read_table, write_version
 
 RETAIL_INPUTS = ("shoppers", "order_headers", "order_lines", "product_catalog")
 
 
-def write_table(df: DataFrame, folder: str, name: str) -> str:
-    """Replace table ``name`` under ``folder`` whole; returns its path."""
-    path = f"{folder.rstrip('/')}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return path
+def write_table(df: DataFrame, folder: str, name: str, version: str | None = None) -> str:
+    """Write a new version of table ``name`` under ``folder``; returns the version's path.
+
+    The table's current content is its newest version (``read_current``),
+    so rewriting a table replaces it whole without deleting earlier data.
+    """
+    return write_version(df, f"{folder.rstrip('/')}/{name}", version)
 
 
 def _counts(spark: SparkSession, paths: dict[str, str], name_col: str, count_col: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions import null_if_tokens
 from ledgerlake.operators import assign_dense_ids, distinct_rows, encode_foreign_key
 from ledgerlake.session import scratch_dir
-from ledgerlake.sources import read_table
+from ledgerlake.sources import read_table, write_version
 
 CUSTOMER_TABLES = ("countries", "wealth_segments", "states", "address", "jobs", "prosperities", "customers")
 TRANSACTION_TABLES = (
@@ -48,10 +48,8 @@ def extract_dimension(
 
 
 def _write(df: DataFrame, out_dir: str, name: str) -> DataFrame:
-    """Write a table and return it as stored, so later steps read the stored ids."""
-    path = f"{out_dir.rstrip('/')}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write a new version of a table and return it as stored, so later steps read the stored ids."""
+    return df.sparkSession.read.parquet(write_version(df, f"{out_dir.rstrip('/')}/{name}"))
 
 
 def normalize_customers(sheet: DataFrame, out_dir: str) -> dict[str, DataFrame]:

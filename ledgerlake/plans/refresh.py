@@ -3,7 +3,9 @@
 The job validates every input before it writes anything: required columns,
 the text length limit and key uniqueness, one manifest row per check.  If
 any check fails no table is touched.  Otherwise the four typed tables are
-replaced whole (a rerun adds nothing), the spend-extremes and
+replaced whole: each gets a new version, all four under one version label,
+and the newest version is the current table (a rerun adds nothing, and a
+failed write leaves the previous version current).  The spend-extremes and
 top-per-segment reports are computed from the stored tables and written as
 headed UTF-8 CSV named ``<yyyyMMdd_HHmmss>_<report>``, and each report gets a
 manifest row flagging an empty result.
@@ -25,7 +27,7 @@ from ledgerlake.plans import retail
 from ledgerlake.plans.loading import RETAIL_INPUTS, typed_retail_tables, write_table
 from ledgerlake.schemas import RETAIL_KEYS, REQUIRED_COLUMNS, TEXT_LIMIT
 from ledgerlake.session import scratch_dir
-from ledgerlake.sources import export_report, read_table
+from ledgerlake.sources import export_report, new_version, read_table
 
 MANIFEST = "item string, kind string, rows bigint, ok boolean"
 # Which stored table replaces which raw input.
@@ -81,8 +83,9 @@ def refresh_and_report(
         return spark.createDataFrame(manifest, MANIFEST)
 
     typed = typed_retail_tables(raw)
+    version = new_version()
     stored = {
-        source: spark.read.parquet(write_table(typed[target], table_dir, target))
+        source: spark.read.parquet(write_table(typed[target], table_dir, target, version))
         for source, target in STORED_NAMES.items()
     }
     reports = {

@@ -5,6 +5,7 @@ from ledgerlake.sources.catalog import (
     create_table,
     create_table_as,
     drop_tables,
+    list_databases,
     list_tables,
     run_sql,
     truncate_reload,
@@ -20,6 +21,7 @@ from ledgerlake.sources.files import (
 )
 from ledgerlake.sources.jdbc import embedded_url, jdbc_transfer, read_jdbc, write_jdbc
 from ledgerlake.sources.tables import read_table, scan_table, table_path
+from ledgerlake.sources.versions import new_version, read_current, write_version
 
 __all__ = [
     "append_rows",
@@ -31,8 +33,11 @@ __all__ = [
     "embedded_url",
     "export_report",
     "jdbc_transfer",
+    "list_databases",
     "list_tables",
+    "new_version",
     "read_csv_inferred",
+    "read_current",
     "read_csv_typed",
     "read_documents",
     "read_jdbc",
@@ -43,4 +48,5 @@ __all__ = [
     "table_path",
     "truncate_reload",
     "write_jdbc",
+    "write_version",
 ]

@@ -40,7 +40,7 @@ def truncate_reload(df: DataFrame, name: str) -> None:
 
 
 def drop_tables(spark: SparkSession, names: Iterable[str]) -> None:
-    """Drop each table that exists."""
+    """Drop each named table that exists (its files too, for a managed table)."""
     for name in names:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
@@ -50,6 +50,11 @@ def list_tables(spark: SparkSession, database: str | None = None) -> DataFrame:
     return spark.sql(f"SHOW TABLES IN {database}" if database else "SHOW TABLES")
 
 
+def list_databases(spark: SparkSession) -> DataFrame:
+    """Databases of the catalog as a DataFrame (SHOW DATABASES)."""
+    return spark.sql("SHOW DATABASES")
+
+
 def spark_columns(spark: SparkSession, name: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(name)]
 

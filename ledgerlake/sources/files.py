@@ -91,7 +91,11 @@ def report_name(name: str, run_ts: dt.datetime) -> str:
 
 
 def export_report(df: DataFrame, folder: str, name: str, run_ts: dt.datetime) -> str:
-    """Write ``df`` as headed UTF-8 CSV under ``folder``/<timestamp>_<name>; returns that path."""
+    """Write ``df`` as headed UTF-8 CSV under ``folder``/<timestamp>_<name>; returns that path.
+
+    A report of the same name and timestamp is never replaced: writing it
+    again fails.
+    """
     path = f"{folder.rstrip('/')}/{report_name(name, run_ts)}"
-    df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
+    df.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(path)
     return path

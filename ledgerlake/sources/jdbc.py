@@ -29,7 +29,8 @@ def embedded_url(spark: SparkSession) -> str:
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, driver: str | None = EMBEDDED_DRIVER,
-               mode: str = "overwrite", batch_size: int = 10000) -> None:
+               mode: str = "errorifexists", batch_size: int = 10000) -> None:
+    """Write ``df`` to database table ``table``; by default an existing table is an error."""
     writer = df.write.format("jdbc").option("url", url).option("dbtable", table)
     writer = writer.option("batchsize", batch_size)
     if driver:

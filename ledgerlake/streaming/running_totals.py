@@ -6,18 +6,21 @@ memory spills to local disk and is snapshotted to the checkpoint).  No
 watermark is set: late rows, however old, still count, so state grows with
 the number of distinct keys and never expires.
 
-Results are written exactly once without a transactional table format:
-every micro-batch writes the rows it changed to ``updates/batch_id=<n>``,
-overwriting that folder.  A batch replayed after a failure rewrites the same
-folder with the same rows, so nothing is lost or counted twice.  The current
-result is the latest row per key over all batch folders
-(:func:`read_result`), an aggregation that runs on the executors;
-:func:`write_result` stores it as the result table.
+Results are written exactly once without a transactional table format and
+without deleting anything: every attempt at a micro-batch writes the rows
+it changed to a new folder ``updates/batch_id=<n>/attempt=<id>``.  Output
+becomes visible only when the write commits, and a batch replayed after a
+failure produces the same rows, so readers keep one committed attempt per
+batch and nothing is lost or counted twice.  The current result is the
+latest row per key over all batches (:func:`read_result`), an aggregation
+that runs on the executors; :func:`write_result` stores it as a new version
+of the result table.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -28,7 +31,7 @@ from pyspark.sql import types as T
 from ledgerlake.functions import line_revenue, truncate_decimal
 from ledgerlake.schemas import FILM_COMMENTS, ORDER_HEADERS, ORDER_LINES
 from ledgerlake.session import scratch_dir
-from ledgerlake.sources import read_table, table_path
+from ledgerlake.sources import read_table, table_path, write_version
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -100,7 +103,8 @@ def comment_counts_per_movie(comments: DataFrame) -> DataFrame:
 
 def _write_batch(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/updates/batch_id={batch_id}")
+        attempt = uuid.uuid4().hex
+        batch.write.mode("errorifexists").parquet(f"{out_dir}/updates/batch_id={batch_id}/attempt={attempt}")
 
     return write
 
@@ -129,7 +133,10 @@ def read_result(spark: SparkSession, out_dir: str, keys: Sequence[str], schema:
         updates = spark.read.parquet(f"{out_dir}/updates")
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    values = [c for c in updates.columns if c not in (*keys, "batch_id")]
+    # one committed attempt per batch: replays of a batch hold the same rows
+    chosen = updates.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    updates = updates.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi")
+    values = [c for c in updates.columns if c not in (*keys, "batch_id", "attempt")]
     latest = updates.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
     )
@@ -137,13 +144,12 @@ def read_result(spark: SparkSession, out_dir: str, keys: Sequence[str], schema:
 
 
 def write_result(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """Compact the batch folders into the result table ``result`` and return it as stored.
+    """Store the current result as a new version of the table ``result`` and return it.
 
-    The table is replaced whole from the batch folders, so compacting again
-    after a replayed or repeated run gives the same table.
+    Compacting again after a replayed or repeated run gives the same rows;
+    the newest version is the current result table.
     """
-    path = f"{out_dir}/result"
-    read_result(spark, out_dir, keys, schema).write.mode("overwrite").parquet(path)
+    path = write_version(read_result(spark, out_dir, keys, schema), f"{out_dir}/result")
     return spark.read.parquet(path)
 
 

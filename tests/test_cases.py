@@ -1,4 +1,7 @@
-"""Hand-computed cases on tiny invented tables, one rule at a time."""
+"""Hand-computed cases on tiny tables, one rule at a time.
+
+Every row here (customers, orders, bookings, films) is made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.plans import approx, loading, model, normalize, reference_sql, refresh, retail
 from ledgerlake.schemas import ORDER_HEADERS, ORDER_LINES, PRODUCT_CATALOG, SHOPPERS
-from ledgerlake.sources import embedded_url, read_table
+from ledgerlake.sources import embedded_url, read_current, read_table
 from ledgerlake.streaming import (
     customer_spend_totals,
     daily_online_counts,
@@ -64,23 +64,28 @@ def test_refresh_writes_tables_and_reports_and_reruns_cleanly(spark, out_dir):
     assert all(r.ok for r in manifest.values())
     assert manifest["spend_extremes"].rows == 3 and manifest["top_customers_per_segment"].rows == 3
     assert sorted(os.listdir(reports)) == ["20251221_203735_spend_extremes", "20251221_203735_top_customers_per_segment"]
-    counts = {t: spark.read.parquet(os.path.join(tables, t)).count() for t in refresh.STORED_NAMES.values()}
-    refresh.refresh_and_report(spark, raw, tables, reports, RUN_TS)
-    again = {t: spark.read.parquet(os.path.join(tables, t)).count() for t in refresh.STORED_NAMES.values()}
+    counts = {t: read_current(spark, os.path.join(tables, t)).count() for t in refresh.STORED_NAMES.values()}
+    refresh.refresh_and_report(spark, raw, tables, reports, RUN_TS + dt.timedelta(days=1))
+    again = {t: read_current(spark, os.path.join(tables, t)).count() for t in refresh.STORED_NAMES.values()}
     assert counts == again == {"retail_customer": 3, "retail_orders": 4, "retail_order_items": 4, "retail_product": 2}
+    # the earlier version is kept, not deleted
+    assert len(os.listdir(os.path.join(tables, "retail_orders"))) == 2
+    with pytest.raises(Exception):
+        refresh.refresh_and_report(spark, raw, tables, reports, RUN_TS)
 
 
 def test_refresh_leaves_tables_untouched_when_a_check_fails(spark, out_dir):
     raw = _clean_inputs(spark)
     tables, reports = os.path.join(out_dir, "tables"), os.path.join(out_dir, "reports")
     refresh.refresh_and_report(spark, raw, tables, reports, RUN_TS)
-    before = spark.read.parquet(os.path.join(tables, "retail_orders")).count()
+    before = read_current(spark, os.path.join(tables, "retail_orders")).count()
     broken = dict(raw)
     broken["order_headers"] = raw["order_headers"].unionByName(raw["order_headers"].limit(1))
     manifest = {r.item: r for r in refresh.refresh_and_report(spark, broken, tables, reports, RUN_TS).collect()}
     assert manifest["order_headers:key"].rows == 2 and not manifest["order_headers:key"].ok
     assert "spend_extremes" not in manifest
-    assert spark.read.parquet(os.path.join(tables, "retail_orders")).count() == before
+    assert read_current(spark, os.path.join(tables, "retail_orders")).count() == before
+    assert len(os.listdir(os.path.join(tables, "retail_orders"))) == 1
 
 
 def test_refresh_flags_an_empty_report(spark, out_dir):
@@ -89,7 +94,7 @@ def test_refresh_flags_an_empty_report(spark, out_dir):
     manifest = {r.item: r for r in refresh.refresh_and_report(spark, raw, tables, reports, RUN_TS).collect()}
     assert manifest["top_customers_per_segment"].rows == 0 and not manifest["top_customers_per_segment"].ok
     with pytest.raises(RuntimeError):
-        refresh.refresh_and_report(spark, raw, tables, reports, RUN_TS, fail_on_empty=True)
+        refresh.refresh_and_report(spark, raw, tables, reports, RUN_TS + dt.timedelta(hours=1), fail_on_empty=True)
 
 
 def _split_table(spark, src_dir, name, schema, dest, parts):

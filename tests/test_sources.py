@@ -17,6 +17,7 @@ from ledgerlake.sources import (
     create_table,
     drop_tables,
     export_report,
+    list_databases,
     list_tables,
     read_csv_inferred,
     read_csv_typed,
@@ -118,6 +119,7 @@ def test_catalog_create_append_reload_drop(spark, out_dir):
     truncate_reload(rows, name)
     assert sorted(tuple(r) for r in spark.table(name).collect()) == [(1, "a"), (2, "b")]
     assert name in [r.tableName for r in list_tables(spark).collect()]
+    assert "default" in [r[0] for r in list_databases(spark).collect()]
     assert run_sql(spark, f"SELECT count(*) AS n FROM {name} WHERE id > :lo", {"lo": 1}).first().n == 1
     drop_tables(spark, [name])
     assert not spark.catalog.tableExists(name)
