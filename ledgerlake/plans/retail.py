@@ -668,7 +668,7 @@ def brand_online_distinct_orders(shoppers: DataFrame, orders: DataFrame, lines:
 # --------------------------------------------------------------------------
 
 
-def _scl(spark: SparkSession, base: str):
+def _customers_orders_lines(spark: SparkSession, base: str):
     return read_shoppers(spark, base), read_orders(spark, base), read_lines(spark, base)
 
 
@@ -677,35 +677,35 @@ def _products(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_customers_per_segment_job(spark: SparkSession, base: str) -> DataFrame:
-    return top_customers_per_segment(*_scl(spark, base))
+    return top_customers_per_segment(*_customers_orders_lines(spark, base))
 
 
 def top_customers_per_segment_with_inactive_job(spark: SparkSession, base: str) -> DataFrame:
-    return top_customers_per_segment(*_scl(spark, base), include_inactive=True)
+    return top_customers_per_segment(*_customers_orders_lines(spark, base), include_inactive=True)
 
 
 def spend_extremes_job(spark: SparkSession, base: str) -> DataFrame:
-    return spend_extremes(*_scl(spark, base))
+    return spend_extremes(*_customers_orders_lines(spark, base))
 
 
 def spend_extremes_with_inactive_job(spark: SparkSession, base: str) -> DataFrame:
-    return spend_extremes(*_scl(spark, base), include_inactive=True)
+    return spend_extremes(*_customers_orders_lines(spark, base), include_inactive=True)
 
 
 def customer_revenue_stats_job(spark: SparkSession, base: str) -> DataFrame:
-    return customer_revenue_stats(*_scl(spark, base))
+    return customer_revenue_stats(*_customers_orders_lines(spark, base))
 
 
 def customer_line_revenue_stats_job(spark: SparkSession, base: str) -> DataFrame:
-    return customer_line_revenue_stats(*_scl(spark, base))
+    return customer_line_revenue_stats(*_customers_orders_lines(spark, base))
 
 
 def order_revenue_stats_job(spark: SparkSession, base: str) -> DataFrame:
-    return order_revenue_stats(*_scl(spark, base))
+    return order_revenue_stats(*_customers_orders_lines(spark, base))
 
 
 def monthly_revenue_by_industry_job(spark: SparkSession, base: str) -> DataFrame:
-    return monthly_revenue_by_industry(*_scl(spark, base))
+    return monthly_revenue_by_industry(*_customers_orders_lines(spark, base))
 
 
 def customers_by_industry_job(spark: SparkSession, base: str) -> DataFrame:
@@ -757,31 +757,31 @@ def daily_online_orders_filled_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def exclusive_brands_job(spark: SparkSession, base: str) -> DataFrame:
-    return exclusive_brands(*_scl(spark, base), _products(spark, base))
+    return exclusive_brands(*_customers_orders_lines(spark, base), _products(spark, base))
 
 
 def top_online_brand_buyers_job(spark: SparkSession, base: str) -> DataFrame:
-    return top_online_brand_buyers(*_scl(spark, base), _products(spark, base))
+    return top_online_brand_buyers(*_customers_orders_lines(spark, base), _products(spark, base))
 
 
 def top_online_brand_buyers_by_orders_job(spark: SparkSession, base: str) -> DataFrame:
-    return top_online_brand_buyers_by_orders(*_scl(spark, base), _products(spark, base))
+    return top_online_brand_buyers_by_orders(*_customers_orders_lines(spark, base), _products(spark, base))
 
 
 def top_product_buyers_job(spark: SparkSession, base: str) -> DataFrame:
-    return top_product_buyers(*_scl(spark, base), _products(spark, base))
+    return top_product_buyers(*_customers_orders_lines(spark, base), _products(spark, base))
 
 
 def high_value_customers_job(spark: SparkSession, base: str) -> DataFrame:
-    return high_value_customers(*_scl(spark, base))
+    return high_value_customers(*_customers_orders_lines(spark, base))
 
 
 def brand_online_orders_job(spark: SparkSession, base: str) -> DataFrame:
-    return brand_online_orders(*_scl(spark, base), _products(spark, base))
+    return brand_online_orders(*_customers_orders_lines(spark, base), _products(spark, base))
 
 
 def brand_online_distinct_orders_job(spark: SparkSession, base: str) -> DataFrame:
-    return brand_online_distinct_orders(*_scl(spark, base), _products(spark, base))
+    return brand_online_distinct_orders(*_customers_orders_lines(spark, base), _products(spark, base))
 
 
 
