@@ -316,7 +316,9 @@ def online_customers_without_approved(
         (F.col("owns_car") == "Yes") & (F.col("wealth_segment") != "Mass Customer")
     )
     recent = approved(online(orders)).where(F.col("order_date") >= minus_one_year(_date(as_of)))
-    return target.join(recent.select("customer_id"), "customer_id", "left_anti").select(
+    # distinct ids first: a customer with many orders becomes one row before the anti-join
+    buyers = recent.select("customer_id").distinct()
+    return target.join(buyers, "customer_id", "left_anti").select(
         F.col("customer_id").alias("id"), "first_name", "last_name"
     )
 
