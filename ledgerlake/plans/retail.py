@@ -19,6 +19,7 @@ from ledgerlake.functions import (
     minus_one_year,
     na_label,
     null_if_tokens,
+    ratio_half_up,
     truncate_decimal,
     truncated_mean,
 )
@@ -40,6 +41,7 @@ from ledgerlake.plans.retail_inputs import (
     read_lines,
     read_orders,
     read_shoppers,
+    with_revenue,
 )
 
 DEFAULT_AS_OF = "2019-01-01"
@@ -665,6 +667,49 @@ def brand_online_distinct_orders(shoppers: DataFrame, orders: DataFrame, lines:
     return brand_online_orders(shoppers, orders, lines, products, industry, distinct=True)
 
 
+def state_valuation_summary(shoppers: DataFrame) -> DataFrame:
+    """Per state and wealth segment: customers and their property valuation statistics.
+
+    The state means are what the brand-buyer eligibility rule compares
+    against; the mean is rounded half up to 3 places from the exact sum and
+    count.  Sorted by state, then segment.
+    """
+    return (
+        shoppers.groupBy("state", "wealth_segment")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            ratio_half_up(F.sum("property_valuation"), F.count("property_valuation"), 3).alias("mean_valuation"),
+            F.min("property_valuation").alias("min_valuation"),
+            F.max("property_valuation").alias("max_valuation"),
+        )
+        .orderBy("state", "wealth_segment")
+    )
+
+
+def monthly_brand_revenue(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Approved revenue and units per (year, month) of order_date and product brand.
+
+    One row per month and brand with at least one approved line; a NULL
+    brand is one group.  Revenue is truncated toward zero at cents after
+    summing.  Sorted by year, month, brand.
+    """
+    sold = (
+        approved(orders)
+        .select("order_id", F.year("order_date").alias("year"), F.month("order_date").alias("month"))
+        .join(with_revenue(lines).select("order_id", "product_id", "quantity", "revenue"), "order_id")
+        .join(products.select("product_id", "brand"), "product_id")
+    )
+    return (
+        sold.groupBy("year", "month", "brand")
+        .agg(
+            truncate_decimal(F.sum("revenue")).alias("revenue"),
+            F.sum(F.col("quantity").cast("bigint")).alias("units"),
+        )
+        .select(F.col("year").cast("int"), F.col("month").cast("int"), "brand", "revenue", "units")
+        .orderBy("year", "month", F.col("brand").asc_nulls_last())
+    )
+
+
 # --------------------------------------------------------------------------
 # Entry points over a folder of raw tables
 # --------------------------------------------------------------------------
@@ -782,6 +827,14 @@ def brand_online_orders_job(spark: SparkSession, base: str) -> DataFrame:
     return brand_online_orders(*_customers_orders_lines(spark, base), _products(spark, base))
 
 
+def state_valuation_summary_job(spark: SparkSession, base: str) -> DataFrame:
+    return state_valuation_summary(read_shoppers(spark, base))
+
+
+def monthly_brand_revenue_job(spark: SparkSession, base: str) -> DataFrame:
+    return monthly_brand_revenue(read_orders(spark, base), read_lines(spark, base), _products(spark, base))
+
+
 def brand_online_distinct_orders_job(spark: SparkSession, base: str) -> DataFrame:
     return brand_online_distinct_orders(*_customers_orders_lines(spark, base), _products(spark, base))
 
