@@ -135,7 +135,7 @@ def read_result(spark: SparkSession, out_dir: str, keys: Sequence[str], schema:
         return spark.createDataFrame([], schema)
     # one committed attempt per batch: replays of a batch hold the same rows
     chosen = updates.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    updates = updates.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi")
+    updates = updates.join(chosen, ["batch_id", "attempt"], "left_semi")
     values = [c for c in updates.columns if c not in (*keys, "batch_id", "attempt")]
     latest = updates.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
