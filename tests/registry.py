@@ -1,19 +1,7 @@
-"""Every query's entry point, found by name in the plan modules (for the tests)."""
+"""Every query's entry point by name (for the tests)."""
 
 from __future__ import annotations
 
-from ledgerlake import streaming
-from ledgerlake.plans import approx, documents, hotel, loading, model, normalize, quality, refresh, retail
+from ledgerlake.jobs import job, names
 
-MODULES = (retail, hotel, documents, quality, loading, normalize, refresh, approx, model)
-
-
-def job(name: str):
-    for module in MODULES:
-        fn = getattr(module, f"{name}_job", None)
-        if fn is not None:
-            return fn
-    fn = getattr(streaming, name, None)
-    if fn is None:
-        raise KeyError(name)
-    return fn
+__all__ = ["job", "names"]
