@@ -26,15 +26,19 @@ def append_rows(df: DataFrame, name: str) -> None:
 
 
 def create_table_as(df: DataFrame, name: str, location: str | None = None) -> None:
-    """Store a query result as a new Parquet table."""
-    writer = df.write.format("parquet").mode("overwrite")
+    """Store a query result as a new Parquet table; an existing table of that name is an error."""
+    writer = df.write.format("parquet").mode("errorifexists")
     if location:
         writer = writer.option("path", location)
     writer.saveAsTable(name)
 
 
 def truncate_reload(df: DataFrame, name: str) -> None:
-    """Replace the rows of table ``name`` with ``df``'s, so a rerun adds no duplicates."""
+    """Replace the rows of catalog table ``name`` with ``df``'s, so a rerun adds no duplicates.
+
+    This is the one writer that removes data, and only the rows of the table
+    the caller names for replacement.
+    """
     target = spark_columns(df.sparkSession, name)
     df.select(*target).write.insertInto(name, overwrite=True)
 
