@@ -43,6 +43,7 @@ from ledgerlake.plans.retail_inputs import (
     read_shoppers,
     with_revenue,
 )
+from ledgerlake.session import work_root
 
 DEFAULT_AS_OF = "2019-01-01"
 DEFAULT_BRANDS = ("Alder Bikes", "Corvo Cycles", "Fennic Wheels")
@@ -125,16 +126,24 @@ def spend_extremes(
 _STATS_COLS = ["customer_id", "sum_revenue", "max_revenue", "min_revenue", "num_orders", "avg_revenue"]
 
 
-def _line_stats_per_customer(orders: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _line_stats_per_customer(
+    orders: DataFrame, lines: DataFrame, materialize: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Per customer_id, statistics of truncated line revenue over its joined rows.
 
     A joined row is a line of one of its orders, or an order without lines.
     Summed per order first, then per customer, so both steps combine on the
-    map side.  Also returns, per order, how many joined rows it makes.
+    map side.  Also returns, per order, how many joined rows it makes.  With
+    ``materialize`` the order-level rows are checkpointed to the shared work
+    folder once, so callers that use them several times do not rerun the
+    line dedupe for each use.
     """
     per_order = order_totals(lines)
     order_rows = orders.select("order_id", "customer_id").join(per_order, "order_id", "left")
     order_rows = order_rows.withColumn("rows", F.greatest(F.coalesce("n_lines", F.lit(0)), F.lit(1)))
+    if materialize:
+        work_root(order_rows.sparkSession)
+        order_rows = order_rows.checkpoint()
     stats = order_rows.groupBy("customer_id").agg(
         truncate_decimal(F.sum("order_revenue")).alias("sum_revenue"),
         truncate_decimal(F.max("max_line")).alias("max_revenue"),
@@ -169,9 +178,10 @@ def customer_revenue_stats(shoppers: DataFrame, orders: DataFrame, lines: DataFr
 
     The rows are rebuilt from per-order row counts instead of re-reading the
     lines: each order expands to its own number of rows, a bounded count.
+    The order-level rows feed three branches, so they are checkpointed once.
     """
     ids = shoppers.select("customer_id").distinct()
-    stats, order_rows = _line_stats_per_customer(orders, lines)
+    stats, order_rows = _line_stats_per_customer(orders, lines, materialize=True)
     known = ids.join(stats, "customer_id")
     with_orders = (
         order_rows.join(known, "customer_id")
