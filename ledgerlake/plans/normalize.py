@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import null_if_tokens
 from ledgerlake.operators import assign_dense_ids, distinct_rows, encode_foreign_key
-from ledgerlake.session import scratch_dir
+from ledgerlake.session import scratch_dir, work_root
 from ledgerlake.sources import read_table, write_version
 
 CUSTOMER_TABLES = ("countries", "wealth_segments", "states", "address", "jobs", "prosperities", "customers")
@@ -47,6 +47,16 @@ def extract_dimension(
     )
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared work folder.
+
+    Each lookup table is written by its own job; without this, every job
+    would redo the sheet's dedupe and id joins from the raw input.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def _write(df: DataFrame, out_dir: str, name: str) -> DataFrame:
     """Write a new version of a table and return it as stored, so later steps read the stored ids."""
     return df.sparkSession.read.parquet(write_version(df, f"{out_dir.rstrip('/')}/{name}"))
@@ -61,9 +71,9 @@ def normalize_customers(sheet: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     valuation and wealth segment) and customers pointing at address, job and
     prosperity.  Repeated sheet rows count once.
     """
-    sheet = distinct_rows(
+    sheet = _materialize(distinct_rows(
         sheet.withColumn("job_industry_category", null_if_tokens("job_industry_category", ["n/a"]))
-    )
+    ))
     k = "customer_id"
     countries = _write(extract_dimension(sheet, ["country"], k, "country_id", ["country_name"]), out_dir, "countries")
     segments = _write(extract_dimension(sheet, ["wealth_segment"], k, "wealth_segment_id"), out_dir, "wealth_segments")
@@ -75,9 +85,9 @@ def normalize_customers(sheet: DataFrame, out_dir: str) -> dict[str, DataFrame]:
         extract_dimension(coded, ["state", "country_id"], k, "state_id", ["state_name", "country_id"]),
         out_dir, "states",
     )
-    coded = encode_foreign_key(
+    coded = _materialize(encode_foreign_key(
         coded, states.withColumnRenamed("state_name", "state"), ["state", "country_id"], "state_id", keep_values=True
-    )
+    ))
     address_cols = ["address", "postcode", "state_id"]
     job_cols = ["job_title", "job_industry_category"]
     prosperity_cols = ["owns_car", "property_valuation", "wealth_segment_id"]
@@ -109,7 +119,7 @@ def normalize_transactions(sheet: DataFrame, out_dir: str) -> dict[str, DataFram
     cost; the sheet's product_id is replaced by a new id) and transactions.
     Repeated sheet rows count once.
     """
-    sheet = distinct_rows(sheet)
+    sheet = _materialize(distinct_rows(sheet))
     k = "transaction_id"
     dims = {
         "statuses": ("order_status", "status_id", "status"),
@@ -123,7 +133,7 @@ def normalize_transactions(sheet: DataFrame, out_dir: str) -> dict[str, DataFram
     for table, (col, id_col, name) in dims.items():
         tables[table] = _write(extract_dimension(sheet, [col], k, id_col, [name]), out_dir, table)
         coded = encode_foreign_key(coded, tables[table].withColumnRenamed(name, col), [col], id_col)
-    coded = coded.withColumnRenamed("status_id", "order_status_id")
+    coded = _materialize(coded.withColumnRenamed("status_id", "order_status_id"))
     attrs = ["brand_id", "product_line_id", "product_class_id", "product_size_id", "list_price", "standard_cost"]
     tables["products"] = _write(
         extract_dimension(coded, attrs, k, "new_product_id").withColumnRenamed("new_product_id", "product_id"),
