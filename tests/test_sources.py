@@ -123,3 +123,15 @@ def test_catalog_create_append_reload_drop(spark, out_dir):
     assert run_sql(spark, f"SELECT count(*) AS n FROM {name} WHERE id > :lo", {"lo": 1}).first().n == 1
     drop_tables(spark, [name])
     assert not spark.catalog.tableExists(name)
+
+
+def test_versions_replace_a_table_without_deleting(spark, out_dir):
+    from ledgerlake.sources import read_current, write_version
+
+    table = os.path.join(out_dir, "t")
+    write_version(spark.createDataFrame([(1,), (2,)], "x int"), table, "20240101")
+    write_version(spark.createDataFrame([(3,)], "x int"), table, "20240102")
+    assert [r.x for r in read_current(spark, table).collect()] == [3]
+    assert sorted(os.listdir(table)) == ["version=20240101", "version=20240102"]
+    with pytest.raises(Exception):
+        write_version(spark.createDataFrame([(4,)], "x int"), table, "20240102")
