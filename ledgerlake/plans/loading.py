@@ -21,7 +21,7 @@ from ledgerlake.schemas import (
     RETAIL_ORDERS,
     RETAIL_PRODUCT,
 )
-from ledgerlake.session import scratch_dir
+from ledgerlake.session import scratch_dir, work_root
 from ledgerlake.sources import conform_schema, embedded_url, jdbc_transfer, read_table, write_version
 
 RETAIL_INPUTS = ("shoppers", "order_headers", "order_lines", "product_catalog")
@@ -91,7 +91,10 @@ def jdbc_round_trip(
     equals the written rows as a multiset (checked with two ``exceptAll``).
     """
     rows = []
+    work_root(spark)
     for name, (df, key) in tables.items():
+        # written, bounded, compared and counted: materialize the frame once
+        df = df.checkpoint()
         back = jdbc_transfer(df, url, name.upper(), key, num_partitions)
         back = back.toDF(*df.columns)
         missing = df.exceptAll(back).count()
