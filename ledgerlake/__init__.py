@@ -16,6 +16,8 @@ Sub-packages:
   global ranks without a single-partition window, dense surrogate ids.
 * ``plans``     - the complete queries and jobs.
 * ``streaming`` - Structured Streaming versions of the running totals.
+* ``jobs``      - every query's entry point by name; ``python -m ledgerlake``
+  runs one from the command line.
 """
 
 from ledgerlake.session import build_session, scratch_dir, work_root
