@@ -696,6 +696,32 @@ def state_valuation_summary(shoppers: DataFrame) -> DataFrame:
     )
 
 
+def order_status_shares(orders: DataFrame) -> DataFrame:
+    """Per (year, month) of order_date: orders, the percentage cancelled, and the same among online orders.
+
+    Percentages are rounded half up to 3 places from exact counts; the online
+    share is NULL in a month without online orders.  Sorted by year, month.
+    """
+    cancelled = F.col("order_status") == "Cancelled"
+    is_online = F.coalesce(F.col("online_order"), F.lit(False))
+    return (
+        orders.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count_if(cancelled).alias("_c"),
+            F.count_if(is_online).alias("online_orders"),
+            F.count_if(is_online & cancelled).alias("_oc"),
+        )
+        .select(
+            F.col("year").cast("int"), F.col("month").cast("int"), "orders",
+            ratio_half_up(F.col("_c") * 100, F.col("orders"), 3).alias("cancelled_share"),
+            "online_orders",
+            ratio_half_up(F.col("_oc") * 100, F.col("online_orders"), 3).alias("online_cancelled_share"),
+        )
+        .orderBy("year", "month")
+    )
+
+
 def monthly_brand_revenue(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Approved revenue and units per (year, month) of order_date and product brand.
 
@@ -841,6 +867,10 @@ def state_valuation_summary_job(spark: SparkSession, base: str) -> DataFrame:
     return state_valuation_summary(read_shoppers(spark, base))
 
 
+def order_status_shares_job(spark: SparkSession, base: str) -> DataFrame:
+    return order_status_shares(read_orders(spark, base))
+
+
 def monthly_brand_revenue_job(spark: SparkSession, base: str) -> DataFrame:
     return monthly_brand_revenue(read_orders(spark, base), read_lines(spark, base), _products(spark, base))
 
