@@ -177,11 +177,13 @@ def rebuild_customer_sheet(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def normalize_customer_sheet_job(spark: SparkSession, base: str) -> DataFrame:
+    """Split the customer sheet into seven tables with surrogate ids; returns the customers table."""
     tables = normalize_customers(read_table(spark, base, "shoppers"), scratch_dir(spark, "customer_sheet"))
     return tables["customers"]
 
 
 def normalize_transaction_sheet_job(spark: SparkSession, base: str) -> DataFrame:
+    """Split the transaction sheet into seven tables with surrogate ids; returns the transactions table."""
     tables = normalize_transactions(
         read_table(spark, base, "flat_transactions"), scratch_dir(spark, "transaction_sheet")
     )
@@ -189,5 +191,6 @@ def normalize_transaction_sheet_job(spark: SparkSession, base: str) -> DataFrame
 
 
 def normalized_round_trip_job(spark: SparkSession, base: str) -> DataFrame:
+    """Normalize the customer sheet and join the seven tables back into the sheet's rows."""
     tables = normalize_customers(read_table(spark, base, "shoppers"), scratch_dir(spark, "customer_round_trip"))
     return rebuild_customer_sheet(tables)

@@ -764,6 +764,7 @@ def top_customers_per_segment_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_customers_per_segment_with_inactive_job(spark: SparkSession, base: str) -> DataFrame:
+    """Top five spenders per wealth segment, customers without purchases counted at zero."""
     return top_customers_per_segment(*_customers_orders_lines(spark, base), include_inactive=True)
 
 
@@ -772,6 +773,7 @@ def spend_extremes_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def spend_extremes_with_inactive_job(spark: SparkSession, base: str) -> DataFrame:
+    """Lowest and highest spenders with ties, customers without purchases counted at zero."""
     return spend_extremes(*_customers_orders_lines(spark, base), include_inactive=True)
 
 
