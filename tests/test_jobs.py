@@ -224,3 +224,17 @@ def test_plans_use_no_python_udfs_and_limit_groups_early(spark, small_dir):
         assert extremes.count("TakeOrderedAndProject") == 2
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_dedupe_and_spend_combine_before_shuffling(spark, small_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        lines = retail.read_lines(spark, small_dir)
+        plan = _plan(lines)
+        # a HashAggregate sits below the exchange: copies collapse per map task first
+        below_exchange = plan.split("Exchange hashpartitioning", 1)[1]
+        assert "HashAggregate" in below_exchange
+        spend = _plan(retail.customer_spend(retail.read_orders(spark, small_dir), lines))
+        assert "partial_sum" in spend
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
