@@ -82,3 +82,27 @@ def test_labels_tokens_and_split(spark):
     assert [r[0] for r in df.select(na_label("s")).collect()][-1] == NA_LABEL == "n\\a"
     assert df.select(split_and_index("s", ";", 1)).collect()[3][0] == "y"
     assert df.select(split_and_index(F.lit("a.b"), ".", 1)).first()[0] == "b"
+
+
+def test_exact_helpers_match_python_decimal_on_random_cases(spark):
+    import random
+    from decimal import ROUND_DOWN, ROUND_HALF_UP
+
+    rng = random.Random(7)
+    rows = []
+    for _ in range(3000):
+        d = rng.choice([1, 2, 3, 4, 7, 8, 1000, 2000, 999983, rng.randint(1, 10**9)])
+        n = rng.randint(-10**12, 10**12)
+        rows.append((n, d))
+    df = spark.createDataFrame(rows, "n bigint, d bigint")
+    got = df.select(
+        "n", "d",
+        ratio_half_up("n", "d", 3).alias("r"),
+        truncated_mean(F.col("n").cast("decimal(38,2)") / 100, "d").alias("t"),
+    ).collect()
+    for row in got:
+        exact = Decimal(row.n) / Decimal(row.d)
+        half_up = abs(exact).quantize(Decimal("0.001"), rounding=ROUND_HALF_UP) * (1 if exact >= 0 else -1)
+        assert row.r == float(half_up), (row.n, row.d)
+        cents = (Decimal(row.n) / 100 / Decimal(row.d)).quantize(Decimal("0.01"), rounding=ROUND_DOWN)
+        assert row.t == cents, (row.n, row.d)
