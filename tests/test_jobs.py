@@ -238,3 +238,16 @@ def test_dedupe_and_spend_combine_before_shuffling(spark, small_dir):
         assert "partial_sum" in spend
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_line_stats_forms_agree_and_product_rule_is_idempotent(spark, odd_dir):
+    s, o, l = retail.read_shoppers(spark, odd_dir), retail.read_orders(spark, odd_dir), retail.read_lines(spark, odd_dir)
+    per_row = retail.customer_revenue_stats(s, o, l).distinct()
+    per_customer = retail.customer_line_revenue_stats(s, o, l)
+    assert per_row.exceptAll(per_customer).count() == 0 and per_customer.exceptAll(per_row).count() == 0
+    catalog = retail.read_catalog(spark, odd_dir)
+    once = retail.best_products(catalog)
+    twice = retail.best_products(once)
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+    assert once.count() == catalog.select("product_id").distinct().count()
+    assert once.exceptAll(catalog).count() == 0
