@@ -251,3 +251,16 @@ def test_line_stats_forms_agree_and_product_rule_is_idempotent(spark, odd_dir):
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
     assert once.count() == catalog.select("product_id").distinct().count()
     assert once.exceptAll(catalog).count() == 0
+
+
+def test_replayed_batch_counts_once(spark, out_dir):
+    from ledgerlake.streaming.running_totals import _write_batch
+
+    write = _write_batch(out_dir)
+    first = spark.createDataFrame([("m1", 2), ("m2", 1)], "movie_id string, comments bigint")
+    write(first, 0)
+    write(first, 0)  # the same batch again, as after a crash before the offset commit
+    write(spark.createDataFrame([("m1", 5)], "movie_id string, comments bigint"), 1)
+    result = {r.movie_id: r.comments for r in read_result(spark, out_dir, ["movie_id"], "movie_id string, comments bigint").collect()}
+    assert result == {"m1": 5, "m2": 1}
+    assert len(os.listdir(os.path.join(out_dir, "updates", "batch_id=0"))) == 2
