@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.tables import read_corpus, squeeze, stored
+from ledgerlake.llm.tables import WHITE, read_corpus, squeeze, stored
 
 _HEADS = "id long, head long, is_head boolean, text binary, copies long"
 _GROUPS = "head long, keep_head long, keep_id long, group_size long, text_sha256 string, text binary, id long, copies long"
@@ -143,15 +143,14 @@ def exact_duplicates(
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that stay, with all their columns.
 
-    Where an id is repeated with one text, one of its rows stays.  Rows are
-    chosen by id and text digest, so an id repeated with different texts keeps
-    each text that no smaller id has.
+    Of rows that repeat an id with one text, one stays.
     """
     kept = exact_duplicates(docs, id_col, text_col).where("kept")
-    digest = F.sha2(F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), r"[\x20\x09-\x0D]+", " "), 256)
-    chosen = kept.select(F.col(id_col).alias("__id"), F.col("text_sha256").alias("__sha")).distinct()
-    same = F.col(id_col).eqNullSafe(F.col("__id")) & (F.col("__digest") == F.col("__sha"))
-    return docs.withColumn("__digest", digest).join(chosen, same, "left_semi").drop("__digest")
+    name = F.coalesce(F.col(id_col).cast("string"), F.lit(""))
+    chosen = kept.select(name.alias("__id"), F.col("text_sha256").alias("__sha"))
+    digest = F.sha2(F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), f"{WHITE}+", " "), 256)
+    named = docs.withColumns({"__id": name, "__sha": digest})
+    return named.join(chosen, ["__id", "__sha"], "left_semi").dropDuplicates(["__id", "__sha"]).drop("__id", "__sha")
 
 
 def duplicate_documents(spark: SparkSession, base: str) -> DataFrame:

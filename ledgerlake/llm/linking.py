@@ -153,18 +153,19 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(nodes[leaf]), pa.array(nodes[root[leaf]])], names=["a", "b"])
 
 
-def connected(links: DataFrame, label: str = "links") -> DataFrame:
+def connected(links: DataFrame, label: str = "links", contract: bool = True) -> DataFrame:
     """(node, root): the smallest node that each node with a link reaches; roots are left out.
 
-    ``links`` has two long columns.  Tasks first turn their own links into
-    stars.  Then links move alternately to the smallest neighbour of all nodes
+    ``links`` has two long columns.  With ``contract``, tasks first turn their
+    own links into stars; all else is DataFrame operations.  Then links move alternately to the smallest neighbour of all nodes
     (large star) and of the smaller ones (small star), until every node hangs
     on one root; each step halves long chains or better.  Minima are combined
     before the shuffle, and no node's neighbours are gathered in one place.
     """
     a, b = links.columns
     links = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a <> b")
-    links = stored(links.mapInArrow(_contract, "a long, b long").distinct(), label)
+    links = links.mapInArrow(_contract, "a long, b long") if contract else links
+    links = stored(links.distinct(), label)
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy(F.col("a").alias("hub")).agg(F.least(F.min("b"), F.first("a")).alias("low"))

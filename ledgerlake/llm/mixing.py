@@ -128,6 +128,25 @@ def mix_sources(
     )
 
 
+def mixed_texts(docs: DataFrame, text_col: str = "text", length_col: str = "n_chars", **options) -> DataFrame:
+    """The documents of the mix, with the columns of ``docs``.
+
+    A document taken several times stands there as often; where a quota ends
+    within a document, its last copy holds the words taken and no more.
+    ``length_col``, if there is one, is the number of characters of each copy.
+    """
+    rows = docs.withColumn("__words", word_count(F.col(text_col)))
+    taken = mix_sources(rows, size="__words", **options).where("taken > 0")
+    copies = F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("__words")) - 1)
+    taken = taken.withColumn("__copy", F.explode(copies))
+    left = F.col("taken") - F.col("__copy") * F.col("__words")
+    text = F.when(left >= F.col("__words"), F.col(text_col)).otherwise(first_words(F.col(text_col), left.cast("int")))
+    mixed = taken.withColumn(text_col, text)
+    if length_col in docs.columns:
+        mixed = mixed.withColumn(length_col, F.length(text_col).cast(docs.schema[length_col].dataType))
+    return mixed.select(docs.columns)
+
+
 def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
     """What the mix takes of every document of ``base``."""
     docs = read_corpus(spark, base, "documents")

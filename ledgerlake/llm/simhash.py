@@ -121,6 +121,15 @@ def near_duplicates(
     )
 
 
+def drop_near_duplicates(docs: DataFrame, words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents with the smallest id of their group, with all their columns.
+
+    Documents without an id stay, since no other row can be told to stand for them.
+    """
+    found = near_duplicates(docs, words, id_col, text_col)
+    return docs.join(found.where(F.col(id_col) != F.col("component_id")).select(id_col), id_col, "left_anti").select(docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """SimHash groups of all documents of ``base``; one row per document."""
     return near_duplicates(read_corpus(spark, base, "documents"))
