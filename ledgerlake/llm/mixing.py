@@ -68,12 +68,12 @@ def apportion(rows: DataFrame, group: list[str], key: str, votes: str, seats: st
         share = F.when(total > 0, F.col(votes) * F.greatest(F.col(seats) + shift, F.lit(0.0)) / total).otherwise(0.0)
         return F.floor(share + 0.5)
 
-    bounds = rows.select(*group, key, votes, seats, at(-count / 2).alias("low"), at(count / 2).alias("high"))
-    bounds = bounds.withColumn("open", F.col(seats) - F.sum("low").over(whole))
-    bids = bounds.withColumn("k", F.explode(F.sequence(F.col("low"), F.col("high") + 1)))
-    ranked = Window.partitionBy(*group).orderBy(F.desc(F.col(votes) / (2 * F.col("k") + 1)), F.col(key).asc_nulls_last(), "k")
-    bids = bids.withColumn("won", ((F.row_number().over(ranked) <= F.col("open")) & (F.col(votes) > 0)).cast("long"))
-    return bids.groupBy(*group, key).agg((F.first("low") + F.sum("won")).alias("quota"))
+    bounds = rows.select(*group, key, votes, seats, at(-count / 2).alias("mix_low"), at(count / 2).alias("mix_high"))
+    bounds = bounds.withColumn("mix_open", F.col(seats) - F.sum("mix_low").over(whole))
+    bids = bounds.withColumn("mix_k", F.explode(F.sequence(F.col("mix_low"), F.col("mix_high") + 1)))
+    ranked = Window.partitionBy(*group).orderBy(F.desc(F.col(votes) / (2 * F.col("mix_k") + 1)), F.col(key).asc_nulls_last(), "mix_k")
+    bids = bids.withColumn("mix_won", ((F.row_number().over(ranked) <= F.col("mix_open")) & (F.col(votes) > 0)).cast("long"))
+    return bids.groupBy(*group, key).agg((F.first("mix_low") + F.sum("mix_won")).alias("quota"))
 
 
 def mix_sources(

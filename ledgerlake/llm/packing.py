@@ -20,6 +20,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,36 +33,58 @@ from ledgerlake.llm.tables import read_corpus
 _PIECES = (
     "id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, `offset` long"
 )
-#: A word with the white space before it; the tokenizer never joins text across these borders.
-_WORD = re.compile(r"[ \t\n\v\f\r]*[^ \t\n\v\f\r]+|[ \t\n\v\f\r]+")
-#: White space outside ASCII: texts with it are tokenized in one go.
-_WIDE_SPACE = re.compile("[\x85\xa0  -     　]")
+#: White space before a space, and white space outside ASCII: the tokenizer may join such runs.
+_RUNS = ("  ", "\t ", "\n ", "\v ", "\f ", "\r ")
+_WIDE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+
+
+def _has_runs(text: str) -> bool:
+    return any(run in text for run in _RUNS) or not text.isascii() and _WIDE.search(text) is not None
 
 
 class WordEncoder:
     """Token ids of texts as little-endian 32-bit bytes, remembering words already seen."""
 
-    def __init__(self, tokenizer_json: str, remembered: int = 400_000):
+    def __init__(self, tokenizer_json: str, remembered: int = 1_000_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task's core is the only one it may use
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        # the vocabulary writes each byte as one character, so a token's length is its bytes
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self.remembered = remembered
         self.words: dict[str, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in found]
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new words, each with the space before it, encoded as one text."""
+        ids = self._ids(" " + " ".join(words))
+        ends = np.cumsum(self.token_bytes[ids])
+        lengths = np.fromiter(map(len, map(str.encode, words)), np.int64, len(words))
+        cuts = (np.searchsorted(ends, np.cumsum(lengths + 1)) + 1) * 4
+        data = ids.tobytes()
+        self.words.update((word, data[a:b]) for word, a, b in zip(words, [0, *cuts.tolist()], cuts.tolist()))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [None if not t.isascii() and _WIDE_SPACE.search(t) else _WORD.findall(t) for t in texts]
+        """The ids of each text.
+
+        The tokenizer joins nothing across single spaces, so words are looked up
+        one by one; texts with longer runs of white space are encoded whole.
+        """
+        split = [None if _has_runs(text) else text.split(" ") for text in texts]
         if len(self.words) > self.remembered:
             self.words.clear()
-        new = list({word for words in split if words for word in words}.difference(self.words))
-        self.words.update(zip(new, self._ids(new)))
+        if new := set().union(*filter(None, split)).difference(self.words, [""]):
+            self._learn(list(new))
+        self.words[""] = self._ids(" ").tobytes()
         known = self.words.__getitem__
         return [
-            self._ids([text])[0] if words is None else b"".join(map(known, words))
+            self._ids(text).tobytes() if words is None
+            else self._ids(words[0]).tobytes() + b"".join(map(known, islice(words, 1, None)))
             for text, words in zip(texts, split)
         ]
 
@@ -73,9 +96,9 @@ def balance(sizes: np.ndarray, windows: int) -> np.ndarray:
     parent = np.arange(len(sizes))
     heap = []
     for item, size in enumerate(sizes.tolist()):
-        loads = np.zeros(windows, np.int64)
+        loads = np.zeros(windows, np.int32)
         loads[0] = size
-        lead = np.full(windows, -1)
+        lead = np.full(windows, -1, np.int32)
         lead[0] = item
         heap.append((-size, item, loads, lead))
     heapq.heapify(heap)
@@ -89,7 +112,7 @@ def balance(sizes: np.ndarray, windows: int) -> np.ndarray:
         parent[other_lead[both]] = lead[both]
         lead = np.where(lead >= 0, lead, other_lead)
         loads -= loads.min()
-        order = np.argsort(-loads, kind="stable")
+        order = np.argsort(-loads)
         loads = loads[order]
         heapq.heapreplace(heap, (-int(loads[0]), serial, loads, lead[order]))
         serial += 1
@@ -105,13 +128,19 @@ def balance(sizes: np.ndarray, windows: int) -> np.ndarray:
 
 
 def pack(sizes: np.ndarray, capacity: int) -> np.ndarray:
-    """The window of each size so that no window passes ``capacity``; every size fits alone."""
-    windows = max(1, -(-int(sizes.sum()) // capacity))
+    """The window of each size so that no window passes ``capacity``; every size fits alone.
+
+    Where one does, the count rises until the mean leaves room for as much imbalance.
+    """
+    total = int(sizes.sum())
+    windows = max(1, -(-total // capacity))
     while True:
         place = balance(sizes, windows)
-        if np.bincount(place, sizes, windows).max(initial=0) <= capacity:
+        most = np.bincount(place, sizes, windows).max(initial=0)
+        if most <= capacity:
             return place
-        windows += 1
+        room = capacity - (most - total / windows)
+        windows = max(windows + 1, int(np.ceil(total / room)) if room > capacity / 2 else 0)
 
 
 _ENCODERS: dict[int, WordEncoder] = {}
@@ -170,7 +199,7 @@ def pack_documents(
     docs: DataFrame,
     tokenizer_file: str,
     window: int = 2048,
-    piece: int = 512,
+    piece: int = 1024,
     end_id: int = 1,
     block: int = 2048,
     id_col: str = "doc_id",

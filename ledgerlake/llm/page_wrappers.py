@@ -148,7 +148,7 @@ def align(wrapper: list, page: list) -> list:
     merged, i, j = [], 0, 0
     while i < rows or j < columns:
         if i < rows and j < columns and left[i] == right[j] and best[i][j] == 1 + best[i + 1][j + 1]:
-            merged.append(page[j] if _repeated(page[j]) and not _repeated(wrapper[i]) else wrapper[i])
+            merged.append(_both(wrapper[i], page[j]))
             i, j = i + 1, j + 1
         elif j == columns or i < rows and best[i + 1][j] >= best[i][j + 1]:
             merged.append(_optional(wrapper[i]))
@@ -159,10 +159,25 @@ def align(wrapper: list, page: list) -> list:
     return merged
 
 
+def _both(item, other):
+    """``item`` with the marks that it or ``other``, the same part of another page, has."""
+    if isinstance(item, tuple) and item[0] == "?":
+        return _optional(_both(item[1][0], other))
+    return other if _repeated(other) else item
+
+
 def _optional(item):
     return item if isinstance(item, tuple) and item[0] == "?" else ("?", (item,))
 
 
+def _block(path: str) -> str:
+    """The path without the elements that only stand within a line."""
+    elements = path.split("/")
+    while elements and elements[-1].partition(".")[0] in _INLINE:
+        elements.pop()
+    return "/".join(elements)
+
+
 def infer_wrapper(pages: list[str]) -> dict:
     """The wrapper of pages of one host: its ``shape`` and, by path, whether a slot is ``kept``.
 
@@ -170,6 +185,7 @@ def infer_wrapper(pages: list[str]) -> dict:
     it and it lies outside their articles.
     """
     shape: list = []
+    paths: set[str] = set()
     texts: dict[str, list[set]] = {}
     distinct = sorted(set(filter(None, pages)))
     for page in distinct:
@@ -177,20 +193,18 @@ def infer_wrapper(pages: list[str]) -> dict:
         order = []
         for path, text, _ in pieces(page):
             if text := " ".join(text.split()):
-                found.setdefault(path, set()).add(text)
+                found.setdefault(_block(path), set()).add(text)
                 order.append(path)
         folded = _fold(order)
         if len(folded) > _PARTS:
             continue
         shape = align(shape, folded) if shape else folded
+        paths.update(order)
         for path, values in found.items():
             texts.setdefault(path, []).append(values)
-    marked = any(_in_article(path) and not _aside(path) for path in texts)
-    kept = {}
-    for path, values in texts.items():
-        template = len(distinct) >= 3 and len(values) == len(distinct) and all(v == values[0] for v in values)
-        inside = _in_article(path)
-        kept[path] = not _aside(path) and (inside if marked else not template)
+    marked = any(_in_article(path) and not _aside(path) for path in paths)
+    shared = {path for path, values in texts.items() if len(values) == len(distinct) >= 3 and all(v == values[0] for v in values)}
+    kept = {path: not _aside(path) and (_in_article(path) if marked else _block(path) not in shared) for path in paths}
     return {"shape": _written(shape), "kept": kept, "marked": marked}
 
 
