@@ -45,7 +45,7 @@ def _has_runs(text: str) -> bool:
 class WordEncoder:
     """Token ids of texts as little-endian 32-bit bytes, remembering words already seen."""
 
-    def __init__(self, tokenizer_json: str, remembered: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, remembered: int = 1_600_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task's core is the only one it may use
@@ -60,14 +60,21 @@ class WordEncoder:
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of new words, each with the space before it, encoded as one text."""
+    def _learn(self, new: set[str]) -> None:
+        """Remember the ids of new words, each with the space before it, encoded as one text.
+
+        A comma or full stop after a letter is always a token of its own.
+        """
+        marked = [word for word in new if word[-1] in ",." and word[-2:-1].isalpha()]
+        words = list(new.difference(marked).union([word[:-1] for word in marked], ",.").difference(self.words))
         ids = self._ids(" " + " ".join(words))
         ends = np.cumsum(self.token_bytes[ids])
         lengths = np.fromiter(map(len, map(str.encode, words)), np.int64, len(words))
-        cuts = (np.searchsorted(ends, np.cumsum(lengths + 1)) + 1) * 4
+        cuts = ((np.searchsorted(ends, np.cumsum(lengths + 1)) + 1) * 4).tolist()
         data = ids.tobytes()
-        self.words.update((word, data[a:b]) for word, a, b in zip(words, [0, *cuts.tolist()], cuts.tolist()))
+        self.words.update((word, data[a:b]) for word, a, b in zip(words, [0, *cuts], cuts))
+        mark = {text: self._ids(text).tobytes() for text in ",."}
+        self.words.update([(word, self.words[word[:-1]] + mark[word[-1]]) for word in marked])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text.
@@ -79,7 +86,7 @@ class WordEncoder:
         if len(self.words) > self.remembered:
             self.words.clear()
         if new := set().union(*filter(None, split)).difference(self.words, [""]):
-            self._learn(list(new))
+            self._learn(new)
         self.words[""] = self._ids(" ").tobytes()
         known = self.words.__getitem__
         return [

@@ -121,31 +121,30 @@ def fit(texts: list[str], toxic: np.ndarray, steps: int = 40) -> ToxicityModel |
     toxic = np.asarray(toxic, bool)[places]
     if not toxic.any() or toxic.all():
         return None
-    docs = [_TOKEN.findall(text.lower()) for text in texts]
-    known: dict[str, list[str]] = {}
-    counts = (Counter(), Counter())
-    for words, bad in zip(docs, toxic):
-        seen = set()
-        for word in set(words):
-            seen.update(known.get(word) or known.setdefault(word, features(word)))
-        counts[int(bad)].update(seen)
-    clean, bad = counts
+    vocabulary: dict[str, int] = {}
+    everything = []
+    for text in texts:
+        words = _TOKEN.findall(text.lower())
+        everything.append(np.fromiter((vocabulary.setdefault(w, len(vocabulary)) for w in words), np.int32, len(words)))
+    known = list(vocabulary)
+    clean, bad = Counter(), Counter()
+    for ids, is_toxic in zip(everything, toxic):
+        (bad if is_toxic else clean).update({f for i in np.unique(ids).tolist() for f in features(known[i])})
     n, m = int((~toxic).sum()), int(toxic.sum())
     sure = set()
     for feature, c in bad.items():
         p = (c + clean[feature]) / (n + m)
         if c >= 3 and c / m - clean[feature] / n > _SURE * np.sqrt(p * (1 - p) * (1 / n + 1 / m)):
             sure.add(feature)
-    names = sorted(sure | {f for w, fs in known.items() if not sure.isdisjoint(fs) for f in fs if bad[f] + clean[f] >= 3})
+    marked = np.array([not sure.isdisjoint(features(word)) for word in known], bool)
+    found = {f for i in np.flatnonzero(marked).tolist() for f in features(known[i]) if bad[f] + clean[f] >= 3}
+    names = sorted(sure | found)
     index = {name: i for i, name in enumerate(names)}
+    pairs = np.array([(i, index[f]) for i, word in enumerate(known) for f in features(word) if f in index], int).reshape(-1, 2)
 
-    vocabulary = {word: i for i, word in enumerate(known)}
-    marked = np.array([not sure.isdisjoint(fs) for fs in known.values()], bool)
-    pairs = np.array([(i, index[f]) for i, fs in enumerate(known.values()) for f in fs if f in index], int).reshape(-1, 2)
-    everything = [np.fromiter(map(vocabulary.__getitem__, words), int, len(words)) for words in docs]
-    chosen = sorted(range(len(docs)), key=lambda i: (len(docs[i]) > _LONG, i))[: max(1, sum(len(d) <= _LONG for d in docs))]
-    tokens = [everything[i] for i in chosen]
-    truth = [marked[t] & toxic[i] for t, i in zip(tokens, chosen)]
+    short = [i for i, ids in enumerate(everything) if len(ids) <= _LONG] or [0]
+    tokens = [everything[i] for i in short]
+    truth = [marked[t] & toxic[i] for t, i in zip(tokens, short)]
     flat, states = np.concatenate(tokens), np.concatenate(truth)
     follow = [np.stack([s[:-1], s[1:]]).astype(int) for s in truth if len(s) > 1]
     moves = np.ones((2, 2))
@@ -223,7 +222,7 @@ def held_out(key: Column) -> Column:
     return F.coalesce(F.crc32(F.encode(key.cast("string"), "UTF-8")) % 3 == 1, F.lit(False))
 
 
-def train(docs: DataFrame, labels: DataFrame, toxic_docs: int = 3000, clean_docs: int = 6000) -> ToxicityModel | None:
+def train(docs: DataFrame, labels: DataFrame, toxic_docs: int = 1500, clean_docs: int = 3000) -> ToxicityModel | None:
     """Fit on labelled documents that are not held out.
 
     At most ``toxic_docs`` and ``clean_docs`` labelled documents are used, those
