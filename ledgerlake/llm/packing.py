@@ -15,6 +15,7 @@ as soon as it is full, so texts and token ids are never shuffled or gathered.
 from __future__ import annotations
 
 import heapq
+import json
 import os
 import re
 import zlib
@@ -42,39 +43,57 @@ def _has_runs(text: str) -> bool:
     return any(run in text for run in _RUNS) or not text.isascii() and _WIDE.search(text) is not None
 
 
+#: How byte-level vocabularies of this family cut a text before merging bytes.
+_CUTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """A byte-level vocabulary by its bytes: it writes printable bytes as they are, the others from U+0100 on."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    letters = {chr(byte): byte for byte in plain}
+    letters.update((chr(256 + place), byte) for place, byte in enumerate(sorted(set(range(256)) - plain)))
+    return {bytes(letters[letter] for letter in token): rank for token, rank in vocabulary.items()}
+
+
 class WordEncoder:
-    """Token ids of texts as little-endian 32-bit bytes, remembering words already seen."""
+    """Token ids of texts as little-endian 32-bit bytes, remembering words already seen.
+
+    Texts that hold the string of a special token go to the tokenizer itself,
+    all others to a faster encoder of the same vocabulary; the ids are the same.
+    """
 
     def __init__(self, tokenizer_json: str, remembered: int = 1_600_000):
+        import tiktoken
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task's core is the only one it may use
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        # the vocabulary writes each byte as one character, so a token's length is its bytes
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        description = json.loads(tokenizer_json)
+        self.special = [token["content"] for token in description["added_tokens"]]
+        vocabulary = {t: i for t, i in description["model"]["vocab"].items() if t not in self.special}
+        ranks = byte_ranks(vocabulary)
+        self.fast = tiktoken.Encoding("words", pat_str=_CUTS, mergeable_ranks=ranks, special_tokens={})
+        self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.token_bytes[list(ranks.values())] = list(map(len, ranks))
         self.remembered = remembered
         self.words: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        if any(token in text for token in self.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(self.fast.encode_ordinary(text), "<u4")
 
     def _learn(self, new: set[str]) -> None:
-        """Remember the ids of new words, each with the space before it, encoded as one text.
-
-        A comma or full stop after a letter is always a token of its own.
-        """
-        marked = [word for word in new if word[-1] in ",." and word[-2:-1].isalpha()]
-        words = list(new.difference(marked).union([word[:-1] for word in marked], ",.").difference(self.words))
-        ids = self._ids(" " + " ".join(words))
+        """Remember the ids of new words, each with the space before it, encoded as one text."""
+        special = [word for word in new if any(token in word for token in self.special)]
+        self.words.update((word, self._ids(" " + word).tobytes()) for word in special)
+        words = list(new.difference(special))
+        ids = self._ids(" " + " ".join(words)) if words else np.zeros(0, "<u4")
         ends = np.cumsum(self.token_bytes[ids])
         lengths = np.fromiter(map(len, map(str.encode, words)), np.int64, len(words))
         cuts = ((np.searchsorted(ends, np.cumsum(lengths + 1)) + 1) * 4).tolist()
         data = ids.tobytes()
         self.words.update((word, data[a:b]) for word, a, b in zip(words, [0, *cuts], cuts))
-        mark = {text: self._ids(text).tobytes() for text in ",."}
-        self.words.update([(word, self.words[word[:-1]] + mark[word[-1]]) for word in marked])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text.
