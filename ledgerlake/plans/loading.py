@@ -110,18 +110,18 @@ def jdbc_round_trip(
 # --------------------------------------------------------------------------
 
 
-def load_retail_tables_job(spark: SparkSession, base: str) -> DataFrame:
+def load_retail_tables_job(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     raw = {name: read_table(spark, base, name) for name in RETAIL_INPUTS}
-    return load_retail_tables(spark, raw, scratch_dir(spark, "retail_tables"))
+    return load_retail_tables(spark, raw, out_dir or scratch_dir(spark, "retail_tables"))
 
 
-def dedupe_products_job(spark: SparkSession, base: str) -> DataFrame:
-    return dedupe_products(spark, read_table(spark, base, "product_catalog"), scratch_dir(spark, "products"))
+def dedupe_products_job(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    return dedupe_products(spark, read_table(spark, base, "product_catalog"), out_dir or scratch_dir(spark, "products"))
 
 
-def load_film_documents_job(spark: SparkSession, base: str) -> DataFrame:
+def load_film_documents_job(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     collections = {name: read_table(spark, base, name) for name in ("films", "film_comments", "cinemas")}
-    return load_film_documents(spark, collections, scratch_dir(spark, "film_documents"))
+    return load_film_documents(spark, collections, out_dir or scratch_dir(spark, "film_documents"))
 
 
 def jdbc_round_trip_job(spark: SparkSession, base: str) -> DataFrame:

@@ -51,21 +51,20 @@ def check_unique(df: DataFrame, key: str, table_name: str) -> DataFrame:
     """Key values that are NULL or occur on more than one row.
 
     ``copies`` counts rows with the value (exact repeats included) and
-    ``distinct_rows`` the different whole rows among them.  The distinct
-    count is planned as a two-step aggregation on (key, row) then key, so a
-    key holding a large share of the rows is combined on the map side.
+    ``distinct_rows`` the different whole rows among them.  Keys are counted
+    first; whole rows are compared only for the keys found, and combined
+    before the shuffle, so a key holding a large share of the rows is no burden.
     """
-    row = F.struct(*[F.col(c) for c in df.columns])
-    return (
-        df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(row).alias("distinct_rows"))
-        .where(F.col(key).isNull() | (F.col("copies") > 1))
-        .select(
-            F.lit(table_name).alias("table_name"),
-            F.col(key).cast("string").alias("key_value"),
-            "copies",
-            "distinct_rows",
-        )
+    found = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("copies"))
+    found = found.where(F.col("_key").isNull() | (F.col("copies") > 1))
+    same = F.col(key).eqNullSafe(F.col("_key"))
+    rows = df.join(found.select("_key"), same, "left_semi").distinct()
+    rows = rows.groupBy(F.col(key).alias("_row_key")).agg(F.count(F.lit(1)).alias("distinct_rows"))
+    return found.join(rows, F.col("_key").eqNullSafe(F.col("_row_key"))).select(
+        F.lit(table_name).alias("table_name"),
+        F.col("_key").cast("string").alias("key_value"),
+        "copies",
+        "distinct_rows",
     )
 
 

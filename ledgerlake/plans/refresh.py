@@ -1,17 +1,16 @@
 """Daily full reload of the retail tables and export of two reports.
 
-The job validates every input before it writes anything: required columns,
-the text length limit and key uniqueness, one manifest row per check.  If
-any check fails no table is touched.  Otherwise the four typed tables are
-replaced whole: each gets a new version, all four under one version label,
-and the newest version is the current table (a rerun adds nothing, and a
-failed write leaves the previous version current).  The spend-extremes and
-top-per-segment reports are computed from the stored tables and written as
-headed UTF-8 CSV named ``<yyyyMMdd_HHmmss>_<report>``, and each report gets a
-manifest row flagging an empty result.
-
-The checks are aggregations on the executors; only the manifest, one row per
-check, reaches the driver to decide whether to write.
+Every input is validated before anything is written: required columns, the
+text length limit, and keys held by several different rows.  Rows that fail are
+set aside in quarantine tables with the names of the checks they fail; all
+others become new versions of the four typed tables.  One commit makes all of
+them current together, so a stop at any point leaves the old tables whole, and
+a rerun on the same target adds nothing.  If a table would be empty, nothing is
+replaced.
+
+The spend-extremes and top-per-segment reports are computed from the new tables
+and written as headed UTF-8 CSV named ``<yyyyMMdd_HHmmss>_<report>``.  Only the
+manifest, one row per check, table and report, reaches the driver.
 """
 
 from __future__ import annotations
@@ -23,11 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.operators import distinct_rows
 from ledgerlake.plans import retail
-from ledgerlake.plans.loading import RETAIL_INPUTS, typed_retail_tables, write_table
+from ledgerlake.plans.loading import RETAIL_INPUTS, typed_retail_tables
 from ledgerlake.schemas import RETAIL_KEYS, REQUIRED_COLUMNS, TEXT_LIMIT
-from ledgerlake.session import scratch_dir
-from ledgerlake.sources import export_report, new_version, read_table
+from ledgerlake.session import scratch_dir, work_root
+from ledgerlake.sources import export_report, new_version, publish, read_table, write_data
 
 MANIFEST = "item string, kind string, rows bigint, ok boolean"
 # Which stored table replaces which raw input.
@@ -39,34 +39,30 @@ STORED_NAMES = {
 }
 
 
-def input_checks(raw: dict[str, DataFrame]) -> DataFrame:
-    """One row per check: '<table>:not_null', '<table>:length', '<table>:key'.
+def checked_rows(df: DataFrame, name: str) -> DataFrame:
+    """The distinct rows of input ``name`` with ``failed``, the checks that each row fails.
 
-    ``rows`` counts violating rows (every copy of a repeated key counts);
-    ``ok`` is true when it is zero.
+    'not_null': a required column is NULL; 'length': a text is over the limit;
+    'key': the key is held by several different rows, all of which fail.
     """
-    parts = []
-    for name in RETAIL_INPUTS:
-        df = raw[name]
-        required = REQUIRED_COLUMNS[name]
-        texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-        any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])
-        too_long = reduce(lambda a, b: a | b, [F.length(c) > TEXT_LIMIT for c in texts], F.lit(False))
-        counts = df.agg(F.count_if(any_null).alias("nn"), F.count_if(too_long).alias("len"))
-        parts.append(counts.select(F.lit(f"{name}:not_null").alias("item"), F.col("nn").alias("rows")))
-        parts.append(counts.select(F.lit(f"{name}:length").alias("item"), F.col("len").alias("rows")))
-        if name in RETAIL_KEYS:
-            key = RETAIL_KEYS[name]
-            repeated = (
-                df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-                .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"))
-            )
-            parts.append(repeated.select(F.lit(f"{name}:key").alias("item"), "rows"))
-    checks = reduce(lambda a, b: a.unionByName(b), parts)
-    return checks.select(
-        "item", F.lit("check").alias("kind"), F.col("rows").cast("bigint").alias("rows"),
-        (F.col("rows") == 0).alias("ok"),
+    rows = distinct_rows(df)
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in REQUIRED_COLUMNS[name]])
+    long = reduce(lambda a, b: a | b, [F.coalesce(F.length(c) > TEXT_LIMIT, F.lit(False)) for c in texts], F.lit(False))
+    repeated = F.lit(False)
+    if name in RETAIL_KEYS:
+        key = RETAIL_KEYS[name]
+        several = rows.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+        rows = rows.join(several, F.col(key).eqNullSafe(F.col("_key")), "left")
+        repeated = F.col("_n").isNotNull()
+    failed = F.array_compact(
+        F.array(F.when(missing, "not_null"), F.when(long, "length"), F.when(repeated, "key"))
     )
+    return rows.select(*df.columns, failed.alias("failed"))
+
+
+def _checks(name: str) -> list[str]:
+    return ["not_null", "length", *(["key"] if name in RETAIL_KEYS else [])]
 
 
 def refresh_and_report(
@@ -77,24 +73,36 @@ def refresh_and_report(
     run_ts: dt.datetime,
     fail_on_empty: bool = False,
 ) -> DataFrame:
-    """Validate, reload and report; returns the manifest (item, kind, rows, ok)."""
-    manifest = [tuple(r) for r in input_checks(raw).collect()]
-    if not all(ok for *_, ok in manifest):
-        return spark.createDataFrame(manifest, MANIFEST)
+    """Validate, reload and report; returns the manifest (item, kind, rows, ok).
+
+    Quarantined rows are stored as tables ``quarantine_<input>``.
+    """
+    work_root(spark)
+    checked = {name: checked_rows(raw[name], name).checkpoint() for name in RETAIL_INPUTS}
+    manifest = []
+    for name, rows in checked.items():
+        counts = rows.agg(*[F.count_if(F.array_contains("failed", check)).alias(check) for check in _checks(name)]).first()
+        manifest += [(f"{name}:{check}", "check", counts[check], counts[check] == 0) for check in _checks(name)]
 
-    typed = typed_retail_tables(raw)
+    good = {name: rows.where(F.size("failed") == 0).drop("failed") for name, rows in checked.items()}
+    typed = typed_retail_tables(good)
     version = new_version()
-    stored = {
-        source: spark.read.parquet(write_table(typed[target], table_dir, target, version))
-        for source, target in STORED_NAMES.items()
-    }
+    stored = {}
+    for name, target in STORED_NAMES.items():
+        write_data(typed[target], f"{table_dir}/{target}", version)
+        stored[name] = spark.read.parquet(f"{table_dir}/{target}/version={version}")
+        rows = stored[name].count()
+        manifest.append((name, "table", rows, rows > 0))
+    if not all(ok for _, kind, _, ok in manifest if kind == "table"):
+        return spark.createDataFrame(manifest, MANIFEST)
+    for name, rows in checked.items():
+        write_data(rows.where(F.size("failed") > 0), f"{table_dir}/quarantine_{name}", version)
+    publish(spark, table_dir, {t: version for t in [*STORED_NAMES.values(), *(f"quarantine_{n}" for n in checked)]})
+
+    sheets = stored["shoppers"], stored["order_headers"], stored["order_lines"]
     reports = {
-        "spend_extremes": retail.spend_extremes(
-            stored["shoppers"], stored["order_headers"], stored["order_lines"]
-        ),
-        "top_customers_per_segment": retail.top_customers_per_segment(
-            stored["shoppers"], stored["order_headers"], stored["order_lines"]
-        ),
+        "spend_extremes": retail.spend_extremes(*sheets),
+        "top_customers_per_segment": retail.top_customers_per_segment(*sheets),
     }
     for name, report in reports.items():
         path = export_report(report, report_dir, name, run_ts)
@@ -105,10 +113,13 @@ def refresh_and_report(
     return spark.createDataFrame(manifest, MANIFEST)
 
 
-def refresh_and_report_job(spark: SparkSession, base: str) -> DataFrame:
-    """Reload from the raw tables of ``base`` into a fresh folder, reports timestamped now."""
+def refresh_and_report_job(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Reload from the raw tables of ``base`` into ``out_dir``, reports timestamped now.
+
+    Without ``out_dir`` the tables and reports go to a new folder.
+    """
     raw = {name: read_table(spark, base, name) for name in RETAIL_INPUTS}
-    root = scratch_dir(spark, "refresh")
+    root = out_dir or scratch_dir(spark, "refresh")
     return refresh_and_report(
         spark, raw, f"{root}/tables", f"{root}/reports", dt.datetime.now(dt.timezone.utc)
     )

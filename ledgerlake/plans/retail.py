@@ -25,7 +25,6 @@ from ledgerlake.functions import (
 )
 from ledgerlake.operators import (
     above_group_average,
-    except_distinct,
     extremes_with_ranks,
     nth_per_group,
     top_k,
@@ -80,9 +79,10 @@ def top_customers_per_segment(
         )
     else:
         ranked = shoppers.join(spend.where(F.col("amount") > 0), "customer_id")
-    top = top_k_per_group(
-        ranked, ["wealth_segment"], [F.col("amount").desc(), F.col("customer_id").asc()], k
-    )
+    order = [F.col("amount").desc(), F.col("customer_id").asc()]
+    # two sheet rows of one customer_id always rank in the same order
+    order += [F.col("first_name").asc_nulls_last(), F.col("last_name").asc_nulls_last()]
+    top = top_k_per_group(ranked, ["wealth_segment"], order, k)
     return top.select(
         "first_name",
         na_label("last_name").alias("last_name"),
@@ -317,6 +317,13 @@ def lapsed_online_customers(shoppers: DataFrame, orders: DataFrame, as_of: str =
     )
 
 
+def one_per_customer(shoppers: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per customer_id with its ``names``: of several different rows the first in order, NULLs last."""
+    order = F.struct(*[x for name in names for x in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))])
+    chosen = shoppers.groupBy("customer_id").agg(F.min(order).alias("_first"))
+    return chosen.select("customer_id", *[F.col(f"_first.{name}").alias(name) for name in names])
+
+
 def online_customers_without_approved(
     shoppers: DataFrame, orders: DataFrame, as_of: str = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -330,7 +337,8 @@ def online_customers_without_approved(
     recent = approved(online(orders)).where(F.col("order_date") >= minus_one_year(_date(as_of)))
     # distinct ids first: a customer with many orders becomes one row before the anti-join
     buyers = recent.select("customer_id").distinct()
-    return target.join(buyers, "customer_id", "left_anti").select(
+    named = one_per_customer(target, ["first_name", "last_name"])
+    return named.join(buyers, "customer_id", "left_anti").select(
         F.col("customer_id").alias("id"), "first_name", "last_name"
     )
 
@@ -407,7 +415,10 @@ def max_order_gap(shoppers: DataFrame, orders: DataFrame, by_id: bool = False) -
     first.
     """
     gaps = _max_gap_per_customer(shoppers, orders)
-    named = gaps.join(shoppers.select("customer_id", "first_name", "last_name", "job_title"), "customer_id")
+    names = ["first_name", "last_name", "job_title"]
+    named = gaps.join(
+        one_per_customer(shoppers, names) if by_id else shoppers.select("customer_id", *names), "customer_id"
+    )
     if by_id:
         out = named.select(
             "customer_id",
@@ -538,10 +549,11 @@ def exclusive_brands(
     industries = shoppers.where(F.col("job_industry_category").isin(bought_by, not_by)).select(
         "customer_id", "job_industry_category"
     )
-    sold = customer_brands.join(industries, "customer_id").select("job_industry_category", "brand")
-    bought = sold.where(F.col("job_industry_category") == bought_by).select("brand")
-    excluded = sold.where(F.col("job_industry_category") == not_by).select("brand")
-    return except_distinct(bought, excluded)
+    buyers = customer_brands.join(industries, "customer_id").groupBy("brand").agg(
+        F.bool_or(F.col("job_industry_category") == bought_by).alias("_bought"),
+        F.bool_or(F.col("job_industry_category") == not_by).alias("_excluded"),
+    )
+    return buyers.where(F.col("_bought") & ~F.col("_excluded")).select("brand")
 
 
 def _eligible_buyers(shoppers: DataFrame) -> DataFrame:
@@ -624,13 +636,15 @@ def high_value_customers(
     """Customers of ``industries`` with many approved orders and high revenue in [start, end).
 
     Only orders with at least one line count.  Orders are totalled first, so
-    the customer aggregation sees one row per order.
+    the customer aggregation sees one row per order; an order on several rows
+    of a customer adds its revenue once.
     """
     per_order = order_totals(lines).select("order_id", "order_revenue")
     counted = (
         approved(orders)
         .where((F.col("order_date") >= _date(start)) & (F.col("order_date") < _date(end)))
         .select("order_id", "customer_id")
+        .distinct()
         .join(per_order, "order_id")
     )
     totals = counted.groupBy("customer_id").agg(

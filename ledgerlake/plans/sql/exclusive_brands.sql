@@ -17,6 +17,7 @@ sold AS (
            JOIN l ON l.order_id = o.order_id
            JOIN p ON p.product_id = l.product_id
 )
-SELECT brand FROM sold WHERE job_industry_category = 'Financial Services'
-EXCEPT
-SELECT brand FROM sold WHERE job_industry_category = 'IT'
+SELECT brand
+FROM sold
+GROUP BY brand
+HAVING BOOL_OR(job_industry_category = 'Financial Services') AND NOT COALESCE(BOOL_OR(job_industry_category = 'IT'), FALSE)

@@ -12,6 +12,7 @@ from ledgerlake.sources.catalog import (
 )
 from ledgerlake.sources.conform import conform_schema
 from ledgerlake.sources.files import (
+    append_csv,
     bulk_load_csv,
     export_report,
     read_csv_inferred,
@@ -21,14 +22,26 @@ from ledgerlake.sources.files import (
 )
 from ledgerlake.sources.jdbc import embedded_url, jdbc_transfer, read_jdbc, write_jdbc
 from ledgerlake.sources.tables import read_table, scan_table, table_path
-from ledgerlake.sources.versions import new_version, read_current, write_version
+from ledgerlake.sources.versions import (
+    append_record,
+    current_version,
+    new_version,
+    publish,
+    read_current,
+    read_records,
+    write_data,
+    write_version,
+)
 
 __all__ = [
+    "append_csv",
+    "append_record",
     "append_rows",
     "bulk_load_csv",
     "conform_schema",
     "create_table",
     "create_table_as",
+    "current_version",
     "drop_tables",
     "embedded_url",
     "export_report",
@@ -36,17 +49,20 @@ __all__ = [
     "list_databases",
     "list_tables",
     "new_version",
+    "publish",
     "read_csv_inferred",
     "read_current",
     "read_csv_typed",
     "read_documents",
     "read_jdbc",
+    "read_records",
     "read_table",
     "report_name",
     "run_sql",
     "scan_table",
     "table_path",
     "truncate_reload",
+    "write_data",
     "write_jdbc",
     "write_version",
 ]

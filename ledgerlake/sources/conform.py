@@ -22,8 +22,12 @@ _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 def _convert(c: Column, source: T.DataType, target: T.DataType, strict: bool) -> Column:
     cast = (lambda x, t: x.cast(t)) if strict else (lambda x, t: x.try_cast(t))
     if isinstance(target, _INTEGRAL) and not isinstance(source, _INTEGRAL):
-        # through a decimal, so '3.0' and 3.0 load as 3
-        return cast(cast(c, T.DecimalType(38, 10)), target)
+        # through a decimal, so '3.0' and 3.0 load as 3; a fraction does not fit a whole number
+        number = cast(c, T.DecimalType(38, 10))
+        broken = F.lit(None)
+        if strict:
+            broken = F.raise_error(F.concat(F.lit("not a whole number: "), c.cast("string")))
+        return F.when(number != F.floor(number), broken.cast(target)).otherwise(cast(number, target))
     if source == target:
         return c
     return cast(c, target)

@@ -71,20 +71,43 @@ def bulk_load_csv(
 def read_documents(
     spark: SparkSession, path: str, schema: T.StructType, id_fields=("_id",)
 ) -> DataFrame:
-    """JSON-lines documents with a declared schema; Extended JSON ids unwrapped.
+    """JSON-lines documents with a declared schema; Extended JSON ids and dates unwrapped.
 
-    Exports of document stores wrap ids as ``{"$oid": "..."}``.  The id
-    fields are declared as text, which keeps such an object as its JSON
-    text, and the ``$oid`` value is then taken out of it; plain text ids
-    pass unchanged.
+    Exports of document stores wrap ids as ``{"$oid": "..."}`` and dates as
+    ``{"$date": ...}``, which holds a time in ISO form or the milliseconds since
+    1970, these plain or as ``{"$numberLong": "..."}``.  Top-level ids and times
+    are first read as text, which keeps such an object as its JSON text.  Plain
+    values pass unchanged; a text that is no time raises.
     """
-    docs = spark.read.schema(schema).json(path)
+    times = {f.name: f.dataType for f in schema.fields if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType))}
+    as_text = T.StructType([T.StructField(f.name, T.StringType()) if f.name in times else f for f in schema.fields])
+    docs = spark.read.schema(as_text).json(path)
     for name in id_fields:
         raw = F.col(name)
         docs = docs.withColumn(name, F.coalesce(F.get_json_object(raw, "$.$oid"), raw))
+    for name, kind in times.items():
+        raw = F.col(name)
+        value = F.coalesce(F.get_json_object(raw, "$.$date.$numberLong"), F.get_json_object(raw, "$.$date"), raw)
+        moment = F.when(value.rlike("^-?[0-9]{5,}$"), F.timestamp_millis(value.try_cast("long"))).otherwise(
+            F.when(~value.rlike("^-?[0-9]{5,}$"), value).cast("timestamp")
+        )
+        docs = docs.withColumn(name, moment.cast(kind))
     return docs
 
 
+def append_csv(
+    spark: SparkSession, path: str, table: str, sep: str = ",", null_tokens=("",)
+) -> None:
+    """Load a headed CSV strictly into the existing catalog table ``table``.
+
+    The file is read to the end before the first row is written, so a bad row
+    leaves the table as it was.
+    """
+    rows = bulk_load_csv(spark, path, spark.table(table).schema, sep, null_tokens)
+    rows.write.format("noop").mode("overwrite").save()
+    rows.write.insertInto(table)
+
+
 def report_name(name: str, run_ts: dt.datetime) -> str:
     """``<yyyyMMdd_HHmmss>_<name>``."""
     return f"{run_ts:%Y%m%d_%H%M%S}_{name}"

@@ -1,9 +1,11 @@
-"""Versioned tables: replace a table whole without deleting anything.
+"""Versioned tables: replace tables whole, together, without deleting anything.
 
-Each write of a table goes to a new folder ``<table>/version=<stamp>`` and
-the current table is the newest version.  A rerun adds a complete new
-version instead of appending rows, a failed write leaves the previous
-version current, and no earlier data is ever removed by the writer.
+Each write of a table goes to a new folder ``<root>/<table>/version=<stamp>``.
+It becomes current only by a record in ``<root>/commits``, written after the
+data is complete.  One record file may name versions of several tables, and a
+single file appears whole or not at all, so these tables change together.
+Readers follow the records: a version whose write was interrupted is never
+read, whatever its label, and no earlier data is removed by the writer.
 """
 
 from __future__ import annotations
@@ -11,24 +13,70 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_COMMITS = "stamp string, table_name string, version string"
+
 
 def new_version() -> str:
     """A version label that sorts by creation time: UTC timestamp plus a random suffix."""
     return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+def _split(table_path: str) -> tuple[str, str]:
+    root, _, name = table_path.rstrip("/").rpartition("/")
+    return root, name
+
+
+def write_data(df: DataFrame, table_path: str, version: str | None = None) -> str:
+    """Write ``df`` as a version of a table that is not current yet; returns the version's label."""
+    version = version or new_version()
+    df.write.mode("errorifexists").parquet(f"{table_path.rstrip('/')}/version={version}")
+    return version
+
+
+def publish(spark: SparkSession, root: str, versions: dict[str, str]) -> None:
+    """Make finished versions of tables under ``root`` current, all at once."""
+    stamp = new_version()
+    rows = [(stamp, name, version) for name, version in versions.items()]
+    append_record(spark.createDataFrame(rows, _COMMITS), f"{root.rstrip('/')}/commits")
+
+
+def append_record(rows: DataFrame, path: str) -> None:
+    """Add a few ``rows`` to the table at ``path`` as one file, which appears whole or not at all."""
+    rows.coalesce(1).write.mode("append").parquet(path)
+
+
+def read_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``; empty if nothing was ever written there, an error if it can't be read."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_version(df: DataFrame, table_path: str, version: str | None = None) -> str:
-    """Write ``df`` as a new version of the table at ``table_path``; returns the version's path."""
-    path = f"{table_path.rstrip('/')}/version={version or new_version()}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
+    """Write ``df`` as the new current version of the table at ``table_path``; returns the version's path."""
+    version = write_data(df, table_path, version)
+    root, name = _split(table_path)
+    publish(df.sparkSession, root, {name: version})
+    return f"{table_path.rstrip('/')}/version={version}"
+
+
+def current_version(spark: SparkSession, table_path: str) -> str | None:
+    """The label of the table's current version, or None."""
+    root, name = _split(table_path)
+    commits = read_records(spark, f"{root}/commits", _COMMITS).where(F.col("table_name") == name)
+    return commits.agg(F.max_by("version", "stamp")).first()[0]
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
-    """The newest version of the table at ``table_path``."""
-    versions = spark.read.parquet(table_path)
-    latest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == latest).drop("version")
+    """The current version of the table at ``table_path``."""
+    version = current_version(spark, table_path)
+    if version is None:
+        raise FileNotFoundError(f"no finished version of {table_path}")
+    return spark.read.parquet(f"{table_path.rstrip('/')}/version={version}")

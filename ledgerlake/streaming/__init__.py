@@ -4,6 +4,7 @@ from ledgerlake.streaming.running_totals import (
     comment_counts_per_movie,
     customer_spend_totals,
     daily_online_counts,
+    order_spend_totals,
     read_result,
     run_updates,
     stream_comment_counts,
@@ -17,6 +18,7 @@ __all__ = [
     "comment_counts_per_movie",
     "customer_spend_totals",
     "daily_online_counts",
+    "order_spend_totals",
     "read_result",
     "run_updates",
     "stream_comment_counts",

@@ -7,14 +7,13 @@ watermark is set: late rows, however old, still count, so state grows with
 the number of distinct keys and never expires.
 
 Results are written exactly once without a transactional table format and
-without deleting anything: every attempt at a micro-batch writes the rows
-it changed to a new folder ``updates/batch_id=<n>/attempt=<id>``.  Output
-becomes visible only when the write commits, and a batch replayed after a
-failure produces the same rows, so readers keep one committed attempt per
-batch and nothing is lost or counted twice.  The current result is the
-latest row per key over all batches (:func:`read_result`), an aggregation
-that runs on the executors; :func:`write_result` stores it as a new version
-of the result table.
+without deleting anything.  Every attempt at a micro-batch writes the rows it
+changed to a new folder ``updates/batch_id=<n>/attempt=<id>`` and then adds a
+record of itself to ``commits``.  Readers follow the records, so an attempt
+that was interrupted is never read, and of several finished attempts at one
+batch, which hold the same rows, one is.  The current result is the latest row
+per key.  :func:`write_result` stores it with the batch that last changed each
+row, so the next result reads only what came after.
 """
 
 from __future__ import annotations
@@ -23,7 +22,6 @@ import os
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,11 +29,22 @@ from pyspark.sql import types as T
 from ledgerlake.functions import line_revenue, truncate_decimal
 from ledgerlake.schemas import FILM_COMMENTS, ORDER_HEADERS, ORDER_LINES
 from ledgerlake.session import scratch_dir
-from ledgerlake.sources import read_table, table_path, write_version
+from ledgerlake.sources import (
+    append_record,
+    current_version,
+    read_current,
+    read_records,
+    read_table,
+    table_path,
+    write_version,
+)
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+_COMMITS = "batch_id long, attempt string"
+
+
 def table_stream(
     spark: SparkSession, base: str, name: str, schema: T.StructType,
     max_files_per_trigger: int | None = None,
@@ -78,24 +87,23 @@ def daily_online_counts(orders: DataFrame) -> DataFrame:
     )
 
 
-def customer_spend_totals(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per customer_id, the exact sum of line revenue of streamed lines, any status.
+def order_spend_totals(lines: DataFrame) -> DataFrame:
+    """Per order_id, the exact sum of line revenue of streamed lines.
 
-    Repeated line rows are dropped by a stateful dedupe; each line then
-    meets the distinct (order_id, customer_id) pairs of the order table (a
-    stream-static join, re-read every batch, so orders added later are
-    seen) and its revenue is summed per customer.  Lines of unknown orders
-    drop.
+    Repeated line rows are dropped by a stateful dedupe.  Orders are not
+    joined here, so a micro-batch costs as much as its own lines.
     """
-    order_customer = orders.select("order_id", "customer_id").distinct()
-    return (
-        lines.dropDuplicates()
-        .join(order_customer, "order_id")
-        .groupBy("customer_id")
-        .agg(F.sum(line_revenue("quantity", "item_list_price_at_sale")).alias("amount"))
+    return lines.dropDuplicates().groupBy("order_id").agg(
+        F.sum(line_revenue("quantity", "item_list_price_at_sale")).alias("amount")
     )
 
 
+def customer_spend_totals(order_totals: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per customer_id, the sum of its orders' totals, any status; totals of unknown orders drop."""
+    order_customer = orders.select("order_id", "customer_id").distinct()
+    return order_totals.join(order_customer, "order_id").groupBy("customer_id").agg(F.sum("amount").alias("amount"))
+
+
 def comment_counts_per_movie(comments: DataFrame) -> DataFrame:
     """Per movie_id (unknown movies included), the number of comment rows."""
     return comments.groupBy("movie_id").agg(F.count(F.lit(1)).alias("comments"))
@@ -105,6 +113,8 @@ def _write_batch(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
         batch.write.mode("errorifexists").parquet(f"{out_dir}/updates/batch_id={batch_id}/attempt={attempt}")
+        record = batch.sparkSession.createDataFrame([(batch_id, attempt)], _COMMITS)
+        append_record(record, f"{out_dir}/commits")
 
     return write
 
@@ -127,30 +137,36 @@ def run_updates(aggregated: DataFrame, out_dir: str, available_now: bool = True)
     return writer.start()
 
 
+def _latest(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """For each key its latest row, with the batch that wrote it: the stored result and later batches."""
+    versioned = f"{schema}, batch_id long"
+    stored = spark.createDataFrame([], versioned)
+    if current_version(spark, f"{out_dir}/result"):
+        stored = read_current(spark, f"{out_dir}/result")
+    last = stored.agg(F.max("batch_id")).first()[0]
+    commits = read_records(spark, f"{out_dir}/commits", _COMMITS).where(F.col("batch_id") > (-1 if last is None else last))
+    chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    if not chosen.isEmpty():
+        updates = spark.read.schema(f"{versioned}, attempt string").parquet(f"{out_dir}/updates")
+        updates = updates.where(F.col("batch_id") > (-1 if last is None else last))
+        stored = stored.unionByName(updates.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt"))
+    values = [c for c in stored.columns if c not in keys]
+    latest = stored.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
 def read_result(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: str) -> DataFrame:
     """The current result: for each key, its row from the latest batch that changed it."""
-    try:
-        updates = spark.read.parquet(f"{out_dir}/updates")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    # one committed attempt per batch: replays of a batch hold the same rows
-    chosen = updates.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    updates = updates.join(chosen, ["batch_id", "attempt"], "left_semi")
-    values = [c for c in updates.columns if c not in (*keys, "batch_id", "attempt")]
-    latest = updates.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-    )
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return _latest(spark, out_dir, keys, schema).drop("batch_id")
 
 
 def write_result(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: str) -> DataFrame:
     """Store the current result as a new version of the table ``result`` and return it.
 
-    Compacting again after a replayed or repeated run gives the same rows;
-    the newest version is the current result table.
+    Storing again after a replayed or repeated run gives the same rows.
     """
-    path = write_version(read_result(spark, out_dir, keys, schema), f"{out_dir}/result")
-    return spark.read.parquet(path)
+    path = write_version(_latest(spark, out_dir, keys, schema), f"{out_dir}/result")
+    return spark.read.parquet(path).drop("batch_id")
 
 
 def _run(spark: SparkSession, aggregated: DataFrame, out_dir: str) -> None:
@@ -173,12 +189,12 @@ def stream_daily_online_orders(spark: SparkSession, base: str, out_dir: str | No
 
 
 def stream_customer_spend(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the order lines of ``base`` against its order table; returns per-customer amounts."""
+    """Stream the order lines of ``base`` and sum the order totals per customer."""
     out_dir = out_dir or scratch_dir(spark, "stream_customer_spend")
-    lines = table_stream(spark, base, "order_lines", ORDER_LINES)
-    _run(spark, customer_spend_totals(lines, read_table(spark, base, "order_headers")), out_dir)
-    totals = write_result(spark, out_dir, ["customer_id"], "customer_id bigint, amount decimal(38,2)")
-    return totals.select("customer_id", truncate_decimal("amount").alias("amount"))
+    _run(spark, order_spend_totals(table_stream(spark, base, "order_lines", ORDER_LINES)), out_dir)
+    totals = write_result(spark, out_dir, ["order_id"], "order_id bigint, amount decimal(38,2)")
+    spend = customer_spend_totals(totals, read_table(spark, base, "order_headers"))
+    return spend.select("customer_id", truncate_decimal("amount").alias("amount"))
 
 
 def stream_comment_counts(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:

@@ -16,13 +16,15 @@ from ledgerlake.sources import embedded_url, read_current, read_table
 from ledgerlake.streaming import (
     customer_spend_totals,
     daily_online_counts,
+    order_spend_totals,
     read_result,
     run_updates,
     table_stream,
+    write_result,
 )
 from ledgerlake.verify import compare, duckdb_rows
 
-RUN_TS = dt.datetime(2025, 12, 21, 20, 37, 35)
+RUN_TS = dt.datetime(2024, 3, 5, 6, 7, 8)
 
 
 def _clean_inputs(spark, with_lines=True):
@@ -63,7 +65,8 @@ def test_refresh_writes_tables_and_reports_and_reruns_cleanly(spark, out_dir):
     manifest = {r.item: r for r in refresh.refresh_and_report(spark, raw, tables, reports, RUN_TS).collect()}
     assert all(r.ok for r in manifest.values())
     assert manifest["spend_extremes"].rows == 3 and manifest["top_customers_per_segment"].rows == 3
-    assert sorted(os.listdir(reports)) == ["20251221_203735_spend_extremes", "20251221_203735_top_customers_per_segment"]
+    assert sorted(os.listdir(reports)) == ["20240305_060708_spend_extremes", "20240305_060708_top_customers_per_segment"]
+    assert manifest["order_lines"].rows == 4 and manifest["order_lines"].kind == "table"
     counts = {t: read_current(spark, os.path.join(tables, t)).count() for t in refresh.STORED_NAMES.values()}
     refresh.refresh_and_report(spark, raw, tables, reports, RUN_TS + dt.timedelta(days=1))
     again = {t: read_current(spark, os.path.join(tables, t)).count() for t in refresh.STORED_NAMES.values()}
@@ -74,22 +77,43 @@ def test_refresh_writes_tables_and_reports_and_reruns_cleanly(spark, out_dir):
         refresh.refresh_and_report(spark, raw, tables, reports, RUN_TS)
 
 
-def test_refresh_leaves_tables_untouched_when_a_check_fails(spark, out_dir):
+def test_refresh_sets_failing_rows_aside(spark, out_dir):
     raw = _clean_inputs(spark)
     tables, reports = os.path.join(out_dir, "tables"), os.path.join(out_dir, "reports")
-    refresh.refresh_and_report(spark, raw, tables, reports, RUN_TS)
-    before = read_current(spark, os.path.join(tables, "retail_orders")).count()
-    broken = dict(raw)
-    broken["order_headers"] = raw["order_headers"].unionByName(raw["order_headers"].limit(1))
-    manifest = {r.item: r for r in refresh.refresh_and_report(spark, broken, tables, reports, RUN_TS).collect()}
+    again, other = raw["order_headers"].limit(1), raw["order_headers"].where("order_id = 13").withColumn("customer_id", F.lit(1).cast("long"))
+    raw["order_headers"] = raw["order_headers"].unionByName(again).unionByName(other)  # an exact repeat, and a second order 13
+    raw["shoppers"] = raw["shoppers"].withColumn("address", F.when(F.col("customer_id") == 2, F.lit("x" * 129)).otherwise(F.col("address")))
+    manifest = {r.item: r for r in refresh.refresh_and_report(spark, raw, tables, reports, RUN_TS).collect()}
     assert manifest["order_headers:key"].rows == 2 and not manifest["order_headers:key"].ok
-    assert "spend_extremes" not in manifest
-    assert read_current(spark, os.path.join(tables, "retail_orders")).count() == before
-    assert len(os.listdir(os.path.join(tables, "retail_orders"))) == 1
+    assert manifest["shoppers:length"].rows == 1 and manifest["shoppers"].rows == 2
+    assert sorted(r.order_id for r in read_current(spark, f"{tables}/retail_orders").collect()) == [10, 11, 12]
+    aside = read_current(spark, f"{tables}/quarantine_order_headers").collect()
+    assert [(r.order_id, r.failed) for r in aside] == [(13, ["key"])] * 2
+
+
+def test_refresh_replaces_all_tables_or_none(spark, out_dir, monkeypatch):
+    raw = _clean_inputs(spark)
+    tables, reports = os.path.join(out_dir, "tables"), os.path.join(out_dir, "reports")
+    refresh.refresh_and_report(spark, raw, tables, reports, RUN_TS)
+    state = lambda: {t: read_current(spark, f"{tables}/{t}").count() for t in refresh.STORED_NAMES.values()}
+    before = state()
+    empty = raw | {"order_lines": raw["order_lines"].limit(0), "order_headers": raw["order_headers"].limit(2)}
+    manifest = {r.item: r for r in refresh.refresh_and_report(spark, empty, tables, reports, RUN_TS).collect()}
+    assert not manifest["order_lines"].ok and "spend_extremes" not in manifest
+    assert state() == before
+
+    def stop(*_):
+        raise RuntimeError("stopped between the writes and the commit")
+
+    monkeypatch.setattr(refresh, "publish", stop)
+    with pytest.raises(RuntimeError):
+        refresh.refresh_and_report(spark, raw | {"order_headers": raw["order_headers"].limit(2)}, tables, reports, RUN_TS)
+    assert state() == before
 
 
 def test_refresh_flags_an_empty_report(spark, out_dir):
-    raw = _clean_inputs(spark, with_lines=False)
+    raw = _clean_inputs(spark)
+    raw["order_lines"] = raw["order_lines"].withColumn("order_id", F.col("order_id") + 1000)  # lines of unknown orders
     tables, reports = os.path.join(out_dir, "tables"), os.path.join(out_dir, "reports")
     manifest = {r.item: r for r in refresh.refresh_and_report(spark, raw, tables, reports, RUN_TS).collect()}
     assert manifest["top_customers_per_segment"].rows == 0 and not manifest["top_customers_per_segment"].ok
@@ -141,8 +165,9 @@ def test_stream_customer_spend_restart(spark, odd_dir, out_dir):
     for parts in (["part0"], ["part1", "part2"]):
         _move_parts(staged, live, parts)
         stream = table_stream(spark, out_dir, "order_lines", ORDER_LINES, max_files_per_trigger=1)
-        run_updates(customer_spend_totals(stream, orders), state).awaitTermination()
-    result = read_result(spark, state, ["customer_id"], "customer_id bigint, amount decimal(38,2)")
+        run_updates(order_spend_totals(stream), state).awaitTermination()
+        totals = write_result(spark, state, ["order_id"], "order_id bigint, amount decimal(38,2)")
+    result = customer_spend_totals(totals, orders)
     assert not compare(result, reference_sql("stream_customer_spend"), odd_dir)
 
 
@@ -264,3 +289,35 @@ def test_replayed_batch_counts_once(spark, out_dir):
     result = {r.movie_id: r.comments for r in read_result(spark, out_dir, ["movie_id"], "movie_id string, comments bigint").collect()}
     assert result == {"m1": 5, "m2": 1}
     assert len(os.listdir(os.path.join(out_dir, "updates", "batch_id=0"))) == 2
+
+
+def test_interrupted_writes_are_never_read(spark, out_dir):
+    from ledgerlake.sources import write_version
+    from ledgerlake.streaming.running_totals import _write_batch
+
+    schema = "movie_id string, comments bigint"
+    whole, part = [("m1", 2), ("m2", 1)], [("m1", 2)]
+    _write_batch(out_dir)(spark.createDataFrame(whole, schema), 0)
+    # an attempt whose name sorts first, stopped before its record was written
+    spark.createDataFrame(part, schema).write.parquet(f"{out_dir}/updates/batch_id=0/attempt=0000")
+    spark.createDataFrame(part, schema).write.parquet(f"{out_dir}/updates/batch_id=1/attempt=0000")
+    read = lambda: sorted(tuple(r) for r in read_result(spark, out_dir, ["movie_id"], schema).collect())
+    assert read() == whole
+    write_result(spark, out_dir, ["movie_id"], schema)
+    _write_batch(out_dir)(spark.createDataFrame([("m2", 9)], schema), 1)
+    assert read() == [("m1", 2), ("m2", 9)]
+
+    table = f"{out_dir}/t"
+    write_version(spark.createDataFrame(whole, schema), table, "2024")
+    spark.createDataFrame(part, schema).write.parquet(f"{table}/version=9999")
+    assert read_current(spark, table).count() == 2
+    with pytest.raises(FileNotFoundError):
+        read_current(spark, f"{out_dir}/never_written")
+
+
+def test_an_unreadable_folder_of_records_is_an_error(spark, out_dir):
+    os.makedirs(f"{out_dir}/commits")
+    with open(f"{out_dir}/commits/part-0.parquet", "w") as file:
+        file.write("not a table")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        read_result(spark, out_dir, ["movie_id"], "movie_id string, comments bigint").collect()

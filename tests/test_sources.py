@@ -99,8 +99,8 @@ def test_read_documents_unwraps_object_ids(spark, out_dir):
 
 def test_export_report_names_and_round_trips(spark, out_dir):
     df = spark.createDataFrame([("Анна", Decimal("1.50"))], "first_name string, amount decimal(10,2)")
-    path = export_report(df, out_dir, "spend_extremes", dt.datetime(2025, 12, 21, 20, 37, 35))
-    assert path.endswith("/20251221_203735_spend_extremes")
+    path = export_report(df, out_dir, "spend_extremes", dt.datetime(2024, 3, 5, 6, 7, 8))
+    assert path.endswith("/20240305_060708_spend_extremes")
     back = spark.read.option("header", True).csv(path).collect()
     assert [tuple(r) for r in back] == [("Анна", "1.50")]
 
@@ -135,3 +135,50 @@ def test_versions_replace_a_table_without_deleting(spark, out_dir):
     assert sorted(os.listdir(table)) == ["version=20240101", "version=20240102"]
     with pytest.raises(Exception):
         write_version(spark.createDataFrame([(4,)], "x int"), table, "20240102")
+
+
+def test_a_fraction_never_becomes_a_whole_number(spark, out_dir):
+    from pyspark.sql import types as T
+
+    from ledgerlake.sources import append_csv, conform_schema
+
+    target = T.StructType([T.StructField("n", T.IntegerType())])
+    rows = spark.createDataFrame([("3.7",), ("3.0",), ("4",), ("n/a",)], "n string")
+    assert [r.n for r in conform_schema(rows, target).collect()] == [None, 3, 4, None]
+    with pytest.raises(Exception, match="not a whole number"):
+        conform_schema(rows, target, strict=True).collect()
+
+    table = f"loaded_{os.path.basename(out_dir).replace('-', '_')}"
+    spark.sql(f"CREATE TABLE {table} (n INT) USING parquet LOCATION '{out_dir}/table'")
+    for name, text in (("good", "n\n1\n2\n"), ("bad", "n\n5\n3.7\n")):
+        with open(f"{out_dir}/{name}.csv", "w") as file:
+            file.write(text)
+    append_csv(spark, f"{out_dir}/good.csv", table)
+    with pytest.raises(Exception, match="not a whole number"):
+        append_csv(spark, f"{out_dir}/bad.csv", table)
+    assert sorted(r.n for r in spark.table(table).collect()) == [1, 2]
+    spark.sql(f"DROP TABLE {table}")
+
+
+def test_wrapped_dates_arrive_as_times(spark, out_dir):
+    from pyspark.sql import types as T
+
+    lines = [
+        '{"_id": {"$oid": "a"}, "at": {"$date": "2012-03-13T04:05:06.000Z"}}',
+        '{"_id": "b", "at": {"$date": {"$numberLong": "1331611506000"}}}',
+        '{"_id": "c", "at": {"$date": 1331611506000}}',
+        '{"_id": "d", "at": "2012-03-13 04:05:06"}',
+        '{"_id": "e"}',
+    ]
+    with open(f"{out_dir}/docs.json", "w") as file:
+        file.write("\n".join(lines))
+    schema = T.StructType([T.StructField("_id", T.StringType()), T.StructField("at", T.TimestampType())])
+    found = {r[0]: r[1] for r in read_documents(spark, f"{out_dir}/docs.json", schema).selectExpr("_id", "CAST(at AS STRING)").collect()}
+    assert found == {i: "2012-03-13 04:05:06" for i in "abcd"} | {"e": None}
+
+
+def test_the_jdbc_driver_follows_the_url():
+    from ledgerlake.sources.jdbc import driver_for
+
+    assert driver_for("jdbc:postgresql://db/shop") is None
+    assert driver_for("jdbc:derby:memory:x;create=true") == "org.apache.derby.jdbc.EmbeddedDriver"
