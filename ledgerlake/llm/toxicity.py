@@ -98,8 +98,11 @@ def marginals(factors: list[np.ndarray], moves: np.ndarray) -> list[np.ndarray]:
 
 
 def _summary(chances: list[np.ndarray]) -> np.ndarray:
-    """What the document score sees: sum, largest value and density of the marginals, and length."""
-    rows = [(p.sum(), p.max(initial=0), len(p)) for p in chances]
+    """What the document score sees: sum, largest value and density of the marginals, and length.
+
+    Squares are summed, so that many words with next to no chance add nothing.
+    """
+    rows = [((p * p).sum(), p.max(initial=0), len(p)) for p in chances]
     total, most, count = np.array(rows, float).reshape(-1, 3).T
     dense = np.log1p(100 * total / np.maximum(count, 1))
     return np.column_stack([np.ones(len(rows)), np.log1p(total), most, dense, np.log1p(count) / 10])
