@@ -3,6 +3,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+from pathlib import Path
 
 import pytest
 
@@ -56,7 +57,7 @@ def test_round_trip(spark, table, out_dir):
         5: ("revisit", 3), 3: ("response", None), 9: ("revisit", 7), 7: ("response", None), 1: ("response", None),
         None: ("revisit", 3), 2: ("response", None),
     }
-    lines = gzip.decompress(b"".join(open(f, "rb").read() for f in sorted(__import__("glob").glob(f"{out_dir}/warc/*.gz"))))
+    lines = gzip.decompress(b"".join(path.read_bytes() for path in sorted(Path(f"{out_dir}/warc").glob("*.gz"))))
     assert lines.count(b"WARC/1.0\r\n") == 7 and b"WARC-Date: 2001-02-03T04:05:06Z\r\n" in lines
 
 
