@@ -14,7 +14,6 @@ from ledgerlake.functions.columns import (
     na_label,
     null_if_tokens,
     ratio_half_up,
-    round_half_up,
     split_and_index,
     truncate_decimal,
     truncated_mean,
@@ -34,7 +33,6 @@ __all__ = [
     "na_label",
     "null_if_tokens",
     "ratio_half_up",
-    "round_half_up",
     "split_and_index",
     "truncate_decimal",
     "truncated_mean",

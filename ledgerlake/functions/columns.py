@@ -83,11 +83,6 @@ def ratio_half_up(numerator: Column | str, denominator: Column | str, scale: int
     return F.when(d > 0, signed.cast("double") / F.lit(float(10 ** scale)))
 
 
-def round_half_up(c: Column | str, scale: int = 3) -> Column:
-    """Round half up at ``scale`` places (Spark's round is half up)."""
-    return F.round(_col(c), scale)
-
-
 def null_if_tokens(c: Column | str, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
     """Turn the exact missing-value markers of a text column into NULL."""
     x = _col(c)

@@ -9,24 +9,20 @@ from ledgerlake.operators.ranking import (
 )
 from ledgerlake.operators.relational import (
     above_group_average,
-    conditional_rate,
     encode_foreign_key,
     lookup_nested,
     pivot_table,
-    share_of_total,
 )
 from ledgerlake.operators.rows import (
     distinct_rows,
     except_distinct,
     keep_first_per_key,
     sort_key,
-    union_all,
 )
 
 __all__ = [
     "above_group_average",
     "assign_dense_ids",
-    "conditional_rate",
     "distinct_rows",
     "encode_foreign_key",
     "except_distinct",
@@ -35,9 +31,7 @@ __all__ = [
     "lookup_nested",
     "nth_per_group",
     "pivot_table",
-    "share_of_total",
     "sort_key",
     "top_k",
     "top_k_per_group",
-    "union_all",
 ]

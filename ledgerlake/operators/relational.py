@@ -22,21 +22,6 @@ def above_group_average(df: DataFrame, group: Sequence[str], value: str) -> Data
     )
 
 
-def share_of_total(df: DataFrame, value: str, out_col: str = "share", scale: float = 100.0) -> DataFrame:
-    """Add ``scale * value / sum(value)`` over the whole frame.
-
-    The total is a scalar subquery: computed once and handed to every task
-    as a constant, with no join.  NULL when the total is zero.
-    """
-    total = df.agg(F.sum(value)).scalar()
-    return df.withColumn(out_col, F.try_divide(F.col(value) * F.lit(scale), total))
-
-
-def conditional_rate(condition: Column, scale: float = 100.0) -> Column:
-    """Aggregate: percentage of rows in the group meeting ``condition``."""
-    return F.count_if(condition) * F.lit(scale) / F.count(F.lit(1))
-
-
 def pivot_table(
     df: DataFrame,
     rows: Sequence[str],

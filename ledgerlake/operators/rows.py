@@ -54,8 +54,3 @@ def keep_first_per_key(
 def except_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
     """Distinct rows of ``a`` not in ``b``; NULL equals NULL."""
     return a.subtract(b)
-
-
-def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Concatenate by column name, keeping duplicates."""
-    return a.unionByName(b)

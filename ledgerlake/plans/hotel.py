@@ -222,15 +222,6 @@ def observed_calendar(bookings: DataFrame) -> DataFrame:
     )
 
 
-def calendar_spine(spark: SparkSession, start: str, end: str, fmt: str = "yyyy-dd-MM") -> DataFrame:
-    """Every day of an inclusive range as text in ``fmt``."""
-    return spark.range(1).select(
-        F.date_format(
-            F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))), fmt
-        ).alias("calendar_dt")
-    )
-
-
 # --------------------------------------------------------------------------
 # Entry points over a folder of raw tables
 # --------------------------------------------------------------------------

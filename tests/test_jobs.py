@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-import duckdb
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F

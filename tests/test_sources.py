@@ -182,3 +182,14 @@ def test_the_jdbc_driver_follows_the_url():
 
     assert driver_for("jdbc:postgresql://db/shop") is None
     assert driver_for("jdbc:derby:memory:x;create=true") == "org.apache.derby.jdbc.EmbeddedDriver"
+
+
+def test_a_query_result_becomes_a_table_once(spark, out_dir):
+    from ledgerlake.sources import create_table_as, drop_tables, scan_table
+
+    name = f"stored_{os.path.basename(out_dir).replace('-', '_')}"
+    create_table_as(spark.range(3), name, location=f"{out_dir}/stored")
+    assert scan_table(spark, name).count() == 3
+    with pytest.raises(Exception, match="(?i)exists"):
+        create_table_as(spark.range(4), name)
+    drop_tables(spark, [name])
