@@ -194,6 +194,14 @@ def _chances(texts: pa.Array, model: ToxicityModel, factor: _Factors) -> list[np
     return marginals(factors, model.moves)
 
 
+def _parts(batches: Iterator[pa.RecordBatch], most: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of about ``most`` bytes, which bounds a task's memory."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * most // max(batch.nbytes, most))
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def _score(chances: list[np.ndarray], model: ToxicityModel) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(_summary(chances) @ model.document, -30, 30)))
 
@@ -202,7 +210,7 @@ def _scorer(model: ToxicityModel | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factor = _Factors(model) if model else None
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("probability", pa.float64())]))
-        for batch in batches:
+        for batch in _parts(batches):
             scores, spans = np.zeros(batch.num_rows), [[]] * batch.num_rows
             if model:
                 texts = batch.column(1)
@@ -260,7 +268,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel | None, threshold: float =
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factor = _Factors(model)
-        for batch in batches:
+        for batch in _parts(batches):
             yield batch.filter(pa.array(_score(_chances(batch.column(place), model, factor), model) < threshold))
 
     return docs.mapInArrow(keep, docs.schema)
