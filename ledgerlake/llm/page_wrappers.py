@@ -132,7 +132,7 @@ def _core(item):
     return item[1] if isinstance(item, tuple) else item
 
 
-#: Pages with more parts than this after folding are too irregular to learn from.
+#: Pages with more parts than this after folding are too irregular to align; their texts count all the same.
 _PARTS = 400
 
 
@@ -195,13 +195,12 @@ def infer_wrapper(pages: list[str]) -> dict:
             if text := " ".join(text.split()):
                 found.setdefault(_block(path), set()).add(text)
                 order.append(path)
-        folded = _fold(order)
-        if len(folded) > _PARTS:
-            continue
-        shape = align(shape, folded) if shape else folded
         paths.update(order)
         for path, values in found.items():
             texts.setdefault(path, []).append(values)
+        folded = _fold(order)
+        if len(folded) <= _PARTS:
+            shape = align(shape, folded) if shape else folded
     marked = any(_in_article(path) and not _aside(path) for path in paths)
     shared = {path for path, values in texts.items() if len(values) == len(distinct) >= 3 and all(v == values[0] for v in values)}
     kept = {path: not _aside(path) and (_in_article(path) if marked else _block(path) not in shared) for path in paths}

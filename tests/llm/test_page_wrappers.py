@@ -35,6 +35,15 @@ def test_template_text_is_dropped_and_inline_tags_join(table):
     assert all(r.n_chars == len(r.text) for r in found)
 
 
+def test_long_irregular_pages_count_like_others():
+    """Made-up pages with too many different parts to align, alone and among short ones."""
+    parts = "".join(f"<{'ul><li' if i % 2 else 'div'} class='{chr(97 + i % 26)}{chr(97 + i // 26)}'>Part {i}</{'li></ul' if i % 2 else 'div'}>" for i in range(600))
+    long = page("Long", ["Body"], parts)
+    assert main_text(PAGES[1], infer_wrapper([*PAGES, long])) == "Title 1 Text number 1 & more Second block"
+    marked = [f"<body><div>Notice {i}</div>{parts}<article>Story {i}</article></body>" for i in range(3)]
+    assert main_text(marked[0], infer_wrapper(marked)) == "Story 0"
+
+
 def test_marked_articles_win_over_everything_else():
     html = (
         "<body><header>Site</header><div>Notice</div><article><header><h1>Head</h1></header><p><b>bold<br><p>open"
