@@ -18,6 +18,7 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -59,6 +60,8 @@ _ASIDE_NAMES = re.compile(
     r"|site-header|page-header|related|recommend\w*|widget|toolbar|pagination|search|login|complementary|contentinfo)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+#: Words that tell of reader comments, which are often longer than the page's own text.
+_COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|replies|disqus)(?=$|[\s_-])", re.IGNORECASE)
 _ARTICLE = ("article", "main")
 
 
@@ -181,30 +184,42 @@ def _block(path: str) -> str:
 def infer_wrapper(pages: list[str]) -> dict:
     """The wrapper of pages of one host: its ``shape`` and, by path, whether a slot is ``kept``.
 
+    ``opened`` are the elements that hold most of what differs between the
+    pages, though their names tell of something else.
+
     A text is template only if at least three pages with different texts share
     it and it lies outside their articles.
     """
     shape: list = []
     paths: set[str] = set()
+    articles: frozenset[str] = frozenset()
+    pages_with: Counter = Counter()
     texts: dict[str, list[set]] = {}
     distinct = sorted(set(filter(None, pages)))
     for page in distinct:
         found: dict[str, set] = {}
         order = []
-        for path, text, _ in pieces(page):
+        parts = list(pieces(page))
+        articles |= _opened_articles(_lengths(parts))
+        for path, text, _ in parts:
             if text := " ".join(text.split()):
                 found.setdefault(_block(path), set()).add(text)
                 order.append(path)
         paths.update(order)
         for path, values in found.items():
             texts.setdefault(path, []).append(values)
+            pages_with.update((path, text) for text in values)
         folded = _fold(order)
         if len(folded) <= _PARTS:
             shape = align(shape, folded) if shape else folded
-    marked = any(_in_article(path) and not _aside(path) for path in paths)
+    own = Counter()
+    for (path, text), count in pages_with.items():
+        own[path] += len(text) if count == 1 else 0
+    opened = _opened(own, most=len(distinct) >= 3)
+    marked = any(_in_article(path) and not _aside(path, opened | articles) for path in paths)
     shared = {path for path, values in texts.items() if len(values) == len(distinct) >= 3 and all(v == values[0] for v in values)}
-    kept = {path: not _aside(path) and (_in_article(path) if marked else _block(path) not in shared) for path in paths}
-    return {"shape": _written(shape), "kept": kept, "marked": marked}
+    kept = {path: not _aside(path, opened) and (_in_article(path) if marked else _block(path) not in shared) for path in paths}
+    return {"shape": _written(shape), "kept": kept, "marked": marked, "opened": sorted(opened)}
 
 
 def _written(shape: list) -> str:
@@ -217,28 +232,74 @@ def _in_article(path: str) -> bool:
 
 
 @lru_cache(maxsize=100_000)
-def _aside(path: str) -> bool:
-    """Whether a path leads to something beside the page's own text."""
+def _aside(path: str, opened: frozenset[str] = frozenset()) -> str:
+    """The outermost element that sets a path beside the page's own text; empty if none does.
+
+    Elements in ``opened`` do not, whatever their names say.
+    """
     inside = False
-    for element in path.split("/"):
+    elements = path.split("/")
+    for at, element in enumerate(elements, 1):
         name, _, named = element.partition(".")
-        if name in _ASIDE or named and name not in ("html", "body") and _ASIDE_NAMES.search(named):
-            return True
-        if name == "header" and not inside:
-            return True
+        told = named and name not in ("html", "body") and _ASIDE_NAMES.search(named)
+        if name in _ASIDE or told or name == "header" and not inside:
+            found = "/".join(elements[:at])
+            if found not in opened:
+                return found
         inside = inside or name in _ARTICLE
-    return False
+    return ""
+
+
+def _opened(lengths: dict[str, int], most: bool) -> frozenset[str]:
+    """Forms and elements with telling names that hold the page's own text all the same.
+
+    ``lengths`` has the characters of such text by path.  An element is opened
+    if nothing is left outside or, with ``most``, less than it holds; one that
+    is named after comments only if nothing is left and no other can be opened.
+    """
+    opened: frozenset[str] = frozenset()
+    while True:
+        held = Counter()
+        for path, length in lengths.items():
+            held[_aside(path, opened)] += length
+        outside = held.pop("", 0)
+        ranked = []
+        for element, length in held.items():
+            name, _, named = element.rpartition("/")[2].partition(".")
+            comments = bool(_COMMENTS.search(named))
+            if (name == "form" or name not in _ASIDE and name != "header") and length > (outside if most and not comments else 0):
+                if not outside or most and not comments:
+                    ranked.append((not comments, length, element))
+        if not ranked:
+            return opened
+        opened |= {max(ranked)[2]}
+
+
+def _opened_articles(lengths: dict[str, int]) -> frozenset[str]:
+    """What must be opened for a page's articles to be read, if all of them seem to stand aside."""
+    return _opened({path: length for path, length in lengths.items() if _in_article(path)}, most=False)
+
+
+def _lengths(parts: list[tuple[str, str, bool]]) -> dict[str, int]:
+    lengths = Counter()
+    for path, text, _ in parts:
+        lengths[path] += len(text.strip())
+    return lengths
 
 
 def main_text(page: str, wrapper: dict | None) -> str:
     """The page's own text: blocks in page order, white space as single spaces."""
     kept = wrapper["kept"] if wrapper else {}
     marked = bool(wrapper and wrapper["marked"] and re.search(r"<(?:article|main)\b", page, re.IGNORECASE))
+    parts = list(pieces(page))
+    known = frozenset(wrapper["opened"]) if wrapper else frozenset()
+    articles = _opened_articles(_lengths(parts)) if marked else frozenset()
+    opened = known | articles
     found = []
-    for path, text, apart in pieces(page):
-        keep = kept.get(path) if marked or not (wrapper and wrapper["marked"]) else None
+    for path, text, apart in parts:
+        keep = kept.get(path) if not articles and (marked or not (wrapper and wrapper["marked"])) else None
         if keep is None:
-            keep = not _aside(path) and (_in_article(path) or not marked)
+            keep = not _aside(path, opened) and (_in_article(path) or not marked)
         if apart:
             found.append(" ")
         if keep:

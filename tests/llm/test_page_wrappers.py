@@ -35,6 +35,21 @@ def test_template_text_is_dropped_and_inline_tags_join(table):
     assert all(r.n_chars == len(r.text) for r in found)
 
 
+def test_names_of_elements_around_the_article_do_not_hide_it():
+    """Made-up pages whose article stands in, or is, an element with a name that usually tells of something else."""
+    side = "<div class='sidebar'>Links and more links</div><div id='comments'><article class='comment'>A long answer to it</article></div>"
+    for start, end in (
+        ("<div class='content-sidebar-wrap'><article>", "</article>" + side + "</div>"),
+        ("<div class='layout has-sidebar'><main>", "</main>" + side + "</div>"),
+        ("<article class='post category-social'>", "</article>" + side),
+        ("<form id='aspnetForm'><article>", "</article>" + side + "</form>"),
+        ("<form id='aspnetForm'><div class='story'>", "</div>" + side.replace("article", "p") + "</form>"),
+    ):
+        pages = [f"<body><nav>Home</nav>{start}<p>Story {i}</p>{end}</body>" for i in range(4)]
+        for learned in (pages, pages[:1]):
+            assert main_text(pages[0], infer_wrapper(learned)) == "Story 0", start
+
+
 def test_long_irregular_pages_count_like_others():
     """Made-up pages with too many different parts to align, alone and among short ones."""
     parts = "".join(f"<{'ul><li' if i % 2 else 'div'} class='{chr(97 + i % 26)}{chr(97 + i // 26)}'>Part {i}</{'li></ul' if i % 2 else 'div'}>" for i in range(600))
