@@ -32,7 +32,7 @@ _TOKEN = re.compile(r"[^\W\d_]+")
 _STARTS = (4, 5, 6, 7)
 #: Standard errors by which a feature must be more frequent in toxic documents.
 _SURE = 6.0
-#: Words that a text may have for the field to learn from it; the document score learns from all.
+#: Words of each text that the field learns from; the document score learns from all.
 _LONG = 1000
 #: The largest number of word scores a task remembers.
 _REMEMBERED = 400_000
@@ -118,6 +118,15 @@ def _fit_document(x: np.ndarray, y: np.ndarray, ridge: float = 0.05) -> np.ndarr
     return w
 
 
+def _stretch(ids: np.ndarray, marked: np.ndarray) -> np.ndarray:
+    """The words of a text or, of a long one, the stretch with the most marked words."""
+    if len(ids) <= _LONG:
+        return ids
+    starts = np.arange(0, len(ids), _LONG)
+    first = starts[np.add.reduceat(marked[ids].astype(int), starts).argmax()]
+    return ids[first : first + _LONG]
+
+
 def fit(texts: list[str], toxic: np.ndarray, steps: int = 40) -> ToxicityModel | None:
     """The model of labelled ``texts``; None unless both labels occur."""
     texts, places = np.unique(np.array(texts, object), return_index=True) if texts else ([], np.zeros(0, int))
@@ -145,9 +154,8 @@ def fit(texts: list[str], toxic: np.ndarray, steps: int = 40) -> ToxicityModel |
     index = {name: i for i, name in enumerate(names)}
     pairs = np.array([(i, index[f]) for i, word in enumerate(known) for f in features(word) if f in index], int).reshape(-1, 2)
 
-    short = [i for i, ids in enumerate(everything) if len(ids) <= _LONG] or [0]
-    tokens = [everything[i] for i in short]
-    truth = [marked[t] & toxic[i] for t, i in zip(tokens, short)]
+    tokens = [_stretch(ids, marked) for ids in everything]
+    truth = [marked[t] & is_toxic for t, is_toxic in zip(tokens, toxic)]
     flat, states = np.concatenate(tokens), np.concatenate(truth)
     follow = [np.stack([s[:-1], s[1:]]).astype(int) for s in truth if len(s) > 1]
     moves = np.ones((2, 2))

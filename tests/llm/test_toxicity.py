@@ -59,6 +59,19 @@ def test_new_documents_are_scored_right_and_insults_found(table, model):
     assert {r.doc_id for r in kept.collect()} == {i for i in found if found[i].score < 0.7}
 
 
+def test_long_labelled_texts_are_learned_from(table):
+    """Made-up documents of over 1,000 words each; the insults stand near the end."""
+    draw = random.Random(4)
+    toxic = np.arange(120) % 3 == 1
+    texts = []
+    for i, bad in enumerate(toxic):
+        words = ["".join(draw.choices("abcdefghilmnorst", k=draw.randint(2, 4))) for _ in range(1300)]
+        texts.append(" ".join(["b" if i else "a", *words, *["blorg", "snarp"] * int(bad), "end"]))
+    docs = table([(1, "you are a blorg snarp to me"), (2, "you are a friend")], "doc_id long, text string")
+    found = {r.doc_id: len(r.spans) for r in score_toxicity(docs, fit(texts, toxic)).collect()}
+    assert found == {1: 2, 2: 0}
+
+
 def test_odd_texts_and_missing_labels(table, model):
     rows = [(1, None), (2, ""), (3, "123 !"), (None, "blorg snarp vexuloa grimpak"), (5, "word " * 50_000)]
     docs = table(rows, "doc_id long, text string")
