@@ -10,7 +10,7 @@ A logarithm turns the first line into a term for the pair b c and a term for the
 pair a b.  So each pair of words, with all words seen before it, can be handled
 by itself: texts send their pairs to shards, a shard counts the pairs of the
 texts to learn from, builds the trie of its part of the model, looks up all its
-pairs, and returns one sum per text.  No task needs the whole model.
+pairs, and answers with one sum per text.  No task needs the whole model.
 
 Frequent words, of which there can be no more than ``frequent``, are known to
 every task.  Pairs after a frequent word are spread over shards; pairs after any
@@ -25,10 +25,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.mixing import word_count
 from ledgerlake.llm.ngram_trie import NgramTrie, quantised
 from ledgerlake.llm.tables import read_corpus, stored
 
@@ -41,7 +41,7 @@ _SIGN = np.int64(-(1 << 63))
 _END = np.int64(xxhash.xxh64_intdigest(b"\n") >> 1) | _SIGN
 #: In place of a word: no word before, and an entry for a single word.
 _NONE, _ALONE = np.int64((1 << 62) + 1), np.int64((1 << 62) + 2)
-_SUMS = "x long, y long, tokens long, known long, base double, score double"
+_SCORES = "row long, id long, learned boolean, tokens long, known long, base double, score double"
 
 
 def _pieces(batch: pa.RecordBatch) -> Iterator[tuple[list[int], list[bytes], bool, bool]]:
@@ -95,12 +95,15 @@ def _words(texts: list[bytes], unfinished: bool) -> tuple[np.ndarray, np.ndarray
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words of the texts to learn from, and under the code ``_NONE`` the tokens of the others."""
     for batch in batches:
-        for _, texts, _, unfinished in _pieces(batch):
-            _, word, codes = _words(texts, unfinished)
-            counts = np.bincount(word, minlength=len(codes))
+        learn = batch.column("learn").to_numpy(zero_copy_only=False)
+        for rows, texts, _, unfinished in _pieces(batch):
+            text, word, codes = _words(texts, unfinished)
+            taught = learn[rows][text]
+            counts = np.append(np.bincount(word[taught], minlength=len(codes)), (~taught).sum())
             seen = counts > 0
-            yield pa.record_batch([pa.array(codes[seen]), pa.array(counts[seen])], names=["code", "n"])
+            yield pa.record_batch([pa.array(np.append(codes, _NONE)[seen]), pa.array(counts[seen])], names=["code", "n"])
 
 
 class Frequent:
@@ -130,105 +133,122 @@ def _shard(before: np.ndarray, word: np.ndarray, shards: int) -> np.ndarray:
 
 
 def _send(frequent, shards: int):
-    """A function that turns texts into their pairs for each shard."""
+    """A function that turns texts into packets of their pairs for each shard."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: Frequent = frequent.value
+        block = row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            keys = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("x", "y", "learn")]
+            ids, learn = batch.column("id"), batch.column("learn").to_numpy(zero_copy_only=False)
             last = (_NONE, _END)
             for rows, texts, goes_on, unfinished in _pieces(batch):
                 text, word, codes = _words(texts, unfinished)
-                codes = known.numbered(codes)
-                end = codes[-1]
                 if not len(word):
                     continue
-                word = codes[word]
+                codes = known.numbered(codes)
+                end = codes[-1]
+                order = np.argsort(codes)
+                codes, word = codes[order], np.argsort(order)[word]
                 first = np.append(True, text[1:] != text[:-1])
-                before = np.where(first, end, np.append(end, word[:-1]))
-                second = np.append(False, first[:-1])
-                earlier = np.where(first, _NONE, np.where(second, end, np.append([end, end], word[:-2])[: len(word)]))
-                if goes_on:
-                    before[0], earlier[0] = last[1], last[0]
-                    earlier[1:2] = last[1]
-                last = (before[-1], word[-1])
-                rare = word < 0
-                alone = np.full(rare.sum(), _ALONE)
-                columns = [
-                    np.concatenate(c) for c in ((before, alone), (word, word[rare]), (earlier, alone), (text, text[rare]))
-                ]
-                yield from _packets(columns, [k[rows] for k in keys], shards)
+                first[0] = not goes_on
+                # places of words before, among the codes and these others
+                others = np.array([end, _NONE, _ALONE, *last])
+                the_end, none, alone, second_last, just_before = range(len(codes), len(codes) + 5)
+                before = np.where(first, the_end, np.append(just_before, word[:-1]))
+                earlier = np.where(first, none, np.append(second_last, before[:-1]))
+                names = np.concatenate([codes, others])
+                last = (names[before[-1]], codes[word[-1]])
+
+                usual = codes >= 0
+                rare = np.flatnonzero(~usual[word])
+                # frequent words need no shard for this: their counts are known here
+                logs = np.zeros(len(codes))
+                logs[usual] = np.log10(known.counts[codes[usual]] + 1)
+                about = pa.record_batch(
+                    {
+                        "row": np.array(rows) + row,
+                        "id": ids.take(pa.array(rows)),
+                        "learned": learn[rows],
+                        "tokens": np.bincount(text, minlength=len(rows)),
+                        "known": np.bincount(text[usual[word]], minlength=len(rows)),
+                        "base": np.bincount(text, logs[word], len(rows)),
+                    }
+                )
+                single = np.full(len(rare), alone)
+                columns = [np.concatenate(c) for c in ((before, single), (word, word[rare]), (earlier, single), (text, text[rare]))]
+                yield _packets(block, columns, names, learn[rows], about, shards)
+                block += 1
+            row += batch.num_rows
 
     return run
 
 
-def _packets(columns: list[np.ndarray], keys: list[np.ndarray], shards: int) -> Iterator[pa.RecordBatch]:
-    """One compressed packet of distinct (before, word, earlier, text) with counts per shard."""
-    order = np.lexsort([columns[3], columns[2], columns[1], columns[0]])
-    columns = [c[order] for c in columns]
-    new = np.append(True, np.any([c[1:] != c[:-1] for c in columns], axis=0))
-    times = np.diff(np.append(np.flatnonzero(new), len(new)))
-    columns = [c[new] for c in columns]
+def _packets(block: int, columns: list[np.ndarray], names: np.ndarray, learn: np.ndarray, about: pa.RecordBatch, shards: int) -> pa.RecordBatch:
+    """A packet per shard of the distinct (before, word, earlier, text), which stand in order of text, with their counts."""
+    before, word, earlier, text = columns
+    key = (before * len(names) + word) * len(names) + earlier  # at most 2**21 names in a block, since texts are cut
+    order = np.argsort(key, kind="stable")
+    key, text = key[order], text[order]
+    new = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (text[1:] != text[:-1])))
+    times = np.diff(np.append(new, len(key))).astype(np.int32)
+    order, text = order[new], text[new]
+    columns = [names[c[order]] for c in (before, word, earlier)]
     shard = _shard(columns[0], columns[1], shards)
     order = np.argsort(shard, kind="stable")
     bounds = np.searchsorted(shard[order], np.arange(shards + 1))
-    columns, times = [c[order] for c in columns], times[order].astype(np.int32)
-    found, packets = [], []
-    for number in np.flatnonzero(np.diff(bounds)).tolist():
-        part = slice(bounds[number], bounds[number + 1])
-        texts, place = np.unique(columns[3][part], return_inverse=True)
-        found.append(number)
-        packets.append(_packed([*(c[part] for c in columns[:3]), place.astype(np.int32), times[part]], [k[texts] for k in keys]))
-    yield pa.record_batch([pa.array(found, pa.int32()), pa.array(packets, pa.binary())], names=["shard", "packet"])
+    columns = [c[order] for c in (*columns, (text * 2 + learn[text]).astype(np.int32), times)]
+    found = np.flatnonzero(np.diff(bounds))
+    packets = [_packed([c[bounds[n] : bounds[n + 1]] for c in columns]) for n in found.tolist()]
+    texts = [_written(about)] + [None] * (len(found) - 1)  # goes along with the first
+    blocks = np.full(len(found), block)
+    return pa.record_batch([pa.array(found.astype(np.int32)), pa.array(blocks), pa.array(packets, pa.binary()), pa.array(texts, pa.binary())], names=["shard", "block", "packet", "texts"])
 
 
-def _packed(events: list[np.ndarray], texts: list[np.ndarray]) -> bytes:
+def _written(batch: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
-    for columns in (events, texts):
-        batch = pa.record_batch([pa.array(c) for c in columns], names=[str(i) for i in range(len(columns))])
-        with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-            writer.write_batch(batch)
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
 
-def _unpacked(packets: list[bytes]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """All events and texts of a shard; an event's text is its place among the texts."""
-    events, texts, offset = [], [], 0
-    for packet in packets:
-        source = pa.BufferReader(packet)
-        part, about = ([c.to_numpy() for c in pa.ipc.open_stream(source).read_all().combine_chunks().columns] for _ in range(2))
-        part[3] = part[3] + offset
-        offset += len(about[0])
-        events.append(part)
-        texts.append(about)
-    return [np.concatenate(c) for c in zip(*events)], [np.concatenate(c) for c in zip(*texts)]
+def _packed(columns: list[np.ndarray]) -> bytes:
+    return _written(pa.record_batch([pa.array(c) for c in columns], names=[str(i) for i in range(len(columns))]))
+
 
+def _unpacked(packets: list[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The columns of all packets, and for each row the number of its packet."""
+    parts = [pa.ipc.open_stream(pa.BufferReader(p)).read_all().combine_chunks() for p in packets]
+    columns = [np.concatenate([p.column(i).to_numpy() for p in parts]) for i in range(parts[0].num_columns)]
+    return columns, np.repeat(np.arange(len(parts)), [p.num_rows for p in parts])
 
-def build_trie(before: np.ndarray, word: np.ndarray, earlier: np.ndarray, times: np.ndarray, words: np.ndarray, known: Frequent) -> bytes:
-    """The trie of one shard from the counted triples of the texts to learn from; ``words`` are all its codes, rising.
 
-    Level 0 holds first words with the weight left to shorter contexts, level 1
-    pairs with P(c | b) and their weight as a context, level 2 triples.
+def build_trie(words: np.ndarray, pairs: np.ndarray, pair_counts: np.ndarray, triples: np.ndarray, triple_counts: np.ndarray, known: Frequent) -> NgramTrie:
+    """The trie of one shard; ``words`` are its codes, rising.
+
+    Pairs (b c) are numbers b * words + c and triples (a b c) numbers pair * words +
+    a, of places in ``words`` and ``pairs``.  Those not counted stay out.  Level 0
+    holds first words with the weight left to single words, level 1 pairs with
+    P(c | b) and their divisor as a context, level 2 triples.
     """
     size = len(words)
-    first, second = np.searchsorted(words, before), np.searchsorted(words, word)
-    starts, start = np.unique(first, return_inverse=True)
+    learnt = np.flatnonzero((pair_counts > 0) & (words[pairs // size] != _ALONE))
+    place = np.full(len(pairs), -1)
+    place[learnt] = np.arange(len(learnt))
+    seen = pair_counts[learnt]
+    starts, start = np.unique(pairs[learnt] // size, return_inverse=True)
+    count = np.bincount(start, seen, len(starts))
     usual = words[starts] >= 0
-    count = np.bincount(start, times, len(starts))
     count[usual] = known.counts[words[starts][usual]]
-    pairs, pair = np.unique(start * size + second, return_inverse=True)
-    seen = np.bincount(pair, times, len(pairs))
-    context = count[pairs // size]
-    chance = (seen + PAIR * _chance(words[pairs % size], known)) / (context + PAIR)
-    whole = np.flatnonzero(earlier != _NONE)
-    triples, triple = np.unique(pair[whole] * size + np.searchsorted(words, earlier[whole]), return_inverse=True)
-    together = np.bincount(triple, times[whole], len(triples)) + TRIPLE * chance[triples // size]
+    word = pairs[learnt] % size
+    chance = (seen + PAIR * _chance(words[word], known)) / (count[start] + PAIR)
+    whole = np.flatnonzero((triple_counts > 0) & (place[triples // size] >= 0) & (words[triples % size] != _NONE))
+    pair = place[triples[whole] // size]
     levels = [
         (starts, [quantised(np.log10(PAIR / (count + PAIR)))]),
-        (pairs, [quantised(np.log10(chance)), quantised(np.log10(seen + TRIPLE), up=True)]),
-        (triples, [quantised(np.log10(together))]),
+        (start * size + word, [quantised(np.log10(chance)), quantised(np.log10(seen + TRIPLE), up=True)]),
+        (pair * size + triples[whole] % size, [quantised(np.log10(triple_counts[whole] + TRIPLE * chance[pair]))]),
     ]
-    return NgramTrie.pack(size, levels)
+    return NgramTrie(NgramTrie.pack(size, levels))
 
 
 def _chance(word: np.ndarray, known: Frequent) -> np.ndarray:
@@ -236,48 +256,67 @@ def _chance(word: np.ndarray, known: Frequent) -> np.ndarray:
     return known.chance[np.where(word >= 0, word, len(known.counts))]
 
 
-def look_up(trie: NgramTrie, words: np.ndarray, triples: list[np.ndarray], chance: np.ndarray, end: int) -> np.ndarray:
-    """Each (before, word, earlier)'s term of the score: P(c | a b) without its divisor, and the divisor of the next word."""
-    before, word, earlier = (np.searchsorted(words, c) for c in triples)
+def look_up(trie: NgramTrie, words: np.ndarray, before: np.ndarray, word: np.ndarray, earlier: np.ndarray, known: Frequent) -> np.ndarray:
+    """Each triple's term of the score: P(c | a b) without its divisor, and the divisor of the next word."""
+    chance = _chance(words[word], known)
     start = trie.successors(0, np.zeros(len(word), np.int64), before)
     pair = trie.successors(1, start, word)
     triple = trie.successors(2, pair, earlier)
     single = trie.value(1, 0, pair, np.log10(chance) + trie.value(0, 0, start, 0.0))
     whole = trie.value(2, 0, triple, single + np.log10(TRIPLE))
-    return np.where(triples[2] == _NONE, single, whole) - np.where(triples[1] == end, 0.0, trie.value(1, 1, pair, np.log10(TRIPLE)))
+    end = known.numbered(np.array([_END]))[0]
+    return np.where(words[earlier] == _NONE, single, whole) - np.where(words[word] == end, 0.0, trie.value(1, 1, pair, np.log10(TRIPLE)))
 
 
 def _score(frequent):
-    """A function that learns and applies one shard's part of the model; it returns sums per text."""
+    """A function that learns and applies one shard's part of the model; it answers each packet with sums per text."""
 
     def run(table: pa.Table) -> pa.Table:
         known: Frequent = frequent.value
-        (before, word, earlier, text, times), (x, y, learn) = _unpacked(table.column("packet").to_pylist())
-        words = np.unique(np.concatenate([before, word, earlier]))
-        alone = before == _ALONE
-        taught = learn[text]
-
-        # single words: exact counts of those that are not frequent
-        base, seen = np.zeros(len(word)), np.zeros(len(word), bool)
-        codes, place = np.unique(word[alone], return_inverse=True)
-        counts = np.bincount(place, times[alone] * taught[alone], len(codes))[place]
-        base[alone], seen[alone] = np.log10(counts + 1), counts > 0
-        usual = ~alone & (word >= 0)
-        base[usual], seen[usual] = np.log10(known.counts[word[usual]] + 1), True
-
-        some = np.flatnonzero(~alone)
-        use = some[taught[some]]
-        trie = NgramTrie(build_trie(before[use], word[use], earlier[use], times[use], words, known))
-        score = np.zeros(len(word))
-        end = known.numbered(np.array([_END]))[0]
-        score[some] = look_up(trie, words, [before[some], word[some], earlier[some]], _chance(word[some], known), end)
-        weigh = lambda values: np.bincount(text, values * times, len(x))
-        columns = [x, y, weigh(~alone).astype(np.int64), weigh(seen).astype(np.int64), weigh(base), weigh(score)]
-        return pa.table(columns, names=[c.split()[0] for c in _SUMS.split(", ")])
+        (before, word, earlier, text, times), packet = _unpacked(table.column("packet").to_pylist())
+        count, taught = len(word), times * (text & 1)
+        words, place = np.unique(np.concatenate([before, word, earlier]), return_inverse=True)
+        size = len(words)
+        pairs, pair = np.unique(place[:count] * size + place[count : 2 * count], return_inverse=True)
+        triples, triple = np.unique(pair * size + place[2 * count :], return_inverse=True)
+        pair_counts = np.bincount(pair, taught, len(pairs))
+        trie = build_trie(words, pairs, pair_counts, triples, np.bincount(triple, taught, len(triples)), known)
+        of = triples // size
+        score = look_up(trie, words, pairs[of] // size, pairs[of] % size, triples % size, known)
+        # entries of single words have exact counts instead
+        alone = words[pairs[of] // size] == _ALONE
+        base = np.where(alone, np.log10(pair_counts[of] + 1), 0.0)
+        seen = alone & (pair_counts[of] > 0)
+        score[alone] = 0
+
+        touched, slot = np.unique(packet.astype(np.int64) << 32 | text >> 1, return_inverse=True)
+        sums = [np.bincount(slot, v[triple] * times, len(touched)).astype(np.float32) for v in (seen, base, score)]
+        bounds = np.searchsorted(touched >> 32, np.arange(table.num_rows + 1))
+        answers = [
+            _packed([(touched[a:b] & 0xFFFFFFFF).astype(np.int32), *(v[a:b] for v in sums)]) for a, b in zip(bounds[:-1], bounds[1:])
+        ]
+        return pa.table([table.column("block"), pa.array(answers, pa.binary()), table.column("texts")], names=["block", "answer", "texts"])
 
     return run
 
 
+def _add_up(table: pa.Table) -> pa.Table:
+    """The texts of one block with the sums of all shards' answers."""
+    (about,) = (t for t in table.column("texts").to_pylist() if t is not None)
+    texts = pa.ipc.open_stream(pa.BufferReader(about)).read_all()
+    (place, *sums), _ = _unpacked(table.column("answer").to_pylist())
+    known, base, score = (np.bincount(place, v, texts.num_rows) for v in sums)
+    return pa.table(
+        [
+            *(texts.column(c) for c in ("row", "id", "learned", "tokens")),
+            pa.array(texts.column("known").to_numpy() + known.astype(np.int64)),
+            pa.array(texts.column("base").to_numpy() + base),
+            pa.array(score),
+        ],
+        names=[c.split()[0] for c in _SCORES.split(", ")],
+    )
+
+
 def score_texts(
     docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text", frequent: int = 1 << 20, shard_tokens: int = 1_000_000
 ) -> DataFrame:
@@ -296,30 +335,27 @@ def score_texts(
     ``shard_tokens`` the part of the corpus that one task holds.
     """
     spark = docs.sparkSession
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    x = F.coalesce(F.col(id_col).cast("long"), F.lit(0)).alias("x")
-    rows = docs.select(F.col(id_col), text.alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"), x, F.xxhash64(text, id_col).alias("y"))
-    sizes = stored(rows.select(id_col, "learn", "x", "y", (word_count(F.col("text")) + 1).alias("n_tokens")), "text-sizes")
-    words = rows.where("learn").select("text").mapInArrow(_count, "code long, n long")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    words = rows.select("text", "learn").mapInArrow(_count, "code long, n long")
     words = stored(words.groupBy("code").agg(F.sum("n").alias("n")), "word-counts")
-
+    others = words.where(F.col("code") == int(_NONE)).agg(F.sum("n")).first()[0] or 0
+    words = words.where(F.col("code") != int(_NONE))
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     top = words.where(F.col("n") * frequent >= tokens).toArrow()  # at most ``frequent`` rows, as their shares add up to one
     known = spark.sparkContext.broadcast(Frequent(top.column("code").to_numpy(), top.column("n").to_numpy(), tokens, kinds))
-    shards = (sizes.agg(F.sum("n_tokens")).first()[0] or 0) // shard_tokens + 1
 
-    packets = rows.select("text", "learn", "x", "y").mapInArrow(_send(known, shards), "shard int, packet binary")
-    parts = packets.groupBy("shard").applyInArrow(_score(known), _SUMS)
-    sums = parts.groupBy("x", "y").agg(*(F.sum(c).alias(c) for c in ("tokens", "known", "base", "score")))
-    copies = F.col("tokens") / F.col("n_tokens")
-    return sizes.join(sums, ["x", "y"]).select(
+    packets = rows.mapInArrow(_send(known, (tokens + others) // shard_tokens + 1), "shard int, block long, packet binary, texts binary")
+    answers = packets.groupBy("shard").applyInArrow(_score(known), "block long, answer binary, texts binary")
+    pieces = answers.groupBy("block").applyInArrow(_add_up, _SCORES)
+    whole = pieces.groupBy("row").agg(F.first("id").alias(id_col), F.first("learned").alias("learned"), *(F.sum(c).alias(c) for c in ("tokens", "known", "base", "score")))
+    return whole.select(
         id_col,
-        F.col("learn").alias("learned"),
-        "n_tokens",
-        (F.col("known") / copies).cast("long").alias("n_known"),
+        "learned",
+        F.col("tokens").alias("n_tokens"),
+        F.col("known").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") / copies - F.col("n_tokens") * F.lit(float(np.log10(tokens + kinds + 1)))).alias("base_score"),
-        (F.col("score") / copies).alias("score"),
+        (F.col("base") - F.col("tokens") * F.lit(float(np.log10(tokens + kinds + 1)))).alias("base_score"),
+        "score",
     )
 
 

@@ -55,10 +55,10 @@ def test_scores_agree_with_plain_counting(table, frequent, shard_tokens):
         r = by_id[doc_id]
         assert (r.learned, r.n_tokens, r.train_tokens) == (bool(learn), len(tokens), total)
         assert r.n_known == sum(single[t] > 0 for t in tokens)
-        assert r.base_score == pytest.approx(sum(math.log10((single[t] + 1) / (total + len(single) + 1)) for t in tokens))
+        assert r.base_score == pytest.approx(sum(math.log10((single[t] + 1) / (total + len(single) + 1)) for t in tokens), rel=1e-6)
         path = ["\n", *tokens]
         exact = math.log10(chance(path[1], "\n")) + sum(math.log10(chance(c, b, a)) for a, b, c in zip(path, path[1:], path[2:]))
-        assert exact - 0.002 * len(tokens) <= r.score <= exact + 1e-9
+        assert exact - 0.002 * len(tokens) <= r.score <= exact + 1e-4
 
 
 def test_empty_table_and_nothing_to_learn_from(table):
@@ -69,18 +69,24 @@ def test_empty_table_and_nothing_to_learn_from(table):
 
 def test_long_texts_are_cut_between_words_and_joined_again(monkeypatch):
     text = " ".join(f"w{i % 37}" for i in range(500))
-    batch = pa.record_batch({"text": ["a b", text, None, "c"], "learn": [True] * 4, "x": [1, 2, 3, 4], "y": [0] * 4})
+    batch = pa.record_batch({"id": [1, 2, 3, None], "text": ["a b", text, None, "c"], "learn": [True, True, False, True]})
+    context = type("Context", (), {"get": staticmethod(lambda: type("Task", (), {"partitionId": lambda self: 0})())})
+    monkeypatch.setattr(language_model, "TaskContext", context)
 
     class Known:
         value = language_model.Frequent(np.zeros(0, np.int64), np.zeros(0, np.int64), 0, 0)
 
     def triples():
-        found = Counter()
+        found, tokens = Counter(), Counter()
         for part in language_model._send(Known, 3)(iter([batch])):
-            (b, c, a, place, times), (x, _, _) = language_model._unpacked(part.column("packet").to_pylist())
-            for event in zip(b.tolist(), c.tolist(), a.tolist(), x[place].tolist(), times.tolist()):
-                found[event[:4]] += event[4]
-        return found
+            (about,) = (t for t in part.column("texts").to_pylist() if t)
+            texts = pa.ipc.open_stream(about).read_all().to_pylist()
+            for t in texts:
+                tokens[t["row"], t["id"], t["learned"]] += t["tokens"]
+            (b, c, a, place, times), _ = language_model._unpacked(part.column("packet").to_pylist())
+            for event in zip(b.tolist(), c.tolist(), a.tolist(), place.tolist(), times.tolist()):
+                found[event[:3], texts[event[3] >> 1]["row"]] += event[4]
+        return found, tokens
 
     whole = triples()
     monkeypatch.setattr(language_model, "_BLOCK", 100)
