@@ -130,3 +130,63 @@ def assign_dense_ids(
         .drop("_pid", "_mid", "_offset")
     )
 
+
+def running_total(
+    df: DataFrame, order: Sequence[Column | str], amount: str, out: str, group: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``out``: the sum of ``amount`` over all rows before this one in ``order``, within ``group``.
+
+    ``order`` must be a total order within the group.  A window over the whole
+    group would sort it in one task.  Here rows are range-partitioned on group
+    and order, each partition sums its own part, and only the sums of whole
+    parts are added up in order: one number per partition and group.  So one
+    group may hold all rows.
+    """
+    work_root(df.sparkSession)
+    # checkpointed, so that both uses see the same partitions
+    tagged = df.repartitionByRange(*group, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    inside = Window.partitionBy("_pid", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    summed = tagged.withColumn("_inside", F.coalesce(F.sum(amount).over(inside), F.lit(0)))
+    earlier = Window.partitionBy(*[f"_of_{g}" for g in group]).orderBy("_of_pid").rowsBetween(Window.unboundedPreceding, -1)
+    parts = tagged.groupBy(F.col("_pid").alias("_of_pid"), *[F.col(g).alias(f"_of_{g}") for g in group])
+    offsets = parts.agg(F.sum(amount).alias("_part")).withColumn("_offset", F.sum("_part").over(earlier))
+    same = F.col("_pid") == F.col("_of_pid")
+    for g in group:
+        same = same & F.col(g).eqNullSafe(F.col(f"_of_{g}"))
+    joined = summed.join(offsets.where("_offset IS NOT NULL"), same, "left")
+    return joined.withColumn(out, F.col("_inside") + F.coalesce("_offset", F.lit(0))).select(*df.columns, out)
+
+
+def rank_values(df: DataFrame, values: Sequence[str]) -> DataFrame:
+    """(name, value, ties, below): for each distinct value of each column, its rows and the rows with a smaller one.
+
+    All columns in ``values`` have one type and are ranked in one pass.  A value's
+    rank among all rows is ``below + 1``, with gaps after ties.  NULLs are left out.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(v).alias("name"), F.col(v).alias("value")) for v in values]))
+    counts = df.select(pairs.alias("p")).where("p.value IS NOT NULL").groupBy("p.name", "p.value").agg(F.count(F.lit(1)).alias("ties"))
+    return running_total(counts, ["value"], "ties", "below", group=["name"])
+
+
+def rank_scores(df: DataFrame, values: Sequence[str], scores: int = 5) -> dict[str, Column]:
+    """For each column in ``values`` an expression that scores it from 1 to ``scores`` (highest).
+
+    A score is 1 + floor(scores * smaller / all), counting the rows of ``df``
+    with a smaller value; so equal values share a score.  As scores rise with
+    the value, the lowest value of each score is all that the expression
+    needs: no row is joined to its rank.
+    """
+    ranked = rank_values(df, values)
+    # whole-number division is exact
+    scaled = F.col("below") * scores
+    ranked = ranked.join(ranked.groupBy("name").agg(F.sum("ties").alias("all")), "name")
+    score = (1 + (scaled - F.pmod(scaled, F.col("all"))) / F.col("all")).cast("int")
+    lows = ranked.groupBy("name", score.alias("score")).agg(F.min("value").alias("low")).collect()
+    found = {}
+    for name in values:
+        steps = sorted((row.score, row.low) for row in lows if row.name == name)
+        expression = F.lit(None).cast("int")
+        for number, low in steps:
+            expression = F.when(F.col(name) >= F.lit(low), F.lit(number)).otherwise(expression)
+        found[name] = expression
+    return found

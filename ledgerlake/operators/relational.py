@@ -80,3 +80,31 @@ def encode_foreign_key(
         cond = part if cond is None else cond & part
     joined = df.join(d, cond, "left").drop(*[f"_dim_{c}" for c in cols])
     return joined if keep_values else joined.drop(*cols)
+
+
+def join_counted(rows: DataFrame, counted: DataFrame, key: str, count: str) -> DataFrame:
+    """``rows`` joined to ``counted``, which has one row per ``key`` with the number of ``rows`` that carry it.
+
+    Keys of more than a thousandth of all rows would each fill one task.  There
+    are at most a thousand of them, so they are broadcast; all others are
+    joined as usual.
+    """
+    limit = counted.agg(F.sum(count) / 1000).scalar()
+    busy = F.broadcast(counted.where(F.col(count) > limit))
+    usual = rows.join(busy.select(key), key, "left_anti").join(counted, key)
+    return rows.join(busy, key).unionByName(usual)
+
+
+def pairs_within(rows: DataFrame, group: str, item: str, limit: int = 1000) -> DataFrame:
+    """(group, a, b): every two items a < b of one group, for distinct (group, item) ``rows``.
+
+    A group of n items has n * n / 2 pairs.  One of over ``limit`` items is cut
+    by a hash of the items into parts of about that size, and each item meets one
+    part at a time, so a task never expands a large group whole.
+    """
+    sizes = rows.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / limit).cast("int").alias("_parts")).where("_parts > 1")
+    sized = rows.join(sizes, group, "left").withColumn("_parts", F.coalesce("_parts", F.lit(1)))
+    part = F.pmod(F.xxhash64(item), F.col("_parts")).cast("int")
+    left = sized.select(group, part.alias("_part"), F.col(item).alias("a"))
+    right = sized.select(group, F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"), F.col(item).alias("b"))
+    return left.join(right, [group, "_part"]).where("a < b").select(group, "a", "b")

@@ -12,9 +12,14 @@ from ledgerlake.operators import (
     assign_dense_ids,
     encode_foreign_key,
     extremes_with_ranks,
+    join_counted,
     keep_first_per_key,
     lookup_nested,
     nth_per_group,
+    pairs_within,
+    rank_scores,
+    rank_values,
+    running_total,
     sort_key,
     top_k_per_group,
 )
@@ -88,3 +93,37 @@ def test_encode_foreign_key_matches_null_to_null(spark):
     dim = spark.createDataFrame([(10, "x"), (11, None)], "v_id bigint, v string")
     got = sorted(tuple(r) for r in encode_foreign_key(df, dim, ["v"], "v_id").collect())
     assert got == [(1, 10), (2, 11), (3, None)]
+
+
+def test_running_totals_and_ranks_do_not_depend_on_partitions(spark):
+    rows = [(g, i, (i * 7) % 5) for g in ("a", None) for i in range(300)] + [("b", 0, 9)]
+    df = spark.createDataFrame(rows, "g string, i int, n int")
+    found = {(r.g, r.i): r.before for r in running_total(df, ["i"], "n", "before", group=["g"]).collect()}
+    for g, i, _ in rows:
+        assert found[g, i] == sum(n for h, j, n in rows if h == g and j < i)
+    ranked = {(r.name, r.value): (r.ties, r.below) for r in rank_values(df, ["i", "n"]).collect()}
+    for name, column in (("i", 1), ("n", 2)):
+        values = [r[column] for r in rows]
+        assert {v: ranked[name, v] for v in values} == {v: (values.count(v), sum(w < v for w in values)) for v in values}
+
+
+def test_scores_are_shared_by_equal_values(spark):
+    values = [5, 5, 5, 1, 2, 9, 9, 3, 5, 7]
+    df = spark.createDataFrame([(v,) for v in values], "v int")
+    score = rank_scores(df, ["v"])["v"]
+    expected = {v: 1 + 5 * sum(w < v for w in values) // len(values) for v in values}
+    assert {r.v: r.s for r in df.select("v", score.alias("s")).collect()} == expected
+
+
+def test_pairs_of_a_large_group_are_whole(spark):
+    rows = [(1, i) for i in range(90)] + [(2, i) for i in (4, 8, 15)] + [(3, 1)]
+    found = pairs_within(spark.createDataFrame(rows, "g int, item int"), "g", "item", limit=10).collect()
+    expected = {(g, a, b) for g, a in rows for h, b in rows if g == h and a < b}
+    assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+
+
+def test_keys_with_many_rows_are_joined_like_others(spark):
+    rows = spark.createDataFrame([(0, i) for i in range(3000)] + [(k, k) for k in range(1, 2000)], "k int, v int")
+    counted = rows.groupBy("k").count()
+    found = join_counted(rows, counted, "k", "count")
+    assert found.count() == 4999 and found.where("k = 0 AND count = 3000").count() == 3000
