@@ -7,9 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake import streaming
-from ledgerlake.plans import approx, baskets, customers, documents, film_search, hotel, loading, model, normalize, quality, refresh, retail
+from ledgerlake.plans import approx, baskets, customers, documents, film_search, hotel, loading, model, normalize, quality, refresh, retail, sales
 
-_MODULES = (retail, customers, baskets, hotel, documents, film_search, quality, loading, normalize, refresh, approx, model)
+_MODULES = (retail, customers, baskets, hotel, documents, film_search, quality, loading, normalize, refresh, sales, approx, model)
 
 
 def job(name: str) -> Callable[[SparkSession, str], DataFrame]:

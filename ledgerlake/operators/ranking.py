@@ -97,7 +97,7 @@ def extremes_with_ranks(
 
 
 def assign_dense_ids(
-    df: DataFrame, order: Sequence[str], id_col: str, num_partitions: int | None = None
+    df: DataFrame, order: Sequence[Column | str], id_col: str, num_partitions: int | None = None
 ) -> DataFrame:
     """Add ``id_col`` numbering the rows 1..n in ascending ``order``.
 

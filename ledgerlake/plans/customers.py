@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlake.operators import join_counted, rank_scores, rank_values
 from ledgerlake.plans.retail_inputs import approved, customer_spend, order_totals, read_lines, read_orders
 from ledgerlake.schemas import MONEY_SUM
-from ledgerlake.session import work_root
+from ledgerlake.session import scratch_dir, work_root
+from ledgerlake.sources import read_table, replace_tables
 
 
 def customer_rfm_scores(orders: DataFrame, lines: DataFrame, scores: int = 5) -> DataFrame:
@@ -87,6 +89,57 @@ def customer_cohort_retention(orders: DataFrame) -> DataFrame:
     )
 
 
+#: Columns of the customer sheet that may be missing.
+_OPTIONAL = ("last_name", "DOB", "job_title", "job_industry_category")
+#: Characters that Unicode counts as white space.
+_SPACE = r"[\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
+_GENDERS = {"f": "Female", "femal": "Female", "female": "Female", "m": "Male", "male": "Male"}
+_STATES = {"Northern": "NRT", "Southern": "STH"}
+
+
+def cleaned_customers(sheet: DataFrame) -> DataFrame:
+    """The distinct rows of the customer sheet in one spelling, without markers for missing values.
+
+    White space around texts goes, then '' and 'n/a' become NULL; gender is
+    Female, Male or U; state names are codes; birth dates before 1900 are NULL.
+    """
+    cleaned = []
+    for field in sheet.schema.fields:
+        value = F.col(field.name)
+        if isinstance(field.dataType, T.StringType):
+            value = F.regexp_replace(value, f"^{_SPACE}+|{_SPACE}+$", "")
+            value = F.when(~F.lower(value).isin("", "n/a"), value)
+        if field.name == "gender":
+            value = F.coalesce(*[F.when(F.lower(value) == text, F.lit(label)) for text, label in _GENDERS.items()], F.lit("U"))
+        elif field.name == "state":
+            value = F.coalesce(*[F.when(value == text, F.lit(code)) for text, code in _STATES.items()], value)
+        elif field.name == "DOB":
+            value = F.when(value >= "1900-01-01", value)
+        cleaned.append(value.alias(field.name))
+    return sheet.select(*cleaned).distinct()
+
+
+def checked_customers(sheet: DataFrame) -> DataFrame:
+    """:func:`cleaned_customers` with ``reasons``, why a row can't be trusted; empty for accepted rows.
+
+    A required value may be missing, or the customer_id may stand on other,
+    different rows; then all rows of that id are rejected.
+    """
+    rows = cleaned_customers(sheet)
+    repeated = rows.where("customer_id IS NOT NULL").groupBy("customer_id").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    missing = [F.when(F.col(c).isNull(), F.lit(f"missing {c}")) for c in rows.columns if c not in _OPTIONAL]
+    reasons = F.array_compact(F.array(*missing, F.when(F.col("_rows") > 1, F.lit("several rows for one customer_id"))))
+    return rows.join(repeated, "customer_id", "left").withColumn("reasons", reasons).drop("_rows").select(*rows.columns, "reasons")
+
+
+def clean_customer_sheet(sheet: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Store accepted rows as table ``customers`` and the others, with their reasons, as ``rejected_customers``."""
+    work_root(sheet.sparkSession)
+    rows = checked_customers(sheet).checkpoint()
+    accepted = F.size("reasons") == 0
+    return replace_tables({"customers": rows.where(accepted).drop("reasons"), "rejected_customers": rows.where(~accepted)}, root)
+
+
 # --------------------------------------------------------------------------
 # Entry points over a folder of raw tables
 # --------------------------------------------------------------------------
@@ -102,3 +155,8 @@ def customer_spend_ranking_job(spark: SparkSession, base: str) -> DataFrame:
 
 def customer_cohort_retention_job(spark: SparkSession, base: str) -> DataFrame:
     return customer_cohort_retention(read_orders(spark, base))
+
+
+def clean_customer_sheet_job(spark: SparkSession, base: str) -> DataFrame:
+    """Clean and store the customer sheet of ``base``; returns the accepted rows."""
+    return clean_customer_sheet(read_table(spark, base, "shoppers"), scratch_dir(spark, "clean-customers"))["customers"]

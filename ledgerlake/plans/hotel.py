@@ -222,6 +222,28 @@ def observed_calendar(bookings: DataFrame) -> DataFrame:
     )
 
 
+def booking_pace(bookings: DataFrame) -> DataFrame:
+    """How far ahead each arrival month fills: confirmed bookings and nights made at least so many days before.
+
+    One row per arrival month and lead time that occurs in it.  Every log row
+    counts, also on impossible days.  Rows are added up per month and lead time
+    first, so the running sums pass over at most one row for each lead time.
+    """
+    confirmed = bookings.where(F.col("status") == "Not_Canceled")
+    made = confirmed.groupBy("year", "month", F.col("lead_time").alias("days_before")).agg(
+        F.count(F.lit(1)).alias("_bookings"), F.sum(F.col("weekend_nights") + F.col("week_nights")).alias("_nights")
+    )
+    month = Window.partitionBy("year", "month")
+    earlier = month.orderBy(F.col("days_before").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = made.select(
+        "year", "month", "days_before",
+        F.sum("_bookings").over(earlier).alias("bookings"),
+        F.sum("_nights").over(earlier).alias("nights"),
+        F.sum("_bookings").over(month).alias("_all"),
+    )
+    return summed.withColumn("booked_share", 100 * F.col("bookings") / F.col("_all")).drop("_all")
+
+
 # --------------------------------------------------------------------------
 # Entry points over a folder of raw tables
 # --------------------------------------------------------------------------
@@ -261,3 +283,7 @@ def daily_in_house_occupancy_job(spark: SparkSession, base: str) -> DataFrame:
 
 def observed_calendar_job(spark: SparkSession, base: str) -> DataFrame:
     return observed_calendar(read_bookings(spark, base))
+
+
+def booking_pace_job(spark: SparkSession, base: str) -> DataFrame:
+    return booking_pace(read_table(spark, base, "stay_bookings"))

@@ -22,7 +22,7 @@ from ledgerlake.schemas import (
     RETAIL_PRODUCT,
 )
 from ledgerlake.session import scratch_dir, work_root
-from ledgerlake.sources import conform_schema, embedded_url, jdbc_transfer, read_table, write_version
+from ledgerlake.sources import conform_schema, embedded_url, jdbc_transfer, read_table, replace_tables, write_version
 
 RETAIL_INPUTS = ("shoppers", "order_headers", "order_lines", "product_catalog")
 
@@ -36,12 +36,10 @@ def write_table(df: DataFrame, folder: str, name: str, version: str | None = Non
     return write_version(df, f"{folder.rstrip('/')}/{name}", version)
 
 
-def _counts(spark: SparkSession, paths: dict[str, str], name_col: str, count_col: str) -> DataFrame:
+def _counts(tables: dict[str, DataFrame], name_col: str, count_col: str) -> DataFrame:
     parts = [
-        spark.read.parquet(path).agg(F.count(F.lit(1)).alias(count_col)).select(
-            F.lit(name).alias(name_col), count_col
-        )
-        for name, path in paths.items()
+        df.agg(F.count(F.lit(1)).alias(count_col)).select(F.lit(name).alias(name_col), count_col)
+        for name, df in tables.items()
     ]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
@@ -64,10 +62,9 @@ def typed_retail_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def load_retail_tables(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Write the typed retail tables under ``out_dir``; one row per table with its row count."""
-    paths = {name: write_table(df, out_dir, name) for name, df in typed_retail_tables(raw).items()}
-    return _counts(spark, paths, "table_name", "rows")
+def load_retail_tables(raw: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write the typed retail tables under ``out_dir``, all at once; one row per table with its row count."""
+    return _counts(replace_tables(typed_retail_tables(raw), out_dir), "table_name", "rows")
 
 
 def dedupe_products(spark: SparkSession, catalog: DataFrame, out_dir: str) -> DataFrame:
@@ -76,10 +73,9 @@ def dedupe_products(spark: SparkSession, catalog: DataFrame, out_dir: str) -> Da
     return spark.read.parquet(path)
 
 
-def load_film_documents(spark: SparkSession, collections: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Store each document collection as a table; one row per collection with its document count."""
-    paths = {name: write_table(df, out_dir, name) for name, df in collections.items()}
-    return _counts(spark, paths, "collection", "documents")
+def load_film_documents(collections: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Store each document collection as a table, all at once; one row per collection with its document count."""
+    return _counts(replace_tables(collections, out_dir), "collection", "documents")
 
 
 def jdbc_round_trip(
@@ -112,7 +108,7 @@ def jdbc_round_trip(
 
 def load_retail_tables_job(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     raw = {name: read_table(spark, base, name) for name in RETAIL_INPUTS}
-    return load_retail_tables(spark, raw, out_dir or scratch_dir(spark, "retail_tables"))
+    return load_retail_tables(raw, out_dir or scratch_dir(spark, "retail_tables"))
 
 
 def dedupe_products_job(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -121,7 +117,7 @@ def dedupe_products_job(spark: SparkSession, base: str, out_dir: str | None = No
 
 def load_film_documents_job(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     collections = {name: read_table(spark, base, name) for name in ("films", "film_comments", "cinemas")}
-    return load_film_documents(spark, collections, out_dir or scratch_dir(spark, "film_documents"))
+    return load_film_documents(collections, out_dir or scratch_dir(spark, "film_documents"))
 
 
 def jdbc_round_trip_job(spark: SparkSession, base: str) -> DataFrame:

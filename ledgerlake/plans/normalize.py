@@ -7,7 +7,7 @@ to NULL.  Parent tables are written before the tables that point at them.
 
 Ids come from :func:`ledgerlake.operators.assign_dense_ids`, which numbers
 rows by range partitions and per-partition offsets; no step orders a whole
-table in one task.  The first-seen key of a value is an ordinary ``min``
+table in one task.  All tables of a sheet become current together.  The first-seen key of a value is an ordinary ``min``
 aggregate, combined on the map side.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions import null_if_tokens
 from ledgerlake.operators import assign_dense_ids, distinct_rows, encode_foreign_key
 from ledgerlake.session import scratch_dir, work_root
-from ledgerlake.sources import read_table, write_version
+from ledgerlake.sources import publish, read_table, write_data
 
 CUSTOMER_TABLES = ("countries", "wealth_segments", "states", "address", "jobs", "prosperities", "customers")
 TRANSACTION_TABLES = (
@@ -36,10 +36,10 @@ def extract_dimension(
     """Distinct values of ``cols`` with dense ids in first-seen order of ``order_key``.
 
     Ties on the first key (a key carrying two values) are broken by the
-    values themselves, NULL first.  ``names`` renames the value columns.
+    values themselves, NULL last.  ``names`` renames the value columns.
     """
     firsts = sheet.groupBy(*cols).agg(F.min(order_key).alias("_first"))
-    numbered = assign_dense_ids(firsts, ["_first", *cols], id_col)
+    numbered = assign_dense_ids(firsts, ["_first", *[F.col(c).asc_nulls_last() for c in cols]], id_col)
     out_names = list(names) if names else list(cols)
     return numbered.select(
         F.col(id_col).cast("bigint").alias(id_col),
@@ -57,9 +57,11 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def _write(df: DataFrame, out_dir: str, name: str) -> DataFrame:
-    """Write a new version of a table and return it as stored, so later steps read the stored ids."""
-    return df.sparkSession.read.parquet(write_version(df, f"{out_dir.rstrip('/')}/{name}"))
+def _write(df: DataFrame, out_dir: str, name: str, versions: dict[str, str]) -> DataFrame:
+    """Write a table and return it as stored, so later steps read the stored ids; ``versions`` notes it for the commit."""
+    path = f"{out_dir.rstrip('/')}/{name}"
+    versions[name] = write_data(df, path)
+    return df.sparkSession.read.parquet(f"{path}/version={versions[name]}")
 
 
 def normalize_customers(sheet: DataFrame, out_dir: str) -> dict[str, DataFrame]:
@@ -71,19 +73,20 @@ def normalize_customers(sheet: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     valuation and wealth segment) and customers pointing at address, job and
     prosperity.  Repeated sheet rows count once.
     """
+    versions: dict[str, str] = {}
     sheet = _materialize(distinct_rows(
         sheet.withColumn("job_industry_category", null_if_tokens("job_industry_category", ["n/a"]))
     ))
     k = "customer_id"
-    countries = _write(extract_dimension(sheet, ["country"], k, "country_id", ["country_name"]), out_dir, "countries")
-    segments = _write(extract_dimension(sheet, ["wealth_segment"], k, "wealth_segment_id"), out_dir, "wealth_segments")
+    countries = _write(extract_dimension(sheet, ["country"], k, "country_id", ["country_name"]), out_dir, "countries", versions)
+    segments = _write(extract_dimension(sheet, ["wealth_segment"], k, "wealth_segment_id"), out_dir, "wealth_segments", versions)
     coded = encode_foreign_key(
         sheet, countries.withColumnRenamed("country_name", "country"), ["country"], "country_id", keep_values=True
     )
     coded = encode_foreign_key(coded, segments, ["wealth_segment"], "wealth_segment_id", keep_values=True)
     states = _write(
         extract_dimension(coded, ["state", "country_id"], k, "state_id", ["state_name", "country_id"]),
-        out_dir, "states",
+        out_dir, "states", versions,
     )
     coded = _materialize(encode_foreign_key(
         coded, states.withColumnRenamed("state_name", "state"), ["state", "country_id"], "state_id", keep_values=True
@@ -91,9 +94,9 @@ def normalize_customers(sheet: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     address_cols = ["address", "postcode", "state_id"]
     job_cols = ["job_title", "job_industry_category"]
     prosperity_cols = ["owns_car", "property_valuation", "wealth_segment_id"]
-    address = _write(extract_dimension(coded, address_cols, k, "address_id"), out_dir, "address")
-    jobs = _write(extract_dimension(coded, job_cols, k, "job_id"), out_dir, "jobs")
-    prosperities = _write(extract_dimension(coded, prosperity_cols, k, "prosperity_id"), out_dir, "prosperities")
+    address = _write(extract_dimension(coded, address_cols, k, "address_id"), out_dir, "address", versions)
+    jobs = _write(extract_dimension(coded, job_cols, k, "job_id"), out_dir, "jobs", versions)
+    prosperities = _write(extract_dimension(coded, prosperity_cols, k, "prosperity_id"), out_dir, "prosperities", versions)
 
     customers = encode_foreign_key(coded, address, address_cols, "address_id")
     customers = encode_foreign_key(customers, jobs, job_cols, "job_id")
@@ -103,8 +106,9 @@ def normalize_customers(sheet: DataFrame, out_dir: str) -> dict[str, DataFrame]:
             k, "first_name", "last_name", "gender", "DOB", "deceased_indicator",
             "address_id", "job_id", "prosperity_id",
         ),
-        out_dir, "customers",
+        out_dir, "customers", versions,
     )
+    publish(sheet.sparkSession, out_dir, versions)
     return {
         "countries": countries, "wealth_segments": segments, "states": states, "address": address,
         "jobs": jobs, "prosperities": prosperities, "customers": customers,
@@ -119,6 +123,7 @@ def normalize_transactions(sheet: DataFrame, out_dir: str) -> dict[str, DataFram
     cost; the sheet's product_id is replaced by a new id) and transactions.
     Repeated sheet rows count once.
     """
+    versions: dict[str, str] = {}
     sheet = _materialize(distinct_rows(sheet))
     k = "transaction_id"
     dims = {
@@ -131,13 +136,13 @@ def normalize_transactions(sheet: DataFrame, out_dir: str) -> dict[str, DataFram
     tables: dict[str, DataFrame] = {}
     coded = sheet
     for table, (col, id_col, name) in dims.items():
-        tables[table] = _write(extract_dimension(sheet, [col], k, id_col, [name]), out_dir, table)
+        tables[table] = _write(extract_dimension(sheet, [col], k, id_col, [name]), out_dir, table, versions)
         coded = encode_foreign_key(coded, tables[table].withColumnRenamed(name, col), [col], id_col)
     coded = _materialize(coded.withColumnRenamed("status_id", "order_status_id"))
     attrs = ["brand_id", "product_line_id", "product_class_id", "product_size_id", "list_price", "standard_cost"]
     tables["products"] = _write(
         extract_dimension(coded, attrs, k, "new_product_id").withColumnRenamed("new_product_id", "product_id"),
-        out_dir, "products",
+        out_dir, "products", versions,
     )
     transactions = encode_foreign_key(
         coded.drop("product_id"),
@@ -147,7 +152,8 @@ def normalize_transactions(sheet: DataFrame, out_dir: str) -> dict[str, DataFram
         k, "customer_id", F.to_date("transaction_date").alias("transaction_date"), "online_order",
         "order_status_id", F.col("new_product_id").alias("product_id"),
     )
-    tables["transactions"] = _write(transactions, out_dir, "transactions")
+    tables["transactions"] = _write(transactions, out_dir, "transactions", versions)
+    publish(sheet.sparkSession, out_dir, versions)
     return tables
 
 

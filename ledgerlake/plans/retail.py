@@ -581,7 +581,7 @@ def top_online_brand_buyers(
     scores = buys.select("customer_id", item).distinct().groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("_score")
     )
-    ranked = _eligible_buyers(shoppers).join(scores, "customer_id")
+    ranked = one_per_customer(_eligible_buyers(shoppers), ["first_name", "last_name"]).join(scores, "customer_id")
     return top_k(ranked, [F.col("_score").desc(), F.col("customer_id").asc()], k).select(
         "customer_id", "first_name", "last_name"
     )
@@ -619,9 +619,9 @@ def top_product_buyers(
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") >= at_least)
     )
+    buyers = one_per_customer(shoppers.where(F.col("job_industry_category") == industry), ["first_name", "last_name"])
     return (
-        shoppers.where(F.col("job_industry_category") == industry)
-        .join(bought, "customer_id")
+        buyers.join(bought, "customer_id")
         .select(F.col("customer_id").alias("id"), "first_name", "last_name")
         .orderBy("id")
     )
@@ -650,8 +650,9 @@ def high_value_customers(
     totals = counted.groupBy("customer_id").agg(
         F.count_distinct("order_id").alias("_orders"), F.sum("order_revenue").alias("_revenue")
     )
+    names = ["first_name", "last_name", "job_industry_category"]
     return (
-        shoppers.where(F.col("job_industry_category").isin(list(industries)))
+        one_per_customer(shoppers.where(F.col("job_industry_category").isin(list(industries))), names)
         .join(totals, "customer_id")
         .where((F.col("_orders") >= min_orders) & (F.col("_revenue") > min_revenue))
         .select("customer_id", "first_name", "last_name", "job_industry_category")

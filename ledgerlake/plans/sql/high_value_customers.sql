@@ -12,3 +12,4 @@ totals AS (
 SELECT s.customer_id, s.first_name, s.last_name, s.job_industry_category
 FROM s JOIN totals ON totals.customer_id = s.customer_id
 WHERE s.job_industry_category IN ('IT', 'Health') AND totals.n >= 3 AND totals.revenue > 10000
+QUALIFY ROW_NUMBER() OVER (PARTITION BY s.customer_id ORDER BY s.first_name NULLS LAST, s.last_name NULLS LAST, s.job_industry_category) = 1

@@ -15,6 +15,7 @@ elig AS (
     SELECT s.* FROM s
     JOIN (SELECT state, AVG(property_valuation) AS m FROM s GROUP BY state) st ON st.state = s.state
     WHERE s.deceased_indicator = 'N' AND s.property_valuation > st.m
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY s.customer_id ORDER BY s.first_name NULLS LAST, s.last_name NULLS LAST) = 1
 ),
 scores AS (
     SELECT o.customer_id, COUNT(DISTINCT l.product_id) AS score

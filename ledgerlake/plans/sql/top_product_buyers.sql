@@ -20,4 +20,5 @@ bought AS (
 SELECT s.customer_id AS id, s.first_name, s.last_name
 FROM s JOIN bought ON bought.customer_id = s.customer_id
 WHERE s.job_industry_category = 'IT'
+QUALIFY ROW_NUMBER() OVER (PARTITION BY s.customer_id ORDER BY s.first_name NULLS LAST, s.last_name NULLS LAST) = 1
 ORDER BY id

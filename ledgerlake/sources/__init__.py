@@ -11,14 +11,15 @@ from ledgerlake.sources.catalog import (
     truncate_reload,
 )
 from ledgerlake.sources.conform import conform_schema
+from ledgerlake.sources.documents import read_documents
 from ledgerlake.sources.files import (
     append_csv,
     bulk_load_csv,
     export_report,
     read_csv_inferred,
     read_csv_typed,
-    read_documents,
     report_name,
+    write_csv,
 )
 from ledgerlake.sources.jdbc import embedded_url, jdbc_transfer, read_jdbc, write_jdbc
 from ledgerlake.sources.tables import read_table, scan_table, table_path
@@ -29,6 +30,7 @@ from ledgerlake.sources.versions import (
     publish,
     read_current,
     read_records,
+    replace_tables,
     write_data,
     write_version,
 )
@@ -57,11 +59,13 @@ __all__ = [
     "read_jdbc",
     "read_records",
     "read_table",
+    "replace_tables",
     "report_name",
     "run_sql",
     "scan_table",
     "table_path",
     "truncate_reload",
+    "write_csv",
     "write_data",
     "write_jdbc",
     "write_version",

@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 from ledgerlake.functions import MISSING_TOKENS
 from ledgerlake.sources.conform import conform_schema
 
+#: Stands for an empty cell without quotes while a file is read; no text of a table should equal it.
+_NO_CELL = "\x00no cell\x00"
+
 
 def _as_text(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
@@ -50,53 +53,36 @@ def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFra
 
 def bulk_load_csv(
     spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
-    null_tokens=("",),
+    null_tokens=(),
 ) -> DataFrame:
     """A headed CSV loaded strictly: a malformed row or a value of the wrong type fails the load.
 
-    Only an empty cell counts as missing, as in a bulk copy.  The returned
-    frame raises when an action reads a bad row, before anything is written.
+    Text stays byte for byte.  A cell in quotes may hold separators, line
+    breaks and doubled quotes; ``""`` is an empty text and an empty cell without
+    quotes is NULL, as are ``null_tokens``.  The returned frame raises when an
+    action reads a bad row.  Quoted line breaks keep a file from being split,
+    so a large delivery should consist of several files in one folder.
     """
     text = (
         spark.read.schema(_as_text(schema))
-        .option("header", True)
-        .option("sep", sep)
-        .option("encoding", "UTF-8")
-        .option("mode", "FAILFAST")
+        .options(header=True, sep=sep, encoding="UTF-8", mode="FAILFAST", multiLine=True, escape='"')
+        .options(nullValue=_NO_CELL, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(path)
     )
     return conform_schema(text, schema, null_tokens, strict=True)
 
 
-def read_documents(
-    spark: SparkSession, path: str, schema: T.StructType, id_fields=("_id",)
-) -> DataFrame:
-    """JSON-lines documents with a declared schema; Extended JSON ids and dates unwrapped.
-
-    Exports of document stores wrap ids as ``{"$oid": "..."}`` and dates as
-    ``{"$date": ...}``, which holds a time in ISO form or the milliseconds since
-    1970, these plain or as ``{"$numberLong": "..."}``.  Top-level ids and times
-    are first read as text, which keeps such an object as its JSON text.  Plain
-    values pass unchanged; a text that is no time raises.
-    """
-    times = {f.name: f.dataType for f in schema.fields if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType))}
-    as_text = T.StructType([T.StructField(f.name, T.StringType()) if f.name in times else f for f in schema.fields])
-    docs = spark.read.schema(as_text).json(path)
-    for name in id_fields:
-        raw = F.col(name)
-        docs = docs.withColumn(name, F.coalesce(F.get_json_object(raw, "$.$oid"), raw))
-    for name, kind in times.items():
-        raw = F.col(name)
-        value = F.coalesce(F.get_json_object(raw, "$.$date.$numberLong"), F.get_json_object(raw, "$.$date"), raw)
-        moment = F.when(value.rlike("^-?[0-9]{5,}$"), F.timestamp_millis(value.try_cast("long"))).otherwise(
-            F.when(~value.rlike("^-?[0-9]{5,}$"), value).cast("timestamp")
-        )
-        docs = docs.withColumn(name, moment.cast(kind))
-    return docs
+def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
+    """Write ``df`` as a folder of headed CSV files that :func:`bulk_load_csv` reads back unchanged."""
+    (
+        df.write.options(header=True, sep=sep, encoding="UTF-8", escape='"', nullValue="", emptyValue='""')
+        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .csv(path)
+    )
 
 
 def append_csv(
-    spark: SparkSession, path: str, table: str, sep: str = ",", null_tokens=("",)
+    spark: SparkSession, path: str, table: str, sep: str = ",", null_tokens=()
 ) -> None:
     """Load a headed CSV strictly into the existing catalog table ``table``.
 

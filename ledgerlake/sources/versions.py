@@ -67,6 +67,18 @@ def write_version(df: DataFrame, table_path: str, version: str | None = None) ->
     return f"{table_path.rstrip('/')}/version={version}"
 
 
+def replace_tables(frames: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Replace tables under ``root`` by new rows, all at once, and return them as stored.
+
+    If writing any of them fails, every table keeps its old rows.
+    """
+    root = root.rstrip("/")
+    versions = {name: write_data(df, f"{root}/{name}") for name, df in frames.items()}
+    spark = next(iter(frames.values())).sparkSession
+    publish(spark, root, versions)
+    return {name: spark.read.parquet(f"{root}/{name}/version={version}") for name, version in versions.items()}
+
+
 def current_version(spark: SparkSession, table_path: str) -> str | None:
     """The label of the table's current version, or None."""
     root, name = _split(table_path)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.plans import documents, hotel, loading, quality, retail
+from ledgerlake.plans.normalize import extract_dimension
 from ledgerlake.schemas import FILM_COMMENTS, FILMS, ORDER_HEADERS, ORDER_LINES, PRODUCT_CATALOG, SHOPPERS, STAY_BOOKINGS
 from ledgerlake.sources import read_current
 
@@ -164,13 +165,30 @@ def test_comment_counts_and_stored_documents(spark, out_dir):
     films = spark.createDataFrame([film("a"), film("b"), film("c")], FILMS)
     comments = spark.createDataFrame([comment(n, i) for n, i in enumerate("abbxb")], FILM_COMMENTS)
     assert _rows(documents.comment_counts(films, comments)) == [(3, "Tb", 2000), (1, "Ta", 2000)]
-    loaded = loading.load_film_documents(spark, {"films": films, "film_comments": comments}, out_dir)
+    loaded = loading.load_film_documents({"films": films, "film_comments": comments}, out_dir)
     assert sorted(_rows(loaded)) == [("film_comments", 5), ("films", 3)]
 
 
 def test_load_retail_tables_stores_typed_rows(spark, shop, out_dir):
     raw = {"shoppers": shop["s"], "order_headers": shop["o"], "order_lines": shop["l"].union(shop["l"]), "product_catalog": shop["p"]}
-    loaded = dict(_rows(loading.load_retail_tables(spark, raw, out_dir)))
+    loaded = dict(_rows(loading.load_retail_tables(raw, out_dir)))
     assert loaded == {"retail_customer": 7, "retail_orders": 10, "retail_order_items": 11, "retail_product": 4, "retail_product_cor": 4}
     stored = read_current(spark, f"{out_dir}/retail_customer").where("customer_id = 4").first()
     assert stored.job_industry_category is None  # 'n/a' marks a missing value
+
+
+def test_a_customer_on_two_different_rows_comes_out_once(spark, shop):
+    again = [_shopper(1, "IT", "NSW", 9, last=name) for name in ("K", None)]
+    shoppers = shop["s"].unionByName(spark.createDataFrame(again, SHOPPERS))
+    o, l, p = shop["o"], shop["l"], shop["p"]
+    assert _rows(retail.high_value_customers(shoppers, o, l, ["IT"], "2017-04-01", "2017-05-01", 2, 600)) == [(1, "P1", "K", "IT")]
+    assert _rows(retail.top_product_buyers(shoppers, o, l, p)) == [(1, "P1", "K")]
+    for rank_by in ("products", "orders"):
+        found = _rows(retail.top_online_brand_buyers(shoppers, o, l, p, ["Alder", "Corvo"], rank_by=rank_by))
+        assert found.count((1, "P1", "K")) == 1 and [r[0] for r in found].count(1) == 1
+
+
+def test_lookup_ids_put_missing_values_last_on_a_tie(spark):
+    rows = [(1, None, "x"), (1, "a", None), (1, "a", "y"), (2, None, None)]
+    found = extract_dimension(spark.createDataFrame(rows, "k int, a string, b string"), ["a", "b"], "k", "id")
+    assert sorted(_rows(found)) == [(1, "a", "y"), (2, "a", None), (3, None, "x"), (4, None, None)]
