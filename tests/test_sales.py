@@ -22,7 +22,7 @@ def test_every_line_is_kept_once_and_reports_by_customer_need_no_shuffle(spark):
     day = dt.date(2017, 1, 1)
     orders = [(10, 1, day, True, "Approved"), (11, 2, day, True, "Approved"), (12, 1, day, True, "Approved"), (12, 1, day, True, "Cancelled")]
     lines = [(i, order, 5, 2.0, 10.005, None) for i, order in enumerate([10, 11, 12, 99])]
-    products = [(5, brand, "Road", "low", "small", 1.0, price) for brand, price in (("Alder", 3.0), ("Corvo", 4.0), (None, 4.0))]
+    products = [(5, brand, "Road", "low", "small", price, 1.0) for brand, price in (("Alder", 3.0), ("Corvo", 4.0), (None, 4.0))]
     frames = [spark.createDataFrame(r, s) for r, s in ((orders, ORDER_HEADERS), (lines, ORDER_LINES), (products, PRODUCT_CATALOG))]
     name = f"sales_{os.getpid()}"
     for _ in range(2):  # a rerun replaces the table
