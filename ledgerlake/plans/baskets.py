@@ -1,11 +1,13 @@
-"""Products that are bought in the same orders."""
+"""What products sell: which are bought together, and which earn the most."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import pairs_within
+from ledgerlake.operators import pairs_within, running_total
+from ledgerlake.plans.retail_inputs import approved, read_catalog, read_lines, read_orders, with_revenue
+from ledgerlake.schemas import MONEY_SUM
 from ledgerlake.session import work_root
 from ledgerlake.sources import read_table
 
@@ -34,5 +36,31 @@ def products_bought_together(lines: DataFrame) -> DataFrame:
     )
 
 
+def product_abc_classes(orders: DataFrame, lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every product with its approved revenue and class: A earn the first 80 %, B the next 15 %, C the rest.
+
+    Products stand in order of revenue.  ``cumulative_share`` is the percentage
+    that a product and all before it earn; the share reached before a product
+    decides its class, and one that earns nothing is always C.
+    """
+    counted = with_revenue(lines).join(approved(orders).select("order_id").distinct(), "order_id", "left_semi")
+    earned = counted.groupBy("product_id").agg(F.sum("revenue").alias("revenue"))
+    products = catalog.select("product_id").unionByName(counted.select("product_id")).distinct()
+    revenue = F.coalesce("revenue", F.lit(0)).cast(MONEY_SUM).alias("revenue")
+    listed = running_total(
+        products.join(earned, "product_id", "left").select("product_id", revenue), [F.col("revenue").desc(), F.col("product_id")], "revenue", "_before"
+    )
+    total = earned.agg(F.sum("revenue").cast("double")).scalar()
+    share = lambda amount: F.when(total != 0, 100 * amount.cast("double") / total)
+    first = F.col("_before") == 0
+    before = F.when(first, F.lit(0.0)).otherwise(share(F.col("_before")))
+    grade = F.when(F.col("revenue") <= 0, "C").when(before < 80, "A").when(before < 95, "B").otherwise("C")
+    return listed.select("product_id", "revenue", share(F.col("_before") + F.col("revenue")).alias("cumulative_share"), grade.alias("class"))
+
+
 def products_bought_together_job(spark: SparkSession, base: str) -> DataFrame:
     return products_bought_together(read_table(spark, base, "order_lines"))
+
+
+def product_abc_classes_job(spark: SparkSession, base: str) -> DataFrame:
+    return product_abc_classes(read_orders(spark, base), read_lines(spark, base), read_catalog(spark, base))
