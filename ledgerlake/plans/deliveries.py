@@ -8,6 +8,7 @@ bad field anywhere leaves every table as it was.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.sources import bulk_load_csv, read_current, read_documents, replace_tables
@@ -30,3 +31,26 @@ def load_exported_documents(spark: SparkSession, exports: dict[str, tuple[str, T
     ``exports`` gives each collection's path and schema.
     """
     return replace_tables({name: read_documents(spark, path, schema) for name, (path, schema) in exports.items()}, root)
+
+
+def merge_delivery(spark: SparkSession, delivery: DataFrame, name: str, root: str, key: str, label: str) -> dict[str, DataFrame]:
+    """Bring the existing table ``name`` under ``root`` up to date with a delivery of new and corrected rows.
+
+    Repeated rows count once.  A row with a new ``key`` is added, one with a
+    known key replaces the old row.  A key with several different rows is in
+    conflict: the table keeps what it had, and the rows go to the table
+    ``<name>_set_aside`` with ``label`` as their delivery.  Both tables change
+    together, and the same delivery applied again changes neither.
+    """
+    table, aside = (read_current(spark, f"{root.rstrip('/')}/{t}") for t in (name, f"{name}_set_aside"))
+    rows = delivery.select(table.columns).distinct()
+    several = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select(key)
+    good = rows.join(several, key, "left_anti").select(table.columns)
+    merged = table.join(good, key, "left_anti").select(table.columns).unionByName(good)
+    conflicts = rows.join(several, key, "left_semi").withColumn("delivery", F.lit(label)).select(aside.columns)
+    return replace_tables({name: merged, f"{name}_set_aside": aside.unionByName(conflicts).distinct()}, root)
+
+
+def create_merged_table(rows: DataFrame, name: str, root: str) -> None:
+    """Start table ``name`` with ``rows`` and an empty table for rows set aside."""
+    replace_tables({name: rows, f"{name}_set_aside": rows.limit(0).withColumn("delivery", F.lit(""))}, root)

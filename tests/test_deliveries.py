@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from ledgerlake.plans.deliveries import load_csv_deliveries, load_exported_documents
+from ledgerlake.plans.deliveries import create_merged_table, load_csv_deliveries, load_exported_documents, merge_delivery
 from ledgerlake.sources import bulk_load_csv, read_current, read_documents, replace_tables, write_csv
 
 PEOPLE = "id bigint, name string, born date, score float"
@@ -89,3 +89,19 @@ def test_values_that_do_not_fit_fail_the_read(spark, out_dir, line):
     path = _write(out_dir, "films.json", '{"_id": "fine"}\n' + line + "\n")
     with pytest.raises(Exception):
         read_documents(spark, path, spark.createDataFrame([], FILMS).schema).collect()
+
+
+def test_deliveries_add_correct_and_set_aside(spark, out_dir):
+    schema = "id bigint, status string"
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    frame = lambda r: spark.createDataFrame(r, schema)
+    create_merged_table(frame([]), "orders", out_dir)
+    merge = lambda label, r: merge_delivery(spark, frame(r), "orders", out_dir, "id", label)
+    assert rows(merge("1", [(1, "new"), (1, "new"), (2, "new")])["orders"]) == [(1, "new"), (2, "new")]
+    for _ in range(2):  # the second time changes nothing
+        found = merge("2", [(2, None), (1, "a"), (1, "b"), (3, "c"), (3, "d"), (4, "new")])
+        assert rows(found["orders"].fillna("-")) == [(1, "new"), (2, "-"), (4, "new")]
+        assert rows(found["orders_set_aside"]) == [(1, "a", "2"), (1, "b", "2"), (3, "c", "2"), (3, "d", "2")]
+    with pytest.raises(Exception):  # deliberately broken delivery
+        merge_delivery(spark, frame([(9, "x")]).selectExpr("id", "raise_error('broken') AS status"), "orders", out_dir, "id", "3")
+    assert read_current(spark, f"{out_dir}/orders").count() == 3
