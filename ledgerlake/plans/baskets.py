@@ -1,8 +1,8 @@
-"""What products sell: which are bought together, and which earn the most."""
+"""What products sell: which are bought together, which earn the most, how many will sell."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import pairs_within, running_total
@@ -58,9 +58,47 @@ def product_abc_classes(orders: DataFrame, lines: DataFrame, catalog: DataFrame)
     return listed.select("product_id", "revenue", share(F.col("_before") + F.col("revenue")).alias("cumulative_share"), grade.alias("class"))
 
 
+def product_demand_forecast(orders: DataFrame, lines: DataFrame, months: int = 12) -> DataFrame:
+    """Units of each product expected in the latest month L and in the month after, with those really sold in L.
+
+    A line counts from the month of its order's first approved date.  The
+    forecast is the product's mean over the ``months`` before the month in
+    question, or since its first sale if that is later, and never negative; a
+    single odd month moves it little.  Products first sold in L have no rows.
+    """
+    dated = approved(orders).groupBy("order_id").agg(F.min("order_date").alias("day"))
+    number = (F.year("day") * 12 + F.month("day") - 1).alias("sold")
+    work_root(orders.sparkSession)
+    monthly = lines.join(dated, "order_id").groupBy("product_id", number).agg(F.sum("quantity").alias("units")).checkpoint()
+    last = monthly.agg(F.max("sold")).scalar()
+    units = F.col("units")
+
+    def expected(month: Column) -> Column:
+        recent = (F.col("sold") < month) & (F.col("sold") >= month - months)
+        since = F.least(month - F.min("sold"), F.lit(months))
+        return F.greatest(F.coalesce(F.sum(F.when(recent, units)), F.lit(0.0)) / since, F.lit(0.0))
+
+    known = monthly.withColumn("last", last).groupBy("product_id", "last").agg(
+        F.min("sold").alias("first"),
+        F.array(
+            F.struct(F.lit(0).alias("ahead"), F.when(F.min("sold") < F.col("last"), expected(F.col("last"))).alias("forecast_units"),
+                     F.coalesce(F.sum(F.when(F.col("sold") == F.col("last"), units)), F.lit(0.0)).alias("actual_units")),
+            F.struct(F.lit(1).alias("ahead"), expected(F.col("last") + 1).alias("forecast_units"), F.lit(None).cast("double").alias("actual_units")),
+        ).alias("rows"),
+    )
+    spread = known.where("first < last").select("product_id", "last", F.explode("rows").alias("r"))
+    month = F.col("last") + F.col("r.ahead")
+    first_day = F.make_date(F.floor(month / 12).cast("int"), month % 12 + 1, F.lit(1))
+    return spread.select("product_id", first_day.alias("month"), "r.forecast_units", "r.actual_units")
+
+
 def products_bought_together_job(spark: SparkSession, base: str) -> DataFrame:
     return products_bought_together(read_table(spark, base, "order_lines"))
 
 
 def product_abc_classes_job(spark: SparkSession, base: str) -> DataFrame:
     return product_abc_classes(read_orders(spark, base), read_lines(spark, base), read_catalog(spark, base))
+
+
+def product_demand_forecast_job(spark: SparkSession, base: str) -> DataFrame:
+    return product_demand_forecast(read_orders(spark, base), read_lines(spark, base))
