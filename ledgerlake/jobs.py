@@ -7,9 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake import streaming
-from ledgerlake.plans import approx, baskets, customers, documents, film_links, film_search, hotel, loading, model, normalize, quality, refresh, retail, rooms, sales
+from ledgerlake.plans import approx, baskets, customers, documents, film_links, film_search, hotel, loading, model, normalize, quality, refresh, retail, rooms, sales, theaters
 
-_MODULES = (retail, customers, baskets, hotel, documents, film_search, film_links, quality, loading, normalize, refresh, sales, rooms, approx, model)
+_MODULES = (retail, customers, baskets, hotel, documents, film_search, film_links, quality, loading, normalize, refresh, sales, rooms, theaters, approx, model)
 
 
 def job(name: str) -> Callable[[SparkSession, str], DataFrame]:
