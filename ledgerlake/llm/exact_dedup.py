@@ -106,7 +106,7 @@ def _groups(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def exact_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", table_bytes: int = 96 << 20
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", table_bytes: int = 48 << 20
 ) -> DataFrame:
     """One row per document: its id, keep_id, group_size, kept and text_sha256.
 

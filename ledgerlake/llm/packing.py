@@ -55,14 +55,18 @@ def byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
     return {bytes(letters[letter] for letter in token): rank for token, rank in vocabulary.items()}
 
 
+#: Bytes that a remembered word takes besides its letters and ids.
+_ENTRY = 150
+
+
 class WordEncoder:
-    """Token ids of texts as little-endian 32-bit bytes, remembering words already seen.
+    """Token ids of texts as little-endian 32-bit bytes, remembering about ``remembered`` bytes of words already seen.
 
     Texts that hold the string of a special token go to the tokenizer itself,
     all others to a faster encoder of the same vocabulary; the ids are the same.
     """
 
-    def __init__(self, tokenizer_json: str, remembered: int = 1_600_000):
+    def __init__(self, tokenizer_json: str, remembered: int = 64 << 20):
         import tiktoken
         from tokenizers import Tokenizer
 
@@ -75,7 +79,7 @@ class WordEncoder:
         self.fast = tiktoken.Encoding("words", pat_str=_CUTS, mergeable_ranks=ranks, special_tokens={})
         self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         self.token_bytes[list(ranks.values())] = list(map(len, ranks))
-        self.remembered = remembered
+        self.remembered, self.held = remembered, 0
         self.words: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
@@ -94,6 +98,7 @@ class WordEncoder:
         cuts = ((np.searchsorted(ends, np.cumsum(lengths + 1)) + 1) * 4).tolist()
         data = ids.tobytes()
         self.words.update((word, data[a:b]) for word, a, b in zip(words, [0, *cuts], cuts))
+        self.held += len(data) + int(lengths.sum()) + _ENTRY * len(new)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text.
@@ -102,8 +107,9 @@ class WordEncoder:
         one by one; texts with longer runs of white space are encoded whole.
         """
         split = [None if _has_runs(text) else text.split(" ") for text in texts]
-        if len(self.words) > self.remembered:
+        if self.held > self.remembered:
             self.words.clear()
+            self.held = 0
         if new := set().union(*filter(None, split)).difference(self.words, [""]):
             self._learn(new)
         self.words[""] = self._ids(" ").tobytes()

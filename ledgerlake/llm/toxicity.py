@@ -35,7 +35,7 @@ _SURE = 6.0
 #: Words of each text that the field learns from; the document score learns from all.
 _LONG = 1000
 #: The largest number of word scores a task remembers.
-_REMEMBERED = 400_000
+_REMEMBERED = 200_000
 _SCORES = "id long, score double, spans array<struct<start:int,end:int,probability:double>>"
 
 
@@ -202,7 +202,7 @@ def _chances(texts: pa.Array, model: ToxicityModel, factor: _Factors) -> list[np
     return marginals(factors, model.moves)
 
 
-def _parts(batches: Iterator[pa.RecordBatch], most: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def _parts(batches: Iterator[pa.RecordBatch], most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The batches in parts of about ``most`` bytes, which bounds a task's memory."""
     for batch in batches:
         rows = max(1, batch.num_rows * most // max(batch.nbytes, most))
