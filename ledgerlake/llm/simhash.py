@@ -48,7 +48,7 @@ def _fingerprints(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = (fingerprint(text or b"", words) for text in batch.column(1).cast(pa.binary()).to_pylist())
-            yield pa.record_batch([batch.column(0), pa.array(prints, pa.int64())], names=["id", "print"])
+            yield pa.record_batch([batch.column(0), pa.array(prints, pa.int64()), batch.column(2)], names=["id", "print", "text_key"])
 
     return run
 
@@ -94,6 +94,22 @@ def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(a[a != b]), pa.array(b[a != b])], names=["a", "b"])
 
 
+def _components(docs: DataFrame, words: int, id_col: str, text_col: str, bucket_rows: int) -> DataFrame:
+    """(id, text_key, print, component_id) of each document; ``text_key`` tells rows apart that repeat an id."""
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
+    prints = stored(texts.mapInArrow(_fingerprints(words), "id long, print long, text_key long"), "fingerprints")
+    classes = stored(prints.groupBy("print").agg(F.min("id").alias("first_id")), "fingerprint-classes")
+    keys = classes.select("print", F.explode(_buckets(F.col("print"))).alias("bucket"))
+    dealt = deal_buckets(keys, "bucket", "print", bucket_rows).select("bucket", "low", "high", "print")
+    roots = connected(by_cell(dealt, "bucket").mapInArrow(_link, "a long, b long"), "fingerprint-links")
+    members = classes.join(roots, F.col("print") == F.col("node"), "left").select(
+        "print", "first_id", F.coalesce("root", "print").alias("root")
+    )
+    named = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    components = members.join(named, "root").select("print", "component_id")
+    return prints.join(components, "print").select("id", "text_key", "print", "component_id")
+
+
 def near_duplicates(
     docs: DataFrame, words: int = 3, id_col: str = "doc_id", text_col: str = "text", bucket_rows: int = 2048
 ) -> DataFrame:
@@ -105,29 +121,22 @@ def near_duplicates(
     linked like any other.  A NULL id never becomes a component's id unless
     all ids of the component are NULL.  An empty table gives no rows.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    prints = stored(texts.mapInArrow(_fingerprints(words), "id long, print long"), "fingerprints")
-    classes = stored(prints.groupBy("print").agg(F.min("id").alias("first_id")), "fingerprint-classes")
-    keys = classes.select("print", F.explode(_buckets(F.col("print"))).alias("bucket"))
-    dealt = deal_buckets(keys, "bucket", "print", bucket_rows).select("bucket", "low", "high", "print")
-    roots = connected(by_cell(dealt, "bucket").mapInArrow(_link, "a long, b long"), "fingerprint-links")
-    members = classes.join(roots, F.col("print") == F.col("node"), "left").select(
-        "print", "first_id", F.coalesce("root", "print").alias("root")
-    )
-    named = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = members.join(named, "root").select("print", "component_id")
-    return prints.join(components, "print").select(
-        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    found = _components(docs, words, id_col, text_col, bucket_rows)
+    return found.select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, words: int = 3, id_col: str = "doc_id", text_col: str = "text", bucket_rows: int = 2048
+) -> DataFrame:
     """The documents with the smallest id of their group, with all their columns.
 
-    Documents without an id stay, since no other row can be told to stand for them.
+    Documents without an id stay, since no other row can be told to stand for
+    them.  Rows that repeat an id are told apart by their texts.
     """
-    found = near_duplicates(docs, words, id_col, text_col)
-    return docs.join(found.where(F.col(id_col) != F.col("component_id")).select(id_col), id_col, "left_anti").select(docs.columns)
+    found = _components(docs, words, id_col, text_col, bucket_rows)
+    copies = found.where("id <> component_id").select(F.col("id").alias("__id"), F.col("text_key").alias("__key"))
+    same = (F.col(id_col) == F.col("__id")) & (F.xxhash64(text_col) == F.col("__key"))
+    return docs.join(copies, same, "left_anti")
 
 
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:

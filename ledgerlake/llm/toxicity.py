@@ -231,9 +231,14 @@ def _scorer(model: ToxicityModel | None):
 
 
 def _spans(text: pa.StringScalar, chances: np.ndarray) -> list[dict]:
-    """Where the tokens at 0.5 or more lie in the lower-cased text, in characters."""
-    found = zip(_TOKEN.finditer(text.as_py().lower()), chances.tolist())
-    return [{"start": m.start(), "end": m.end(), "probability": p} for m, p in found if p >= 0.5]
+    """Where the tokens at 0.5 or more lie in the text, in characters."""
+    whole = text.as_py()
+    lower = whole.lower()
+    found = [(m.start(), m.end(), p) for m, p in zip(_TOKEN.finditer(lower), chances.tolist()) if p >= 0.5]
+    if len(lower) != len(whole):  # some capitals become several characters in lower case
+        place = [i for i, character in enumerate(whole) for _ in character.lower()]
+        found = [(place[start], place[end - 1] + 1, p) for start, end, p in found]
+    return [{"start": start, "end": end, "probability": p} for start, end, p in found]
 
 
 def held_out(key: Column) -> Column:

@@ -3,8 +3,8 @@
 An ARC file begins with a version block that names the fields of all header
 lines after it; each record is one such line and as many bytes as its last
 field declares.  The converter reads both versions and writes for each record
-an equivalent WARC record: type, identifier, date in ISO form, and SHA-1
-digests of block and payload.  A payload that an earlier record holds becomes a
+an equivalent WARC record: type, identifier, date in ISO form, and the SHA-1
+digest of its payload.  A payload that an earlier record holds becomes a
 revisit record, which keeps the HTTP headers and points to that record.
 
 WARC files are written by Spark's text writer, whose line separator is the
@@ -110,12 +110,14 @@ def _convert(key_header: str):
     return run
 
 
-def write_warc(archives: DataFrame, path: str, key_header: str = "X-Record-Key", min_bytes: int = 0) -> None:
+def write_warc(archives: DataFrame, path: str, key_header: str = "X-Record-Key", min_bytes: int = 0, file_records: int = 5000) -> None:
     """Convert ``archives`` (path, content: one ARC file a row) to gzip WARC files under ``path``.
 
     Of responses with equal payloads of at least ``min_bytes`` bytes, the one
     with the smallest number in its HTTP header ``key_header`` stays a response
-    (those without a number last); the others become revisits of it.
+    (those without a number last); the others become revisits of it.  A file
+    holds up to ``file_records`` records, since readers take each one whole.  An
+    empty table gives no records; a repeated record is one of its own.
     """
     records = stored(archives.select("path", "content").mapInArrow(_convert(key_header), _RECORDS), "arc-records")
     able = records.where((F.col("kind") == "response") & (F.col("size") >= min_bytes))
@@ -137,7 +139,7 @@ def write_warc(archives: DataFrame, path: str, key_header: str = "X-Record-Key",
     ]
     head = F.concat(F.concat_ws("\r\n", *lines), F.lit("\r\n\r\n"))
     record = F.concat(F.encode(head, "UTF-8"), block).cast("string").alias("value")
-    joined.select(record).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
+    joined.select(record).write.option("lineSep", "\r\n\r\n").options(compression="gzip", maxRecordsPerFile=file_records).text(path)
 
 
 def _parse_warc(key_header: str):
@@ -181,7 +183,7 @@ def read_warc(spark: SparkSession, path: str, key_header: str = "X-Record-Key")
     schema = "key long, record_id string, record_type string, payload_digest string, payload_bytes long, original string"
     records = stored(files.mapInArrow(_parse_warc(key_header), schema), "warc-records")
     originals = records.join(records.select(F.col("original").alias("record_id")).distinct(), "record_id", "left_semi")
-    originals = originals.select(F.col("record_id").alias("original"), F.col("key").alias("refers_to"))
+    originals = originals.groupBy(F.col("record_id").alias("original")).agg(F.min("key").alias("refers_to"))
     return records.join(originals, "original", "left").select(
         "key", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )

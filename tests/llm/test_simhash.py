@@ -63,3 +63,9 @@ def test_a_long_chain_is_one_group(table):
     for contract in (True, False):
         found = connected(table(chain, "a long, b long"), contract=contract).collect()
         assert {(r.node, r.root) for r in found} == {(i, 1) for i in range(2, 61)} | {(101, 100)}
+
+
+def test_rows_that_repeat_an_id_are_told_apart(table):
+    rows = [(1, "one two three four", 1, ""), (2, "one two three four", 1, ""), (2, "a text of its own", 1, "")]
+    kept = drop_near_duplicates(table(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(1, "one two three four"), (2, "a text of its own")]

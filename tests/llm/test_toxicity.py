@@ -88,3 +88,9 @@ def test_held_out_labels_are_never_learned(table):
     held = [(i, toxic) for i, _, toxic in rows if zlib.crc32(str(i).encode()) % 3 == 1]
     assert train(docs, table(held, "doc_id long, toxic int")) is None
     assert train(docs, table([(i, toxic) for i, _, toxic in rows], "doc_id long, toxic int")) is not None
+
+
+def test_spans_refer_to_the_text_as_written(table, model):
+    # a capital that becomes two characters in lower case stands before the insult
+    (row,) = score_toxicity(table([(1, "İİİ Blorg İ snarp!")], "doc_id long, text string"), model).collect()
+    assert ["İİİ Blorg İ snarp!"[s.start : s.end] for s in row.spans] == ["Blorg", "snarp"]

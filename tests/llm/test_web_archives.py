@@ -65,3 +65,13 @@ def test_short_payloads_stay_responses_where_asked(spark, table, out_dir):
     write_warc(table([("one", bytearray(arc(1, RECORDS)))], "path string, content binary"), f"{out_dir}/warc", min_bytes=5)
     found = read_warc(spark, f"{out_dir}/warc").collect()
     assert sorted(r.key for r in found if r.record_type == "revisit") == [5]
+
+
+def test_small_files_empty_tables_and_repeated_archives(spark, table, out_dir):
+    schema = "path string, content binary"
+    write_warc(table([("one", bytearray(arc(1, RECORDS)))] * 2, schema), f"{out_dir}/warc", file_records=3)
+    files = sorted(Path(f"{out_dir}/warc").glob("*.gz"))
+    assert all(gzip.decompress(f.read_bytes()).count(b"WARC/1.0\r\n") <= 3 for f in files)
+    assert len(read_warc(spark, f"{out_dir}/warc").collect()) == 8
+    write_warc(table([], schema), f"{out_dir}/none")
+    assert read_warc(spark, f"{out_dir}/none").collect() == []
