@@ -6,8 +6,9 @@ pages of the host.  Runs that repeat become repeated groups, runs that some
 pages lack become optional ones, and texts that differ become slots; a text
 that all pages share stays as part of the template.
 
-The wrapper then tells for each slot whether it holds the page's own text.
-Slots in menus, headers, footers, notices, adverts, forms and reader comments
+A page is read by matching it against the wrapper: texts at a place of the
+template go, whatever elements they stand in.  The wrapper then tells for each
+slot whether it holds the page's own text.  Slots in menus, headers, footers, notices, adverts, forms and reader comments
 do not, nor does template text; where a host marks its articles, only slots
 within them do.  Pages are read by these decisions, so shapes that the sample
 lacks are still read, by the same rules without the host's evidence.
@@ -182,33 +183,30 @@ def _block(path: str) -> str:
 
 
 def infer_wrapper(pages: list[str]) -> dict:
-    """The wrapper of pages of one host: its ``shape`` and, by path, whether a slot is ``kept``.
+    """The wrapper of pages of one host: its ``shape``, its ``template`` and, by path, whether a slot is ``kept``.
 
     ``opened`` are the elements that hold most of what differs between the
     pages, though their names tell of something else.
 
-    A text is template only if at least three pages with different texts share
-    it and it lies outside their articles.
+    The template holds the texts that at least three pages and more than half of
+    them share, in the order in which the aligned pages have them.
     """
     shape: list = []
+    orders: list[list[tuple[str, str, int]]] = []
     paths: set[str] = set()
     articles: frozenset[str] = frozenset()
     pages_with: Counter = Counter()
-    texts: dict[str, list[set]] = {}
     distinct = sorted(set(filter(None, pages)))
     for page in distinct:
-        found: dict[str, set] = {}
         order = []
         parts = list(pieces(page))
         articles |= _opened_articles(_lengths(parts))
         for path, text, _ in parts:
             if text := " ".join(text.split()):
-                found.setdefault(_block(path), set()).add(text)
                 order.append(path)
         paths.update(order)
-        for path, values in found.items():
-            texts.setdefault(path, []).append(values)
-            pages_with.update((path, text) for text in values)
+        orders.append(_blocks(parts))
+        pages_with.update({(path, text) for path, text, _ in orders[-1]})
         folded = _fold(order)
         if len(folded) <= _PARTS:
             shape = align(shape, folded) if shape else folded
@@ -217,9 +215,39 @@ def infer_wrapper(pages: list[str]) -> dict:
         own[path] += len(text) if count == 1 else 0
     opened = _opened(own, most=len(distinct) >= 3)
     marked = any(_in_article(path) and not _aside(path, opened | articles) for path in paths)
-    shared = {path for path, values in texts.items() if len(values) == len(distinct) >= 3 and all(v == values[0] for v in values)}
-    kept = {path: not _aside(path, opened) and (_in_article(path) if marked else _block(path) not in shared) for path in paths}
-    return {"shape": _written(shape), "kept": kept, "marked": marked, "opened": sorted(opened)}
+    often = lambda count: count >= 3 and 2 * count > len(distinct)
+    aligned: list = []
+    for blocks in orders:
+        shared = [f"{path}\n{text}" for path, text, _ in blocks if text and often(pages_with[path, text])]
+        aligned = align(aligned, shared) if aligned else shared
+    template = [_core(item) for item in aligned]
+    stands = Counter(place for blocks in orders for place in _matched(blocks, template))
+    template = [item for place, item in enumerate(template) if often(stands[place])]
+    kept = {path: not _aside(path, opened) and (_in_article(path) or not marked) for path in paths}
+    return {"shape": _written(shape), "template": template, "kept": kept, "marked": marked, "opened": sorted(opened)}
+
+
+def _blocks(parts: list[tuple[str, str, bool]]) -> list[tuple[str, str, int]]:
+    """(path, text, parts) of each block of text: parts within one line belong together."""
+    found: list[tuple[str, list[str]]] = []
+    for path, text, apart in parts:
+        if apart or not found:
+            found.append((_block(path), []))
+        found[-1][1].append(text)
+    return [(path, " ".join("".join(texts).split()), len(texts)) for path, texts in found]
+
+
+def _matched(blocks: list[tuple[str, str, int]], template: list[str]) -> list[int | None]:
+    """The place in the template that each block stands at, in rising order; None for slots."""
+    places: dict[str, list[int]] = {}
+    for place, item in enumerate(template):
+        places.setdefault(item, []).append(place)
+    reached, found = 0, []
+    for path, text, _ in blocks:
+        place = next((p for p in places.get(f"{path}\n{text}", ()) if p >= reached), None)
+        reached = reached if place is None else place + 1
+        found.append(place)
+    return found
 
 
 def _written(shape: list) -> str:
@@ -295,14 +323,19 @@ def main_text(page: str, wrapper: dict | None) -> str:
     known = frozenset(wrapper["opened"]) if wrapper else frozenset()
     articles = _opened_articles(_lengths(parts)) if marked else frozenset()
     opened = known | articles
+    # articles are the page's own; elsewhere the template's texts are not
+    slots = [True] * len(parts)
+    if wrapper and not marked:
+        blocks = _blocks(parts)
+        slots = [place is None for block, place in zip(blocks, _matched(blocks, wrapper["template"])) for _ in range(block[2])]
     found = []
-    for path, text, apart in parts:
+    for (path, text, apart), slot in zip(parts, slots):
         keep = kept.get(path) if not articles and (marked or not (wrapper and wrapper["marked"])) else None
         if keep is None:
             keep = not _aside(path, opened) and (_in_article(path) or not marked)
         if apart:
             found.append(" ")
-        if keep:
+        if keep and slot:
             found.append(html.unescape(text))
     return " ".join("".join(found).split())
 

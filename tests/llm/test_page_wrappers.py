@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from ledgerlake.llm import page_wrappers
 from ledgerlake.llm.page_wrappers import extract_text, infer_wrapper, main_text
 
 
@@ -73,3 +74,18 @@ def test_broken_and_empty_pages(table):
         main_text(html, infer_wrapper([html]))
     assert main_text("a < b", None) == "a < b"
     assert extract_text(table([], "page_id long, url string, html string")).count() == 0
+
+
+def test_the_aligned_template_tells_texts_apart_where_names_do_not(monkeypatch):
+    """Made-up pages of plain elements: a notice on most of them, and a story that quotes the menu."""
+    pages, expected = [], []
+    for i in range(8):
+        story = [f"Story {i} of <i>many</i>", *["Offers"] * (i == 7)]
+        lines = ["Shop", "Offers", *["We like cookies"] * (i > 2), *story, "Call us"]
+        pages.append(f"<body>{''.join(f'<div>{line}</div>' for line in lines)}</body>")
+        expected.append(" ".join(story).replace("<i>", "").replace("</i>", ""))
+    wrapper = infer_wrapper(pages)
+    assert [main_text(page, wrapper) for page in pages] == expected
+    monkeypatch.setattr(page_wrappers, "align", lambda wrapper, page: wrapper)
+    wrapper = infer_wrapper(pages)
+    assert [main_text(page, wrapper) for page in pages] != expected
