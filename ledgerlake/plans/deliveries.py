@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.sources import bulk_load_csv, read_current, read_documents, replace_tables
+from ledgerlake.sources import bulk_load_csv, read_documents, read_tables, replace_tables
 
 
 def load_csv_deliveries(spark: SparkSession, deliveries: dict[str, tuple[str, str]], root: str) -> dict[str, DataFrame]:
@@ -21,8 +21,8 @@ def load_csv_deliveries(spark: SparkSession, deliveries: dict[str, tuple[str, st
     columns and types decide what fits.  Every row is loaded, repeats included,
     and text stays byte for byte.
     """
-    tables = {name: read_current(spark, f"{root.rstrip('/')}/{name}").schema for name in deliveries}
-    return replace_tables({name: bulk_load_csv(spark, path, tables[name], sep) for name, (path, sep) in deliveries.items()}, root)
+    tables = read_tables(spark, root, deliveries)
+    return replace_tables({name: bulk_load_csv(spark, path, tables[name].schema, sep) for name, (path, sep) in deliveries.items()}, root)
 
 
 def load_exported_documents(spark: SparkSession, exports: dict[str, tuple[str, T.StructType]], root: str) -> dict[str, DataFrame]:
@@ -42,7 +42,7 @@ def merge_delivery(spark: SparkSession, delivery: DataFrame, name: str, root: st
     ``<name>_set_aside`` with ``label`` as their delivery.  Both tables change
     together, and the same delivery applied again changes neither.
     """
-    table, aside = (read_current(spark, f"{root.rstrip('/')}/{t}") for t in (name, f"{name}_set_aside"))
+    table, aside = read_tables(spark, root, [name, f"{name}_set_aside"]).values()
     rows = delivery.select(table.columns).distinct()
     several = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select(key)
     good = rows.join(several, key, "left_anti").select(table.columns)

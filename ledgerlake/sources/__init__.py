@@ -30,6 +30,7 @@ from ledgerlake.sources.versions import (
     publish,
     read_current,
     read_records,
+    read_tables,
     replace_tables,
     write_data,
     write_version,
@@ -59,6 +60,7 @@ __all__ = [
     "read_jdbc",
     "read_records",
     "read_table",
+    "read_tables",
     "replace_tables",
     "report_name",
     "run_sql",

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -79,16 +80,28 @@ def replace_tables(frames: dict[str, DataFrame], root: str) -> dict[str, DataFra
     return {name: spark.read.parquet(f"{root}/{name}/version={version}") for name, version in versions.items()}
 
 
+def _current_versions(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, str]:
+    commits = read_records(spark, f"{root}/commits", _COMMITS).where(F.col("table_name").isin(list(names)))
+    return dict(commits.groupBy("table_name").agg(F.max_by("version", "stamp")).collect())
+
+
 def current_version(spark: SparkSession, table_path: str) -> str | None:
     """The label of the table's current version, or None."""
     root, name = _split(table_path)
-    commits = read_records(spark, f"{root}/commits", _COMMITS).where(F.col("table_name") == name)
-    return commits.agg(F.max_by("version", "stamp")).first()[0]
+    return _current_versions(spark, root, [name]).get(name)
+
+
+def read_tables(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """The current versions of several tables under ``root``, as of one moment."""
+    root, names = root.rstrip("/"), list(names)
+    versions = _current_versions(spark, root, names)
+    for name in names:
+        if name not in versions:
+            raise FileNotFoundError(f"no finished version of {root}/{name}")
+    return {name: spark.read.parquet(f"{root}/{name}/version={versions[name]}") for name in names}
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
     """The current version of the table at ``table_path``."""
-    version = current_version(spark, table_path)
-    if version is None:
-        raise FileNotFoundError(f"no finished version of {table_path}")
-    return spark.read.parquet(f"{table_path.rstrip('/')}/version={version}")
+    root, name = _split(table_path)
+    return read_tables(spark, root, [name])[name]
