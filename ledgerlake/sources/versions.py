@@ -77,7 +77,7 @@ def replace_tables(frames: dict[str, DataFrame], root: str) -> dict[str, DataFra
     versions = {name: write_data(df, f"{root}/{name}") for name, df in frames.items()}
     spark = next(iter(frames.values())).sparkSession
     publish(spark, root, versions)
-    return {name: spark.read.parquet(f"{root}/{name}/version={version}") for name, version in versions.items()}
+    return {name: spark.read.schema(frames[name].schema).parquet(f"{root}/{name}/version={version}") for name, version in versions.items()}
 
 
 def _current_versions(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, str]:
