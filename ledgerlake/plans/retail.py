@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import (
@@ -43,6 +43,7 @@ from ledgerlake.plans.retail_inputs import (
     with_revenue,
 )
 from ledgerlake.session import work_root
+from ledgerlake.sources import read_table
 
 DEFAULT_AS_OF = "2019-01-01"
 DEFAULT_BRANDS = ("Alder Bikes", "Corvo Cycles", "Fennic Wheels")
@@ -386,24 +387,21 @@ def second_customer_order(shoppers: DataFrame, orders: DataFrame, n: int = 2) ->
     return repeat_customer_order(shoppers, orders, n=n)
 
 
-def _max_gap_per_customer(shoppers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per known customer with two or more orders, the longest gap in days.
+def _max_gap_per_customer(orders: DataFrame) -> DataFrame:
+    """Per customer with two or more different orders, the longest gap in days.
 
-    Orders are first reduced to distinct (customer, date) pairs with their
-    counts, so the window over one customer's dates is bounded by the number
-    of days in the log, not by the number of its orders.  Two orders on one
-    day give a gap of 0.
+    Orders are reduced to the set of each customer's dates before they are
+    shuffled.  So a customer's share is bounded by the number of days in the log,
+    not by the number of its orders, and repeated rows need no step of their own:
+    a customer has several orders if not all of its rows have one hash.  Orders
+    on one day give a gap of 0.
     """
-    days = orders.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("_n"))
-    days = days.join(shoppers.select("customer_id").distinct(), "customer_id", "left_semi")
-    following = F.lead("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
-    gaps = days.withColumn("_gap", F.datediff(following, F.col("order_date")))
-    return (
-        gaps.groupBy("customer_id")
-        .agg(F.sum("_n").alias("_orders"), F.max("_gap").alias("_gap"))
-        .where(F.col("_orders") >= 2)
-        .select("customer_id", F.coalesce("_gap", F.lit(0)).cast("int").alias("max_interval_days"))
-    )
+    rows = orders.select("customer_id", "order_date", F.xxhash64(*orders.columns).alias("_row"))
+    dates = F.sort_array(F.collect_set("order_date")).alias("_dates")
+    held = rows.groupBy("customer_id").agg(dates, F.min("_row").alias("_least"), F.max("_row").alias("_most"))
+    following = F.slice("_dates", 2, F.size("_dates"))
+    gap = F.array_max(F.zip_with("_dates", following, lambda day, later: F.datediff(later, day)))
+    return held.where("_least < _most").select("customer_id", F.coalesce(gap, F.lit(0)).cast("int").alias("max_interval_days"))
 
 
 def max_order_gap(shoppers: DataFrame, orders: DataFrame, by_id: bool = False) -> DataFrame:
@@ -412,13 +410,11 @@ def max_order_gap(shoppers: DataFrame, orders: DataFrame, by_id: bool = False) -
     Groups are (first_name, last_name, job_title) as stored, so namesakes
     with one title merge; ``by_id`` keeps one row per customer instead.
     NULL last names and titles print as ``n\\a`` after grouping.  Longest
-    first.
+    first.  Repeated rows of either table count once.
     """
-    gaps = _max_gap_per_customer(shoppers, orders)
     names = ["first_name", "last_name", "job_title"]
-    named = gaps.join(
-        one_per_customer(shoppers, names) if by_id else shoppers.select("customer_id", *names), "customer_id"
-    )
+    known = one_per_customer(shoppers, names) if by_id else shoppers.select("customer_id", *names).distinct()
+    named = _max_gap_per_customer(orders).join(known, "customer_id")
     if by_id:
         out = named.select(
             "customer_id",
@@ -833,7 +829,7 @@ def second_customer_order_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def max_order_gap_job(spark: SparkSession, base: str) -> DataFrame:
-    return max_order_gap(read_shoppers(spark, base), read_orders(spark, base))
+    return max_order_gap(read_table(spark, base, "shoppers"), read_table(spark, base, "order_headers"))
 
 
 def max_order_gap_by_customer_job(spark: SparkSession, base: str) -> DataFrame:

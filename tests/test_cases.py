@@ -163,6 +163,16 @@ def test_order_sequence_and_gaps(spark):
     assert per_id == [(1, 10), (2, 0)]
 
 
+def test_order_gaps_count_repeated_rows_once_and_shuffle_a_row_per_customer(spark):
+    days = [D(2017, 1, 1) + dt.timedelta(day * day) for day in range(20)]
+    once = (2, 2, D(2017, 5, 1), None, "Approved")
+    orders = [(100 + i, 1, day, True, "Approved") for i, day in enumerate(days)] + [once, once, (3, 3, days[0], None, "Approved"), (3, 3, days[0], None, "Cancelled")]
+    s, o, _, _ = frames(spark, [shopper(1), shopper(1), shopper(2), shopper(3, "G")], orders, [])
+    assert sorted(tuple(r) for r in retail.max_order_gap(s, o).collect()) == [("F", "L", "Clerk", 37), ("G", "L", "Clerk", 0)]
+    # whole orders never reach the shuffle
+    assert "Window" not in retail.max_order_gap(s, o)._jdf.queryExecution().toString()
+
+
 def booking(bid, y, m, d, adults=2, children=0, we=1, wk=1, price=100.0, status="Not_Canceled",
             segment="Online", repeated=0):
     return (bid, adults, children, we, wk, "Meal 1", 0, "Room 1", 10, y, m, d, segment, repeated, 0, 0,
