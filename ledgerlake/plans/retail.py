@@ -833,7 +833,7 @@ def max_order_gap_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def max_order_gap_by_customer_job(spark: SparkSession, base: str) -> DataFrame:
-    return max_order_gap_by_customer(read_shoppers(spark, base), read_orders(spark, base))
+    return max_order_gap_by_customer(read_table(spark, base, "shoppers"), read_table(spark, base, "order_headers"))
 
 
 def premium_brands_job(spark: SparkSession, base: str) -> DataFrame:

@@ -171,6 +171,8 @@ def test_order_gaps_count_repeated_rows_once_and_shuffle_a_row_per_customer(spar
     assert sorted(tuple(r) for r in retail.max_order_gap(s, o).collect()) == [("F", "L", "Clerk", 37), ("G", "L", "Clerk", 0)]
     # whole orders never reach the shuffle
     assert "Window" not in retail.max_order_gap(s, o)._jdf.queryExecution().toString()
+    per_id = sorted((r.customer_id, r.max_interval_days) for r in retail.max_order_gap_by_customer(s, o).collect())
+    assert per_id == [(1, 37), (3, 0)]
 
 
 def booking(bid, y, m, d, adults=2, children=0, we=1, wk=1, price=100.0, status="Not_Canceled",
