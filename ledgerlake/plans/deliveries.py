@@ -11,7 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.sources import bulk_load_csv, read_documents, read_tables, replace_tables
+from ledgerlake.sources import (
+    bulk_load_csv,
+    current_versions,
+    publish,
+    read_documents,
+    read_tables,
+    read_versions,
+    replace_tables,
+    write_data,
+)
 
 
 def load_csv_deliveries(spark: SparkSession, deliveries: dict[str, tuple[str, str]], root: str) -> dict[str, DataFrame]:
@@ -41,14 +50,28 @@ def merge_delivery(spark: SparkSession, delivery: DataFrame, name: str, root: st
     conflict: the table keeps what it had, and the rows go to the table
     ``<name>_set_aside`` with ``label`` as their delivery.  Both tables change
     together, and the same delivery applied again changes neither.
+
+    Each delivery adds a version with its rows to the table.  Of the older ones,
+    only those are written again that hold a row to replace.
     """
-    table, aside = read_tables(spark, root, [name, f"{name}_set_aside"]).values()
+    root, set_aside = root.rstrip("/"), f"{name}_set_aside"
+    versions = current_versions(spark, root, [name, set_aside])
+    table, aside = (read_versions(spark, f"{root}/{part}", versions[part]) for part in (name, set_aside))
     rows = delivery.select(table.columns).distinct()
     several = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select(key)
     good = rows.join(several, key, "left_anti").select(table.columns)
-    merged = table.join(good, key, "left_anti").select(table.columns).unionByName(good)
+    added = write_data(good, f"{root}/{name}")
+    good = read_versions(spark, f"{root}/{name}", [added], table.schema)
+    holder = F.regexp_extract("_metadata.file_path", "/version=([^/]+)/[^/]+$", 1).alias("_version")
+    replaced = {row[0] for row in table.select(key, holder).join(good, key, "left_semi").select("_version").distinct().collect()}
+    parts = [version for version in versions[name] if version not in replaced] + [added]
+    if replaced:
+        left = read_versions(spark, f"{root}/{name}", replaced, table.schema).join(good, key, "left_anti").select(table.columns)
+        parts.append(write_data(left, f"{root}/{name}"))
     conflicts = rows.join(several, key, "left_semi").withColumn("delivery", F.lit(label)).select(aside.columns)
-    return replace_tables({name: merged, f"{name}_set_aside": aside.unionByName(conflicts).distinct()}, root)
+    current = {name: parts, set_aside: [write_data(aside.unionByName(conflicts).distinct(), f"{root}/{set_aside}")]}
+    publish(spark, root, current)
+    return {part: read_versions(spark, f"{root}/{part}", current[part], df.schema) for part, df in ((name, table), (set_aside, aside))}
 
 
 def create_merged_table(rows: DataFrame, name: str, root: str) -> None:

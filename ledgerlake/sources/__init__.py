@@ -26,11 +26,13 @@ from ledgerlake.sources.tables import read_table, scan_table, table_path
 from ledgerlake.sources.versions import (
     append_record,
     current_version,
+    current_versions,
     new_version,
     publish,
     read_current,
     read_records,
     read_tables,
+    read_versions,
     replace_tables,
     write_data,
     write_version,
@@ -45,6 +47,7 @@ __all__ = [
     "create_table",
     "create_table_as",
     "current_version",
+    "current_versions",
     "drop_tables",
     "embedded_url",
     "export_report",
@@ -61,6 +64,7 @@ __all__ = [
     "read_records",
     "read_table",
     "read_tables",
+    "read_versions",
     "replace_tables",
     "report_name",
     "run_sql",

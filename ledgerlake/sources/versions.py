@@ -3,7 +3,9 @@
 Each write of a table goes to a new folder ``<root>/<table>/version=<stamp>``.
 It becomes current only by a record in ``<root>/commits``, written after the
 data is complete.  One record file may name versions of several tables, and a
-single file appears whole or not at all, so these tables change together.
+single file appears whole or not at all, so these tables change together.  It may
+also name several versions of one table, which then holds the rows of them all:
+a change to a few rows need not write the others again.
 Readers follow the records: a version whose write was interrupted is never
 read, whatever its label, and no earlier data is removed by the writer.
 """
@@ -17,6 +19,7 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _COMMITS = "stamp string, table_name string, version string"
 
@@ -38,10 +41,10 @@ def write_data(df: DataFrame, table_path: str, version: str | None = None) -> st
     return version
 
 
-def publish(spark: SparkSession, root: str, versions: dict[str, str]) -> None:
-    """Make finished versions of tables under ``root`` current, all at once."""
+def publish(spark: SparkSession, root: str, versions: dict[str, str | list[str]]) -> None:
+    """Make finished versions of tables under ``root`` current, all at once; a table may consist of several."""
     stamp = new_version()
-    rows = [(stamp, name, version) for name, version in versions.items()]
+    rows = [(stamp, name, part) for name, version in versions.items() for part in ([version] if isinstance(version, str) else version)]
     append_record(spark.createDataFrame(rows, _COMMITS), f"{root.rstrip('/')}/commits")
 
 
@@ -80,25 +83,39 @@ def replace_tables(frames: dict[str, DataFrame], root: str) -> dict[str, DataFra
     return {name: spark.read.schema(frames[name].schema).parquet(f"{root}/{name}/version={version}") for name, version in versions.items()}
 
 
-def _current_versions(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, str]:
+def _recorded_versions(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, list[str]]:
     commits = read_records(spark, f"{root}/commits", _COMMITS).where(F.col("table_name").isin(list(names)))
-    return dict(commits.groupBy("table_name").agg(F.max_by("version", "stamp")).collect())
+    records = commits.groupBy("table_name", "stamp").agg(F.sort_array(F.collect_list("version")).alias("versions"))
+    return dict(records.groupBy("table_name").agg(F.max_by("versions", "stamp")).collect())
 
 
 def current_version(spark: SparkSession, table_path: str) -> str | None:
-    """The label of the table's current version, or None."""
+    """The label of the table's current version, the newest if it consists of several, or None."""
     root, name = _split(table_path)
-    return _current_versions(spark, root, [name]).get(name)
+    return max(_recorded_versions(spark, root, [name]).get(name, []), default=None)
 
 
-def read_tables(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    """The current versions of several tables under ``root``, as of one moment."""
+def current_versions(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, list[str]]:
+    """The labels of the versions that each of several tables under ``root`` consists of, as of one moment."""
     root, names = root.rstrip("/"), list(names)
-    versions = _current_versions(spark, root, names)
+    versions = _recorded_versions(spark, root, names)
     for name in names:
         if name not in versions:
             raise FileNotFoundError(f"no finished version of {root}/{name}")
-    return {name: spark.read.parquet(f"{root}/{name}/version={versions[name]}") for name in names}
+    return versions
+
+
+def read_versions(spark: SparkSession, table_path: str, versions: Iterable[str], schema: T.StructType | None = None) -> DataFrame:
+    """The rows of some versions of the table at ``table_path``."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(*[f"{table_path.rstrip('/')}/version={version}" for version in versions])
+
+
+def read_tables(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """The current rows of several tables under ``root``, as of one moment."""
+    root, names = root.rstrip("/"), list(names)
+    versions = current_versions(spark, root, names)
+    return {name: read_versions(spark, f"{root}/{name}", versions[name]) for name in names}
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:

@@ -105,3 +105,15 @@ def test_deliveries_add_correct_and_set_aside(spark, out_dir):
     with pytest.raises(Exception):  # deliberately broken delivery
         merge_delivery(spark, frame([(9, "x")]).selectExpr("id", "raise_error('broken') AS status"), "orders", out_dir, "id", "3")
     assert read_current(spark, f"{out_dir}/orders").count() == 3
+
+
+def test_a_delivery_writes_only_what_it_changes(spark, out_dir):
+    merge = lambda label, rows: merge_delivery(spark, spark.createDataFrame(rows, "id bigint, status string"), "orders", out_dir, "id", label)["orders"]
+    create_merged_table(spark.createDataFrame([], "id bigint, status string"), "orders", out_dir)
+    first = set(merge("1", [(i, "old") for i in range(100)]).inputFiles())
+    second = set(merge("2", [(i, "old") for i in range(100, 103)]).inputFiles())
+    assert first < second  # nothing to replace
+    third = merge("3", [(101, "new"), (200, "new")])
+    assert first < set(third.inputFiles()) and not (second - first) & set(third.inputFiles())
+    found = dict(read_current(spark, f"{out_dir}/orders").collect())
+    assert found == {i: "old" for i in range(103)} | {101: "new", 200: "new"}
