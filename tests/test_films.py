@@ -4,9 +4,15 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
+from itertools import permutations
 
-from ledgerlake.plans.film_links import costar_links, film_recommendations
+import numpy as np
+
+from ledgerlake.plans import film_links
+from ledgerlake.plans.film_links import costar_links, film_recommendations, linked_films
 from ledgerlake.plans.film_search import build_film_index, search_films, write_film_index
+from ledgerlake.plans.film_tastes import Fame
 
 
 def test_terms_are_unicode_words_and_rare_ones_weigh_more(spark, out_dir):
@@ -45,6 +51,36 @@ def test_recommendations_follow_tastes_better_than_popularity(spark):
     assert sorted(r.rank for r in found if r.email == "newcomer") == list(range(1, 9))
 
 
+def test_links_are_the_strongest_of_all_pairs_and_pairs_are_never_sent(spark, monkeypatch):
+    monkeypatch.setattr(film_links, "_PART", 8)
+    deal = random.Random(2)
+    # made-up people; few films have many fans
+    drawn = [{int(60 * deal.random() ** 2) for _ in range(deal.randint(1, 40))} for _ in range(50)]
+    order = [film for film, _ in sorted(Counter(f for films in drawn for f in films).items(), key=lambda c: (-c[1], c[0]))]
+    people = [sorted(order.index(f) for f in films) for films in drawn]
+    fans = Counter(f for films in people for f in films)
+    both = Counter(pair for films in people for pair in permutations(films, 2))
+    levels = Counter(fans.values())
+    fame = Fame(np.array(sorted(levels, reverse=True)), np.cumsum([levels[n] for n in sorted(levels, reverse=True)]))
+    baskets = spark.createDataFrame(list(enumerate(people)), "person long, films array<int>")
+    packets = linked_films(baskets, fame, neighbours=5, blocks=3).collect()
+    assert len(packets) <= 3 * 3 < len(both)
+    found = {}
+    for packet in packets:
+        for film, other, n in zip(packet.films, packet.others, packet.both):
+            assert other % 3 == packet.block and n == both[film, other]
+            found.setdefault(film, []).append(n / fans[other] ** 0.2)
+    for film in fans:
+        strengths = sorted((n / fans[b] ** 0.2 for (a, b), n in both.items() if a == film), reverse=True)[:5]
+        assert np.allclose(sorted(found.get(film, []), reverse=True), strengths)
+
+
+def test_no_known_films_give_no_recommendations(spark):
+    films = spark.createDataFrame([("a", "A")], "_id string, title string")
+    comments = spark.createDataFrame([("p", "other")], "email string, movie_id string")
+    assert film_recommendations(films, comments).collect() == []
+
+
 def test_chains_of_any_length_are_followed(spark):
     # a chain of thirty films, and a pair that nobody is linked to
     films = [(f"f{i:02}", [f"a{i:02}", f"a{i + 1:02}", None, f"a{i:02}"]) for i in range(30)]
