@@ -5,6 +5,8 @@ cell width of a place is in its own cell or a neighbouring one, so a place
 that finds another one that near is done.  The others look again in cells four
 times as wide.  The first cells are so small that none holds many places, and
 those that still search in wide cells are far apart, so no step compares all with all.
+The places of a first cell stay together in one row.  A place meets such rows, not
+single places, and keeps the nearest of each, so no task holds or sorts all pairs.
 """
 
 from __future__ import annotations
@@ -30,18 +32,26 @@ def located(theaters: DataFrame) -> DataFrame:
     return rows.select("theater_id", lon.alias("lon"), (F.col("lat") + 0.0).alias("lat"))
 
 
-def _cells(width_power: int, around: bool) -> Column:
-    """The cell of a place, or the 27 cells on and around it."""
+def _cell(width_power: int) -> list[Column]:
+    """The three numbers of the cell of a place."""
     x, y = (F.cos(F.radians("lat")) * turn(F.radians("lon")) for turn in (F.cos, F.sin))
-    own = [F.floor(c * 2.0**width_power) for c in (x, y, F.sin(F.radians("lat")))]
-    steps = (-1, 0, 1) if around else (0,)
-    return F.explode(F.array(*[F.struct((own[0] + i).alias("i"), (own[1] + j).alias("j"), (own[2] + k).alias("k")) for i in steps for j in steps for k in steps]))
+    return [F.floor(c * 2.0**width_power) for c in (x, y, F.sin(F.radians("lat")))]
 
 
-def _haversine() -> Column:
-    """The haversine of the angle between (lon, lat) and (other_lon, other_lat)."""
-    half = lambda a, b: F.pow(F.sin(F.radians(F.col(a) - F.col(b)) / 2), 2)
-    return half("lat", "other_lat") + F.cos(F.radians("lat")) * F.cos(F.radians("other_lat")) * half("lon", "other_lon")
+def _cells_around(width_power: int) -> Column:
+    """The cells on and around that of a place, without those that the sphere doesn't touch."""
+    i, j, k = _cell(width_power)
+    steps = (-1, 0, 1)
+    cells = F.array(*[F.struct((i + a).alias("i"), (j + b).alias("j"), (k + c).alias("k")) for a in steps for b in steps for c in steps])
+    # no corner of a cell is farther from its centre than 0.87 widths
+    height = lambda cell: F.sqrt(sum(F.pow(cell[n] + 0.5, F.lit(2)) for n in "ijk"))
+    return F.explode(F.filter(cells, lambda cell: F.abs(height(cell) - 2.0**width_power) < 0.9))
+
+
+def _haversine(other: Column) -> Column:
+    """The haversine of the angle between (lon, lat) and those of ``other``."""
+    half = lambda name: F.pow(F.sin(F.radians(F.col(name) - other[name]) / 2), 2)
+    return half("lat") + F.cos(F.radians("lat")) * F.cos(F.radians(other["lat"])) * half("lon")
 
 
 def nearest_theaters(theaters: DataFrame, crowd: int = 64) -> DataFrame:
@@ -58,14 +68,22 @@ def nearest_theaters(theaters: DataFrame, crowd: int = 64) -> DataFrame:
     found = shared.select("theater_id", together.alias("nearest_id"), F.lit(0.0).alias("distance_km"))
 
     power = _WIDEST
-    while power < _SMALLEST and (places.select(_cells(power, False).alias("cell")).groupBy("cell").count().agg(F.max("count")).first()[0] or 0) > crowd:
+    while power < _SMALLEST and (places.groupBy(*_cell(power)).count().agg(F.max("count")).first()[0] or 0) > crowd:
         power += 2
     searching = places.where("first = second").select("lon", "lat", F.col("first").alias("theater_id"))
-    others = places.select(F.col("lon").alias("other_lon"), F.col("lat").alias("other_lat"), F.col("first").alias("other_id"), "lon", "lat")
+    first = power
+    place = F.struct(F.col("first").alias("id"), "lon", "lat")
+    packs = places.groupBy(*[c.alias(n) for c, n in zip(_cell(power), "ijk")]).agg(F.collect_list(place).alias("places")).checkpoint()
     while True:
-        pairs = searching.withColumn("cell", _cells(power, True)).join(others.withColumn("cell", _cells(power, False)).drop("lon", "lat"), "cell")
-        best = F.min(F.struct(_haversine().alias("h"), F.col("other_id").alias("id"))).alias("best")
-        nearest = pairs.where("theater_id <> other_id").groupBy("theater_id").agg(best)
+        # a cell of this width is made of whole first cells
+        others = packs.select(F.struct(*[F.shiftright(n, first - power).alias(n) for n in "ijk"]).alias("cell"), "places")
+        # many times as many rows as places: never to be held whole by each task, as a broadcast would
+        pairs = searching.withColumn("cell", _cells_around(power)).join(others.hint("merge"), "cell")
+        apart = F.filter("places", lambda other: other["id"] != F.col("theater_id"))
+        near = F.array_min(F.transform(apart, lambda other: F.struct(_haversine(other).alias("h"), other["id"].alias("id"))))
+        # unpacked, so that the places are not carried on into the sort for the groups
+        found_near = pairs.select("theater_id", F.inline(F.array(near))).where("h IS NOT NULL")
+        nearest = found_near.groupBy("theater_id").agg(F.min(F.struct("h", "id")).alias("best"))
         # a chord is twice the root of the haversine; one cell width is sure to be covered
         if power > _WIDEST:
             nearest = nearest.where(4 * F.col("best.h") <= 4.0**-power)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import random
 
+from pyspark.sql.classic.dataframe import DataFrame
+
 from ledgerlake.plans.theaters import nearest_theaters
 
 SCHEMA = "_id string, location struct<geo struct<coordinates array<double>>>"
@@ -35,3 +37,21 @@ def test_remote_crowded_and_shared_places(spark):
 def test_a_single_theater_has_no_neighbour(spark):
     assert nearest_theaters(spark.createDataFrame([("a", (([1.0, 2.0],),))], SCHEMA)).collect() == []
     assert nearest_theaters(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_places_are_compared_without_a_row_for_each_pair(spark, monkeypatch):
+    """A place meets whole cells: what is grouped has one row for each cell near it, not one for each place."""
+    joined = []
+    plain = DataFrame.join
+
+    def join(self, other, on=None, how=None):
+        found = plain(self, other, on, how)
+        if on == "cell":
+            joined.append(found)
+        return found
+
+    monkeypatch.setattr(DataFrame, "join", join)
+    deal = random.Random(5)
+    rows = [(f"t{i:03}", (([13 + deal.random() / 10, 52 + deal.random() / 10],),)) for i in range(300)]
+    assert nearest_theaters(spark.createDataFrame(rows, SCHEMA), crowd=64).count() == 300
+    assert joined and joined[0].count() <= 300 * 27
