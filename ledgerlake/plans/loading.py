refresh_and_report: store rows with unique keys without looking for repeats

Symptom: the daily reload shuffled far more data than it read.
Evidence: rows already checked for unique keys were shuffled whole once more to drop repeats, which they can't have.
Fix: tables whose rows have a key of their own are converted and written as they are; others still drop repeats.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1364 -> 1122 s, shuffle 7.46 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 3.21 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 604 -> 487 MB; at 6 GB of input CPU 6153 -> 4595 s, shuffle 49.23 -> 19.34 GB, spill 2.33 -> 0.00 GB, read 11.00 -> 18.74 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 973 -> 805 MB; with hot keys, at 1 GB of input CPU 1346 -> 1066 s, shuffle 7.10 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 3.21 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 604 -> 487 MB.

@@ -13,10 +13,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlake.plans.retail_inputs import best_products
 from ledgerlake.schemas import (
     RETAIL_CUSTOMER,
+    RETAIL_KEYS,
     RETAIL_ORDER_ITEMS,
     RETAIL_ORDERS,
     RETAIL_PRODUCT,
@@ -44,7 +46,7 @@ def _counts(tables: dict[str, DataFrame], name_col: str, count_col: str) -> Data
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def typed_retail_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def typed_retail_tables(raw: dict[str, DataFrame], unique_keys: bool = False) -> dict[str, DataFrame]:
     """The five typed retail tables from the four raw inputs.
 
     Text keeps its bytes except the markers '', 'n/a' and 'NaN', which
@@ -52,12 +54,22 @@ def typed_retail_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     whole number.  Repeated rows are removed after conversion, so the
     stored tables hold none.  ``retail_product_cor`` keeps one listing per
     product, chosen on the raw values.
+
+    With ``unique_keys`` every row has a key of its own (``RETAIL_KEYS``).  Such
+    rows can't become equal, so they are not shuffled to look for repeats.
     """
+
+    def typed(name: str, schema: T.StructType) -> DataFrame:
+        rows, key = conform_schema(raw[name], schema), RETAIL_KEYS.get(name)
+        # '1' and '01' are two keys as texts, but one as numbers
+        stays_unique = unique_keys and key is not None and raw[name].schema[key].dataType == schema[key].dataType
+        return rows if stays_unique else rows.dropDuplicates()
+
     return {
-        "retail_customer": conform_schema(raw["shoppers"], RETAIL_CUSTOMER).dropDuplicates(),
-        "retail_orders": conform_schema(raw["order_headers"], RETAIL_ORDERS).dropDuplicates(),
-        "retail_order_items": conform_schema(raw["order_lines"], RETAIL_ORDER_ITEMS).dropDuplicates(),
-        "retail_product": conform_schema(raw["product_catalog"], RETAIL_PRODUCT).dropDuplicates(),
+        "retail_customer": typed("shoppers", RETAIL_CUSTOMER),
+        "retail_orders": typed("order_headers", RETAIL_ORDERS),
+        "retail_order_items": typed("order_lines", RETAIL_ORDER_ITEMS),
+        "retail_product": typed("product_catalog", RETAIL_PRODUCT),
         "retail_product_cor": conform_schema(best_products(raw["product_catalog"]), RETAIL_PRODUCT),
     }
 

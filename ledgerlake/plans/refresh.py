@@ -85,7 +85,7 @@ def refresh_and_report(
         manifest += [(f"{name}:{check}", "check", counts[check], counts[check] == 0) for check in _checks(name)]
 
     good = {name: rows.where(F.size("failed") == 0).drop("failed") for name, rows in checked.items()}
-    typed = typed_retail_tables(good)
+    typed = typed_retail_tables(good, unique_keys=True)
     version = new_version()
     stored = {}
     for name, target in STORED_NAMES.items():

@@ -90,6 +90,18 @@ def test_refresh_sets_failing_rows_aside(spark, out_dir):
     assert [(r.order_id, r.failed) for r in aside] == [(13, ["key"])] * 2
 
 
+def test_typed_tables_look_for_repeats_only_where_there_can_be_some(spark):
+    raw = _clean_inputs(spark)
+    tables = loading.typed_retail_tables(raw, unique_keys=True)
+    for name in ("retail_customer", "retail_orders", "retail_order_items"):
+        assert "Exchange" not in _plan(tables[name])
+    # made-up keys that are different as texts only, and a product listed twice
+    texts = raw["order_lines"].limit(1).withColumn("order_item_id", F.explode(F.array(F.lit("1"), F.lit("01"))))
+    listed = raw["product_catalog"].unionByName(raw["product_catalog"])
+    tables = loading.typed_retail_tables(raw | {"order_lines": texts, "product_catalog": listed}, unique_keys=True)
+    assert tables["retail_order_items"].count() == 1 and tables["retail_product"].count() == 2
+
+
 def test_refresh_replaces_all_tables_or_none(spark, out_dir, monkeypatch):
     raw = _clean_inputs(spark)
     tables, reports = os.path.join(out_dir, "tables"), os.path.join(out_dir, "reports")
