refresh_and_report: sum the order lines once for both reports

Symptom: the two reports of the daily reload read, shuffled and summed all order lines twice.
Evidence: both plans begin with the same sums for each customer, but they are separate Spark jobs, so nothing was shared.
Fix: the sums, one row for each customer, stay on disk until both reports are written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1364 -> 1122 s, shuffle 7.46 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 3.21 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 604 -> 487 MB; at 6 GB of input CPU 6153 -> 4595 s, shuffle 49.23 -> 19.34 GB, spill 2.33 -> 0.00 GB, read 11.00 -> 18.74 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 973 -> 805 MB; with hot keys, at 1 GB of input CPU 1346 -> 1066 s, shuffle 7.10 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 3.21 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 604 -> 487 MB.

@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +26,7 @@ from pyspark.sql import types as T
 from ledgerlake.operators import distinct_rows
 from ledgerlake.plans import retail
 from ledgerlake.plans.loading import RETAIL_INPUTS, typed_retail_tables
+from ledgerlake.plans.retail_inputs import customer_spend
 from ledgerlake.schemas import RETAIL_KEYS, REQUIRED_COLUMNS, TEXT_LIMIT
 from ledgerlake.session import scratch_dir, work_root
 from ledgerlake.sources import export_report, new_version, publish, read_table, write_data
@@ -100,16 +102,21 @@ def refresh_and_report(
     publish(spark, table_dir, {t: version for t in [*STORED_NAMES.values(), *(f"quarantine_{n}" for n in checked)]})
 
     sheets = stored["shoppers"], stored["order_headers"], stored["order_lines"]
-    reports = {
-        "spend_extremes": retail.spend_extremes(*sheets),
-        "top_customers_per_segment": retail.top_customers_per_segment(*sheets),
-    }
-    for name, report in reports.items():
-        path = export_report(report, report_dir, name, run_ts)
-        rows = spark.read.option("header", True).csv(path).count()
-        manifest.append((name, "report", rows, rows > 0))
-        if fail_on_empty and rows == 0:
-            raise RuntimeError(f"report {name} is empty")
+    # both reports start from these sums, and Spark finds them in their plans
+    spend = customer_spend(*sheets[1:]).persist(StorageLevel.DISK_ONLY)
+    try:
+        reports = {
+            "spend_extremes": retail.spend_extremes(*sheets),
+            "top_customers_per_segment": retail.top_customers_per_segment(*sheets),
+        }
+        for name, report in reports.items():
+            path = export_report(report, report_dir, name, run_ts)
+            rows = spark.read.option("header", True).csv(path).count()
+            manifest.append((name, "report", rows, rows > 0))
+            if fail_on_empty and rows == 0:
+                raise RuntimeError(f"report {name} is empty")
+    finally:
+        spend.unpersist()
     return spark.createDataFrame(manifest, MANIFEST)
 
 

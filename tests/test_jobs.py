@@ -122,6 +122,13 @@ def test_refresh_replaces_all_tables_or_none(spark, out_dir, monkeypatch):
     assert state() == before
 
 
+def test_refresh_sums_the_lines_once_for_both_reports(spark, out_dir, monkeypatch):
+    plans, export = [], refresh.export_report
+    monkeypatch.setattr(refresh, "export_report", lambda df, *rest: plans.append(_plan(df)) or export(df, *rest))
+    refresh.refresh_and_report(spark, _clean_inputs(spark), f"{out_dir}/tables", f"{out_dir}/reports", RUN_TS)
+    assert len(plans) == 2 and all("InMemoryTableScan" in plan for plan in plans)
+
+
 def test_refresh_flags_an_empty_report(spark, out_dir):
     raw = _clean_inputs(spark)
     raw["order_lines"] = raw["order_lines"].withColumn("order_id", F.col("order_id") + 1000)  # lines of unknown orders
