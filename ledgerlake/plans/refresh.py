refresh_and_report: find repeated keys without shuffling all rows by key

Symptom: checking the keys shuffled every table whole a second time.
Evidence: Spark sorted and joined all rows with the repeated keys because it could not know that these are few.
Fix: distinct rows stay on disk while their keys are counted. Spark then knows how many keys repeat: it broadcasts them if they are under its limit and joins by a shuffle, as before, if not.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1364 -> 1122 s, shuffle 7.46 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 3.21 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 604 -> 487 MB; at 6 GB of input CPU 6153 -> 4595 s, shuffle 49.23 -> 19.34 GB, spill 2.33 -> 0.00 GB, read 11.00 -> 18.74 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 973 -> 805 MB; with hot keys, at 1 GB of input CPU 1346 -> 1066 s, shuffle 7.10 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 3.21 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 604 -> 487 MB.

@@ -46,21 +46,29 @@ def checked_rows(df: DataFrame, name: str) -> DataFrame:
 
     'not_null': a required column is NULL; 'length': a text is over the limit;
     'key': the key is held by several different rows, all of which fail.
+    The rows are checkpointed.
     """
+    work_root(df.sparkSession)
     rows = distinct_rows(df)
     texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in REQUIRED_COLUMNS[name]])
     long = reduce(lambda a, b: a | b, [F.coalesce(F.length(c) > TEXT_LIMIT, F.lit(False)) for c in texts], F.lit(False))
-    repeated = F.lit(False)
+    repeated, kept = F.lit(False), []
     if name in RETAIL_KEYS:
         key = RETAIL_KEYS[name]
-        several = rows.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+        rows = rows.persist(StorageLevel.DISK_ONLY)
+        several = rows.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").persist(StorageLevel.DISK_ONLY)
+        several.count()  # now Spark knows their size: it shuffles the rows to join them only if they are too many to broadcast
+        kept = [rows, several]
         rows = rows.join(several, F.col(key).eqNullSafe(F.col("_key")), "left")
         repeated = F.col("_n").isNotNull()
     failed = F.array_compact(
         F.array(F.when(missing, "not_null"), F.when(long, "length"), F.when(repeated, "key"))
     )
-    return rows.select(*df.columns, failed.alias("failed"))
+    checked = rows.select(*df.columns, failed.alias("failed")).checkpoint()
+    for part in kept:
+        part.unpersist()
+    return checked
 
 
 def _checks(name: str) -> list[str]:
@@ -79,8 +87,7 @@ def refresh_and_report(
 
     Quarantined rows are stored as tables ``quarantine_<input>``.
     """
-    work_root(spark)
-    checked = {name: checked_rows(raw[name], name).checkpoint() for name in RETAIL_INPUTS}
+    checked = {name: checked_rows(raw[name], name) for name in RETAIL_INPUTS}
     manifest = []
     for name, rows in checked.items():
         counts = rows.agg(*[F.count_if(F.array_contains("failed", check)).alias(check) for check in _checks(name)]).first()

@@ -122,6 +122,19 @@ def test_refresh_replaces_all_tables_or_none(spark, out_dir, monkeypatch):
     assert state() == before
 
 
+def test_few_repeated_keys_are_found_without_shuffling_the_rows_by_key(spark, monkeypatch):
+    day = dt.date(2017, 1, 2)
+    # made-up orders: 1 comes twice, 2 and the missing key have two different rows each
+    rows = [(1, 1, day, True, "Approved")] * 2 + [(key, customer, day, None, "Approved") for key in (2, None) for customer in (1, 2)]
+    orders = spark.createDataFrame(rows, ORDER_HEADERS)
+    plans, checkpoint = [], type(orders).checkpoint
+    monkeypatch.setattr(type(orders), "checkpoint", lambda df, *rest: plans.append(_plan(df)) or checkpoint(df, *rest))
+    found = refresh.checked_rows(orders, "order_headers").collect()
+    both = ["not_null", "key"]
+    assert sorted((r.order_id or 0, r.customer_id, r.failed) for r in found) == [(0, 1, both), (0, 2, both), (1, 1, []), (2, 1, ["key"]), (2, 2, ["key"])]
+    assert len(plans) == 1 and "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+
+
 def test_refresh_sums_the_lines_once_for_both_reports(spark, out_dir, monkeypatch):
     plans, export = [], refresh.export_report
     monkeypatch.setattr(refresh, "export_report", lambda df, *rest: plans.append(_plan(df)) or export(df, *rest))
