@@ -141,16 +141,19 @@ def _latest(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: str)
     """For each key its latest row, with the batch that wrote it: the stored result and later batches."""
     versioned = f"{schema}, batch_id long"
     stored = spark.createDataFrame([], versioned)
-    if current_version(spark, f"{out_dir}/result"):
+    has_result = current_version(spark, f"{out_dir}/result") is not None
+    if has_result:
         stored = read_current(spark, f"{out_dir}/result")
     last = stored.agg(F.max("batch_id")).first()[0]
     commits = read_records(spark, f"{out_dir}/commits", _COMMITS).where(F.col("batch_id") > (-1 if last is None else last))
     chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    if not chosen.isEmpty():
+    if batches := chosen.count():
         updates = spark.read.schema(f"{versioned}, attempt string").parquet(f"{out_dir}/updates")
         updates = updates.where(F.col("batch_id") > (-1 if last is None else last))
         stored = stored.unionByName(updates.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt"))
     values = [c for c in stored.columns if c not in keys]
+    if has_result + batches <= 1:  # a result or a batch has one row for each key, so none is older than another
+        return stored.select(*keys, *values)
     latest = stored.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 

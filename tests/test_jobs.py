@@ -322,6 +322,23 @@ def test_replayed_batch_counts_once(spark, out_dir):
     assert len(os.listdir(os.path.join(out_dir, "updates", "batch_id=0"))) == 2
 
 
+def test_rows_are_shuffled_by_key_only_to_replace_older_ones(spark, out_dir):
+    from ledgerlake.streaming.running_totals import _write_batch
+
+    schema = "movie_id string, comments bigint"
+    write = _write_batch(out_dir)
+    read = lambda: read_result(spark, out_dir, ["movie_id"], schema)
+    rows = lambda: {r.movie_id: r.comments for r in read().collect()}
+    assert rows() == {}
+    # made-up counts, one of them for comments without a film
+    write(spark.createDataFrame([("m1", 2), (None, 1)], schema), 0)
+    assert rows() == {"m1": 2, None: 1} and "max_by" not in _plan(read())
+    write_result(spark, out_dir, ["movie_id"], schema)
+    assert rows() == {"m1": 2, None: 1} and "max_by" not in _plan(read())
+    write(spark.createDataFrame([(None, 4)], schema), 1)
+    assert rows() == {"m1": 2, None: 4} and "max_by" in _plan(read())
+
+
 def test_interrupted_writes_are_never_read(spark, out_dir):
     from ledgerlake.sources import write_version
     from ledgerlake.streaming.running_totals import _write_batch
