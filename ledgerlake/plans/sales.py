@@ -22,27 +22,34 @@ def unambiguous(rows: DataFrame, key: str) -> DataFrame:
     return single.select(key, "_row.*")
 
 
-def sales_facts(shoppers: DataFrame, orders: DataFrame, lines: DataFrame, catalog: DataFrame) -> DataFrame:
+def by_customer(rows: DataFrame, buckets: int) -> DataFrame:
+    """``rows`` dealt out by bucket of customers.
+
+    Several tasks share a bucket, so a customer with many lines is not written by one task.
+    """
+    return rows.repartition(F.pmod(F.hash("customer_id"), F.lit(buckets)), F.pmod(F.hash("order_id"), F.lit(8)))
+
+
+def sales_facts(shoppers: DataFrame, orders: DataFrame, lines: DataFrame, catalog: DataFrame, buckets: int = 64) -> DataFrame:
     """One row per distinct order line, none lost or multiplied, with what is known about its sale.
 
     An order_id or customer_id that matches no row, or several different ones,
-    leaves NULL what would come from there; the revenue stays.
+    leaves NULL what would come from there; the revenue stays.  The rows are
+    dealt out by customer for :func:`write_sales_table`.
     """
-    customers = unambiguous(shoppers, "customer_id").select("customer_id", "job_industry_category", "wealth_segment", "state")
+    customers = unambiguous(shoppers.select("customer_id", "job_industry_category", "wealth_segment", "state"), "customer_id")
     headers = unambiguous(orders, "order_id").join(customers, "customer_id", "left")
     products = best_products(catalog).select("product_id", "brand", "product_line")
 
     def total(price: str) -> Column:
         return line_revenue("quantity", price)
 
-    return (
-        lines.join(headers, "order_id", "left")
-        .join(products, "product_id", "left")
-        .select(
-            "order_item_id", "order_id", "order_date", "online_order", "order_status", "customer_id", "job_industry_category",
-            "wealth_segment", "state", "product_id", "brand", "product_line", "quantity",
-            total("item_list_price_at_sale").alias("revenue"), total("item_standard_cost_at_sale").alias("cost"),
-        )
+    # prices take less room in the shuffle than the exact amounts, which are computed after it
+    sold = lines.join(headers, "order_id", "left").join(products, "product_id", "left")
+    return by_customer(sold, buckets).select(
+        "order_item_id", "order_id", "order_date", "online_order", "order_status", "customer_id", "job_industry_category",
+        "wealth_segment", "state", "product_id", "brand", "product_line", "quantity",
+        total("item_list_price_at_sale").alias("revenue"), total("item_standard_cost_at_sale").alias("cost"),
     )
 
 
@@ -51,13 +58,12 @@ def write_sales_table(facts: DataFrame, name: str = "sales", buckets: int = 64)
 
     Rows are written to a new catalog table in buckets of customers; then the
     view ``name`` is pointed at it.  Readers see either all old or all new rows,
-    and no earlier data is removed.
+    and no earlier data is removed.  Each task writes a file for every bucket
+    that it has rows of, so ``facts`` should come from :func:`by_customer`.
     """
     spark = facts.sparkSession
     version = f"{name}_{new_version().replace('-', '_')}"
-    # several tasks share a bucket, so a customer with many lines is not written by one task
-    spread = facts.repartition(F.pmod(F.hash("customer_id"), F.lit(buckets)), F.pmod(F.hash("order_id"), F.lit(8)))
-    writer = spread.write.format("parquet").option("path", scratch_dir(spark, name))
+    writer = facts.write.format("parquet").option("path", scratch_dir(spark, name))
     writer.bucketBy(buckets, "customer_id").sortBy("customer_id").saveAsTable(version)
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {version}")
     return spark.table(name)

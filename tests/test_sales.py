@@ -37,6 +37,19 @@ def test_every_line_is_kept_once_and_reports_by_customer_need_no_shuffle(spark):
     assert "Exchange" not in report._jdf.queryExecution().executedPlan().toString()
 
 
+def test_only_what_the_sales_table_needs_is_shuffled(spark):
+    # made-up rows: a customer whose two rows differ in the name only, and an order and a line without ids
+    shoppers = spark.createDataFrame([_shopper(1), _shopper(1, first="B"), _shopper(2), _shopper(None)], SHOPPERS)
+    orders = spark.createDataFrame([(order, customer, None, None, "Approved") for order, customer in ((10, 1), (11, 2), (12, None), (None, 2))], ORDER_HEADERS)
+    lines = spark.createDataFrame([(i, order, None, 3.0, 0.335, cost) for i, (order, cost) in enumerate([(10, None), (11, 1.0), (12, 1.0), (None, 1.0)])], ORDER_LINES)
+    facts = sales_facts(shoppers, orders, lines, spark.createDataFrame([], PRODUCT_CATALOG))
+    found = {r.order_id: (r.customer_id, r.state, str(r.revenue), r.cost and str(r.cost)) for r in facts.collect()}
+    assert found == {10: (1, None, "1.02", None), 11: (2, "NSW", "1.02", "3.00"), 12: (None, None, "1.02", "3.00"), None: (None, None, "1.02", "3.00")}
+    after, before = facts._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")
+    assert "AS revenue" in after and "AS revenue" not in before
+    assert "struct(job_industry_category" in before and "struct(first_name" not in before
+
+
 def test_rejected_rows_say_why_and_no_row_is_lost(spark, out_dir):
     rows = [
         _shopper(1, " Ann　", " femal ", "Northern", dt.date(1843, 12, 21), "N/A"), _shopper(1, "Ann", "FEMALE", "NRT", None, None),
